@@ -146,3 +146,88 @@ def run_minute_counts(spark: SparkSession, lines: DataFrame, output: str, table_
     saved = spark.read.parquet(f"{out}/counts")
     kv_items.upsert_items(spark, table, counter_items(saved, table_name))
     return {"counts": f"{out}/counts", "quarantine": f"{out}/quarantine", "counter_table": table}
+
+
+# --- reference SQL (DuckDB), the same results stated declaratively --------
+
+MINUTE_COUNTS_CTE = r"""
+flow_fields AS (
+    SELECT file_key, line_no,
+           string_split(trim(regexp_replace(line, '\s+', ' ', 'g')), ' ') AS f
+    FROM flow_log_lines WHERE line_no >= 1
+),
+nodata_files AS (
+    SELECT DISTINCT file_key FROM flow_log_lines WHERE line_no = 1 AND contains(line, 'NODATA')
+),
+flow_records AS (
+    SELECT CAST(f[11] AS BIGINT) AS start
+    FROM flow_fields
+    WHERE regexp_full_match(coalesce(f[11], ''), '-?[0-9]{1,18}')
+      AND file_key NOT IN (SELECT file_key FROM nodata_files)
+),
+minute_counts AS (
+    SELECT make_timestamp((start - ((start % 60) + 60) % 60) * 1000000) AS minute, count(*) AS n
+    FROM flow_records GROUP BY 1
+)"""
+
+FLOW_LOG_MINUTE_COUNTS_SQL = f"""
+WITH {MINUTE_COUNTS_CTE}
+SELECT minute, strftime(minute, '%Y-%m-%d_%H-%M') AS minute_key, CAST(n AS BIGINT) AS n
+FROM minute_counts
+"""
+
+FIVE_MINUTE_CTE = MINUTE_COUNTS_CTE + r""",
+five_sums AS (
+    SELECT epoch_us(minute) - epoch_us(minute) % 300000000 AS us, sum(n) AS n
+    FROM minute_counts GROUP BY 1
+),
+five_grid AS (
+    SELECT unnest(generate_series(min(us), max(us), 300000000)) AS us FROM five_sums
+),
+five_minute AS (
+    SELECT make_timestamp(g.us) AS ts, CAST(coalesce(s.n, 0) AS BIGINT) AS n
+    FROM five_grid g LEFT JOIN five_sums s USING (us)
+)"""
+
+FLOW_COUNTS_FIVE_MINUTE_SQL = f"""
+WITH {FIVE_MINUTE_CTE}
+SELECT ts, n FROM five_minute
+"""
+
+FLOW_BAND_ANOMALIES_SQL = f"""
+WITH {FIVE_MINUTE_CTE},
+slotted AS (
+    SELECT ts, n, isodow(ts) <= 5 AS wk, hour(ts) AS h, minute(ts) AS m FROM five_minute
+),
+train AS (SELECT * FROM slotted WHERE ts <= TIMESTAMP '2019-01-28 00:00:00'),
+means AS (SELECT wk, h, m, avg(n) AS expected FROM train GROUP BY ALL),
+profile AS (
+    SELECT t.wk, t.h, t.m, any_value(e.expected) AS expected, avg(abs(t.n - e.expected)) AS deviation
+    FROM train t JOIN means e USING (wk, h, m) GROUP BY ALL
+)
+SELECT s.ts, s.n, p.expected, p.deviation
+FROM slotted s JOIN profile p USING (wk, h, m)
+WHERE s.ts > TIMESTAMP '2019-01-28 00:00:00' AND s.ts <= TIMESTAMP '2019-02-04 00:00:00'
+  AND round(abs(s.n - p.expected) - p.deviation, 9) > 0
+"""
+
+ORDERED_MINUTE_SERIES_SQL = f"""
+WITH {MINUTE_COUNTS_CTE}
+SELECT CAST(row_number() OVER (ORDER BY minute) AS BIGINT) AS position, minute, CAST(n AS BIGINT) AS n
+FROM minute_counts
+"""
+
+SERIES_TIME_SLICE_SQL = f"""
+WITH {FIVE_MINUTE_CTE}
+SELECT ts, n FROM five_minute
+WHERE ts >= TIMESTAMP '2019-01-14 00:00:00' AND ts < TIMESTAMP '2019-01-21 00:00:00'
+"""
+
+MINUTE_COUNTS_WITH_WEEKDAY_SQL = f"""
+WITH {MINUTE_COUNTS_CTE}
+SELECT strftime(minute, '%Y-%m-%d_%H-%M') AS minute_key, CAST(n AS BIGINT) AS n,
+       strftime(minute, '%A') AS weekday, CAST(isodow(minute) - 1 AS INTEGER) AS weekday_id,
+       concat_ws(';', strftime(minute, '%Y-%m-%d_%H-%M'), CAST(n AS VARCHAR), strftime(minute, '%A'),
+                 CAST(isodow(minute) - 1 AS VARCHAR)) AS line
+FROM minute_counts
+"""

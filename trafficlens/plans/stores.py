@@ -221,3 +221,229 @@ def rank_delivered(ok: DataFrame) -> DataFrame:
 def ranked_scores(spark: SparkSession, root: str) -> DataFrame:
     """Batch form of the per-second ranking over the whole table."""
     return rank_delivered(_delivered(spark, root).where(F.col("result") == "Ok"))
+
+
+# --- reference SQL (DuckDB), the same results stated declaratively --------
+
+BUCKET_COUNTS_CTE = r"""
+bucket_parts AS (
+    SELECT object_key, body,
+           regexp_extract(object_key, 'streamed(\d{4})/(\d{2})/(\d{2})/(\d{2})-(\d{2})\.bucket$',
+                          ['y', 'mo', 'd', 'h', 'mi']) AS p
+    FROM bucket_objects WHERE suffix(object_key, '.bucket')
+),
+bucket_counts AS (
+    SELECT object_key, split_part(object_key, '/', 1) AS site,
+           try_strptime(p.y || p.mo || p.d || p.h || p.mi, '%Y%m%d%H%M') AS ts,
+           CAST(length(body) - length(replace(body, chr(10), ''))
+                + CASE WHEN length(body) > 0 AND NOT suffix(body, chr(10)) THEN 1 ELSE 0 END AS BIGINT) AS n_requests
+    FROM bucket_parts WHERE p.y <> ''
+)"""
+
+BUCKET_REQUEST_COUNTS_SQL = f"""
+WITH {BUCKET_COUNTS_CTE}
+SELECT object_key, site, ts, n_requests FROM bucket_counts WHERE ts IS NOT NULL
+"""
+
+FIRST_FILE_COUNTS_SQL = f"""
+WITH {BUCKET_COUNTS_CTE},
+numbered AS (
+    SELECT site, CAST(ts AS DATE) AS day, object_key, n_requests,
+           CAST(row_number() OVER (PARTITION BY site, CAST(ts AS DATE) ORDER BY object_key) AS INTEGER) AS ordinal
+    FROM bucket_counts WHERE ts IS NOT NULL
+)
+SELECT site, day, ordinal, object_key, n_requests FROM numbered WHERE ordinal <= 31
+"""
+
+DAILY_COUNT_DOCUMENTS_SQL = f"""
+WITH {BUCKET_COUNTS_CTE}
+SELECT site, CAST(ts AS DATE) AS day, count(*) AS n_buckets, CAST(sum(n_requests) AS BIGINT) AS total,
+       '{{' || string_agg('"' || strftime(ts, '%Y-%m-%d %H:%M:%S') || '":' || CAST(n_requests AS VARCHAR), ','
+                          ORDER BY ts) || '}}' AS document
+FROM bucket_counts WHERE ts IS NOT NULL GROUP BY 1, 2
+"""
+
+INBOX_SERIES_CTE = r"""
+inbox_parts AS (
+    SELECT file_key, line_no, string_split(regexp_replace(line, '[\s\r]+$', ''), ',') AS p
+    FROM inbox_lines
+    WHERE starts_with(file_key, 'inbox/') OR (starts_with(file_key, 'history/') AND line_no >= 1)
+),
+inbox_typed AS (
+    SELECT file_key, line_no,
+           CASE WHEN len(p) = 2 AND regexp_full_match(p[1], '\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}')
+                THEN try_strptime(p[1], '%Y-%m-%d %H:%M:%S') END AS ts,
+           CASE WHEN len(p) = 2 THEN TRY_CAST(p[2] AS DOUBLE) END AS value
+    FROM inbox_parts
+),
+inbox_points AS (
+    SELECT file_key, line_no, ts, value FROM inbox_typed
+    WHERE ts IS NOT NULL AND value IS NOT NULL AND isfinite(value)
+)"""
+
+INBOX_SERIES_READ_SQL = f"""
+WITH {INBOX_SERIES_CTE}
+SELECT file_key, line_no, ts, value FROM inbox_points
+"""
+
+SOURCE_SERIES_UNION_SQL = f"""
+WITH {INBOX_SERIES_CTE}
+SELECT split_part(file_key, '/', 2) AS source, ts, value, file_key, line_no FROM inbox_points
+"""
+
+MINUTE_RECORD_PUBLISH_SQL = r"""
+WITH parts AS (
+    SELECT file_key, line_no, string_split(regexp_replace(line, '[\s\r]+$', ''), ';') AS p
+    FROM inbox_lines WHERE starts_with(file_key, 'minutes/') AND line_no >= 1
+),
+valid AS (
+    SELECT file_key, line_no, CAST(replace(replace(p[1], '_', ''), '-', '') AS BIGINT) AS dateminute,
+           CAST(p[2] AS BIGINT) AS number_of_requests, p[3] AS weekday_string, CAST(p[4] AS INTEGER) AS weekday_id
+    FROM parts
+    WHERE len(p) = 4 AND regexp_full_match(p[1], '\d{4}-\d{2}-\d{2}_\d{2}-\d{2}')
+      AND regexp_full_match(p[2], '-?\d{1,18}') AND regexp_full_match(p[4], '-?\d{1,18}')
+)
+SELECT file_key, line_no, dateminute, number_of_requests, weekday_string, weekday_id,
+       json_object('dateminute', CAST(dateminute AS VARCHAR), 'numberOfRequests', CAST(number_of_requests AS VARCHAR),
+                   'weekdayString', weekday_string, 'weekdayId', CAST(weekday_id AS VARCHAR))::VARCHAR AS record
+FROM valid
+"""
+
+KV_ATTRIBUTES_CTE = r"""
+kv_keys AS (
+    SELECT put_id, table_name, put_at, item, unnest(json_keys(item)) AS k,
+           unnest(generate_series(1, len(json_keys(item)))) AS ord
+    FROM counter_puts
+),
+kv_attrs AS (
+    SELECT put_id, table_name, put_at, trim(k) AS name, ord,
+           coalesce(json_extract_string(json_extract(item, '$."' || k || '"'), '$.S'),
+                    json_extract_string(json_extract(item, '$."' || k || '"'), '$.N')) AS text
+    FROM kv_keys
+),
+kv_first AS (
+    SELECT put_id, table_name, put_at, name, arg_min(text, ord) AS text
+    FROM kv_attrs WHERE text IS NOT NULL GROUP BY ALL
+)"""
+
+COUNTER_TABLE_EXPORT_SQL = f"""
+WITH {KV_ATTRIBUTES_CTE},
+puts AS (
+    SELECT p.put_id, p.table_name, p.put_at, i.text AS id, v.text AS value
+    FROM counter_puts p
+    JOIN kv_first i ON i.put_id = p.put_id AND i.name = 'id'
+    LEFT JOIN kv_first v ON v.put_id = p.put_id AND v.name = 'value'
+    WHERE suffix(p.table_name, '-minute-counts')
+),
+ranked AS (
+    SELECT *, row_number() OVER (PARTITION BY table_name, id ORDER BY put_at DESC, put_id DESC) AS r FROM puts
+)
+SELECT table_name, id, value, put_at, put_id FROM ranked WHERE r = 1
+"""
+
+SCORES_TABLE_EXPORT_SQL = f"""
+WITH {KV_ATTRIBUTES_CTE},
+puts AS (
+    SELECT p.put_id, p.table_name, p.put_at, d.text AS dateminute,
+           TRY_CAST(s.text AS DOUBLE) AS score, TRY_CAST(n.text AS BIGINT) AS number_of_requests,
+           TRY_CAST(w.text AS INTEGER) AS weekday_id
+    FROM counter_puts p
+    JOIN kv_first d ON d.put_id = p.put_id AND d.name = 'dateminute'
+    LEFT JOIN kv_first s ON s.put_id = p.put_id AND s.name = 'anomaly_score'
+    LEFT JOIN kv_first n ON n.put_id = p.put_id AND n.name = 'number_of_requests'
+    LEFT JOIN kv_first w ON w.put_id = p.put_id AND w.name = 'weekday_id'
+    WHERE suffix(p.table_name, '-scores')
+),
+ranked AS (
+    SELECT *, row_number() OVER (PARTITION BY table_name, dateminute ORDER BY put_at DESC, put_id DESC) AS r
+    FROM puts
+)
+SELECT table_name, dateminute, CASE WHEN isnan(score) THEN NULL ELSE score END AS anomaly_score,
+       number_of_requests, weekday_id, put_id
+FROM ranked WHERE r = 1
+"""
+
+SCORED_CTE = r"""
+scored_text AS (
+    SELECT record_id, batch_id, partition_key, arrival_at,
+           try(decode(from_base64(regexp_replace(data, '\s+', '', 'g')))) AS j
+    FROM scored_deliveries
+),
+scored_ok AS (
+    SELECT *, CASE WHEN coalesce(json_valid(j), false) THEN
+                  CASE WHEN json_type(j) = 'OBJECT' THEN
+                      json_exists(j, '$.ANOMALY_SCORE') AND json_exists(j, '$.numberOfRequests')
+                      AND json_exists(j, '$.weekdayId') AND json_exists(j, '$.dateminute')
+                  ELSE false END
+              ELSE false END AS ok
+    FROM scored_text
+),
+delivered AS (
+    SELECT record_id, batch_id, partition_key, arrival_at,
+           CASE WHEN ok THEN 'Ok' ELSE 'DeliveryFailed' END AS result,
+           CASE WHEN ok THEN TRY_CAST(json_extract_string(j, '$.ANOMALY_SCORE') AS DOUBLE) END AS anomaly_score,
+           CASE WHEN ok THEN TRY_CAST(json_extract_string(j, '$.numberOfRequests') AS BIGINT) END AS number_of_requests,
+           CASE WHEN ok THEN TRY_CAST(json_extract_string(j, '$.weekdayId') AS INTEGER) END AS weekday_id,
+           CASE WHEN ok THEN TRY_CAST(json_extract_string(j, '$.dateminute') AS BIGINT) END AS dateminute
+    FROM scored_ok
+),
+ok_scores AS (
+    SELECT *, CASE WHEN dateminute BETWEEN 100001010000 AND 999912312359
+                   THEN try_strptime(CAST(dateminute AS VARCHAR), '%Y%m%d%H%M') END AS ts
+    FROM delivered WHERE result = 'Ok'
+),
+source_cutoffs AS (
+    SELECT partition_key, avg(anomaly_score) + 3 * stddev_pop(anomaly_score) AS cutoff
+    FROM ok_scores WHERE anomaly_score IS NOT NULL GROUP BY 1
+),
+sigma AS (
+    SELECT o.record_id, o.partition_key, o.dateminute, o.anomaly_score, c.cutoff, o.ts
+    FROM ok_scores o JOIN source_cutoffs c USING (partition_key)
+    WHERE o.anomaly_score IS NOT NULL AND o.anomaly_score > c.cutoff
+)"""
+
+SCORED_RECORD_DELIVERY_SQL = f"""
+WITH {SCORED_CTE}
+SELECT record_id, batch_id, partition_key, result, anomaly_score, number_of_requests, weekday_id, dateminute
+FROM delivered
+"""
+
+SIGMA_ANOMALIES_SQL = f"""
+WITH {SCORED_CTE}
+SELECT record_id, partition_key, dateminute, anomaly_score, cutoff FROM sigma
+"""
+
+DAILY_SIGMA_ANOMALIES_SQL = f"""
+WITH {SCORED_CTE},
+daily AS (
+    SELECT record_id, partition_key, CAST(ts AS DATE) AS day, anomaly_score FROM ok_scores
+    WHERE anomaly_score IS NOT NULL AND ts IS NOT NULL
+),
+cut AS (
+    SELECT partition_key, day, avg(anomaly_score) + 3 * stddev_pop(anomaly_score) AS cutoff FROM daily GROUP BY 1, 2
+)
+SELECT d.record_id, d.partition_key, d.day, d.anomaly_score, c.cutoff, d.anomaly_score > c.cutoff AS is_anomaly
+FROM daily d JOIN cut c USING (partition_key, day)
+"""
+
+THRESHOLD_ANOMALIES_SQL = f"""
+WITH {SCORED_CTE}
+SELECT record_id, anomaly_score, anomaly_score > 0.5 AS is_anomaly FROM ok_scores
+"""
+
+DISTINCT_DAYS_SQL = f"""
+WITH {SCORED_CTE}
+SELECT DISTINCT partition_key, CAST(ts AS DATE) AS day FROM ok_scores WHERE ts IS NOT NULL
+"""
+
+LATEST_ANOMALY_SQL = f"""
+WITH {SCORED_CTE},
+ranked AS (
+    SELECT *, row_number() OVER (PARTITION BY partition_key
+                                 ORDER BY dateminute DESC, anomaly_score DESC, record_id ASC) AS r
+    FROM sigma
+)
+SELECT partition_key, record_id, ts, anomaly_score,
+       strftime(ts, '%Y-%m-%d %H:%M:%S') || '---' || CAST(anomaly_score AS VARCHAR) AS report
+FROM ranked WHERE r = 1
+"""
