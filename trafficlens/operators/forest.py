@@ -100,9 +100,12 @@ def build_tree(points: np.ndarray, rng: np.random.Generator) -> Tree:
         total = span.sum()
         if total <= 0 or len(idx) == 1:
             continue
+        cum = np.cumsum(span)
         while True:
-            d = int(rng.choice(len(span), p=span / total))
-            c = float(rng.uniform(lo[node][d], hi[node][d]))
+            d = min(int(np.searchsorted(cum, rng.random() * total, side="right")), len(span) - 1)
+            if span[d] <= 0:
+                continue
+            c = lo[node][d] + rng.random() * span[d]
             go_left = pts[idx, d] <= c
             if go_left.any() and not go_left.all():
                 break
