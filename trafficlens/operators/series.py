@@ -97,14 +97,15 @@ def smooth(series: DataFrame, n: int = 5, direction: str = "forward", keys=(), t
     k = _keys(keys)
     out = out or value
     v = F.col(value).cast("double")
+    # The edge value is one aggregate over the whole series (an unordered frame is
+    # evaluated once per partition; a per-row unbounded frame would be quadratic).
+    whole = Window.partitionBy(*k)
     if direction == "forward":
         frame = Window.partitionBy(*k).orderBy(ts).rowsBetween(0, n - 1)
-        edge = Window.partitionBy(*k).orderBy(ts).rowsBetween(0, Window.unboundedFollowing)
-        edge_value = F.last(v).over(edge)
+        edge_value = F.max_by(v, F.col(ts)).over(whole)
     elif direction == "backward":
         frame = Window.partitionBy(*k).orderBy(ts).rowsBetween(-(n - 1), 0)
-        edge = Window.partitionBy(*k).orderBy(ts).rowsBetween(Window.unboundedPreceding, 0)
-        edge_value = F.first(v).over(edge)
+        edge_value = F.min_by(v, F.col(ts)).over(whole)
     else:
         raise ValueError("direction must be 'forward' or 'backward'")
     total = F.sum(v).over(frame)
