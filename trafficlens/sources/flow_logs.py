@@ -53,10 +53,18 @@ def split_fields(line: Column) -> Column:
     return F.split(F.trim(F.regexp_replace(line, r"\s+", " ")), " ")
 
 
+# The eleventh white-space separated field when it is an integer of at most 18 digits.
+START_FIELD = r"^\s*(?:\S+\s+){%d}(-?[0-9]{1,18})(?:\s|$)" % START_INDEX
+
+
 def start_seconds(line: Column) -> Column:
-    """The integer ``start`` field, or null when it is missing or not an integer."""
-    text = F.get(split_fields(line), START_INDEX)
-    return F.when(text.rlike(INTEGER_TEXT), text.try_cast("bigint"))
+    """The integer ``start`` field, or null when it is missing or not an integer.
+
+    One ``regexp_extract`` per line: cheaper than normalising white space,
+    splitting and testing the field, and it reads the same field.
+    """
+    text = F.regexp_extract(line, START_FIELD, 1)
+    return F.when(text != "", text.cast("bigint"))
 
 
 def parse_records(lines: DataFrame) -> DataFrame:
