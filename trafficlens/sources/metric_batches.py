@@ -81,8 +81,10 @@ def batch_points(batches: DataFrame, dedupe: bool = True) -> tuple[DataFrame, Da
         "file_key", "written_at",
         F.when(F.length(F.trim(F.col("body"))) == 0, F.lit("empty")).otherwise(F.lit("unparseable")).alias("reason"),
     )
-    metrics = parsed.where(F.col("parsed").isNotNull()).select(
-        "file_key", F.explode("parsed").alias("metric", "m")
+    # explode_outer and a filter on its output keep the parse in one projection; a
+    # filter on ``parsed`` itself would be pushed below it and parse each body again.
+    metrics = parsed.select("file_key", F.explode_outer("parsed").alias("metric", "m")).where(
+        F.col("metric").isNotNull()
     )
     points = metrics.select(
         "file_key", "metric", F.col("m.Label").alias("label"), F.explode("m.Datapoints").alias("p")
