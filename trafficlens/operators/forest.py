@@ -118,6 +118,84 @@ def build_tree(points: np.ndarray, rng: np.random.Generator) -> Tree:
     return Tree(dim, cut, left, right, mass, np.vstack(lo), np.vstack(hi))
 
 
+def build_forest(samples: Sequence[np.ndarray], rng: np.random.Generator) -> list[Tree]:
+    """Build one random cut tree per sample, all trees at once, level by level.
+
+    Each level handles every open node of every tree with a few array operations:
+    the open nodes' points sit in contiguous segments of one index array, bounding
+    boxes come from ``reduceat``, the cut dimension is drawn with probability
+    proportional to its range and the cut uniformly within it, and one stable sort
+    splits every segment into its two children. The trees follow the same
+    construction as :func:`build_tree`.
+    """
+    sizes = np.asarray([len(s) for s in samples], dtype=np.int64)
+    if len(sizes) == 0 or sizes.min() == 0:
+        raise ValueError("every tree needs at least one point")
+    pts = np.vstack([np.asarray(s, dtype=np.float64) for s in samples])
+    n, d = pts.shape
+    cap = 2 * n
+    n_dim = np.full(cap, -1, dtype=np.int64)
+    n_cut = np.zeros(cap)
+    n_left = np.full(cap, -1, dtype=np.int64)
+    n_right = np.full(cap, -1, dtype=np.int64)
+    n_mass = np.zeros(cap)
+    n_lo = np.zeros((cap, d))
+    n_hi = np.zeros((cap, d))
+    n_tree = np.zeros(cap, dtype=np.int64)
+    n_tree[: len(samples)] = np.arange(len(samples))
+    used = len(samples)
+    live = np.arange(n)
+    mass = sizes.copy()
+    seg_node = np.arange(len(samples), dtype=np.int64)
+    while len(seg_node):
+        starts = np.concatenate([[0], np.cumsum(mass)[:-1]])
+        block = pts[live]
+        lo = np.minimum.reduceat(block, starts, axis=0)
+        hi = np.maximum.reduceat(block, starts, axis=0)
+        n_mass[seg_node], n_lo[seg_node], n_hi[seg_node] = mass, lo, hi
+        span = hi - lo
+        total = span.sum(axis=1)
+        split = (mass > 1) & (total > 0)
+        idx = np.nonzero(split)[0]
+        k = len(idx)
+        if k == 0:
+            break
+        cum = np.cumsum(span[idx], axis=1)
+        draw = (1.0 - rng.random(k)) * total[idx]
+        dim = np.minimum((cum < draw[:, None]).sum(axis=1), d - 1)
+        cut = lo[idx, dim] + rng.random(k) * span[idx, dim]
+        parents = seg_node[idx]
+        left_ids = used + 2 * np.arange(k)
+        n_dim[parents], n_cut[parents] = dim, cut
+        n_left[parents], n_right[parents] = left_ids, left_ids + 1
+        n_tree[left_ids] = n_tree[parents]
+        n_tree[left_ids + 1] = n_tree[parents]
+        used += 2 * k
+        # Keep the points of splitting segments and order each segment left side first.
+        rank = np.full(len(seg_node), -1)
+        rank[idx] = np.arange(k)
+        seg_of = np.repeat(np.arange(len(seg_node)), mass)
+        keep = split[seg_of]
+        kept = live[keep]
+        r = rank[seg_of[keep]]
+        side = pts[kept, dim[r]] > cut[r]
+        live = kept[np.lexsort((side, r))]
+        n_r = np.bincount(r[side], minlength=k)
+        mass = np.column_stack([mass[idx] - n_r, n_r]).ravel()
+        seg_node = np.column_stack([left_ids, left_ids + 1]).ravel()
+    trees = []
+    order = np.argsort(n_tree[:used], kind="stable")
+    bounds = np.searchsorted(n_tree[:used][order], np.arange(len(samples) + 1))
+    local = np.empty(used, dtype=np.int64)
+    for t in range(len(samples)):
+        nodes = order[bounds[t]:bounds[t + 1]]
+        local[nodes] = np.arange(len(nodes))
+        lt, rt = n_left[nodes], n_right[nodes]
+        trees.append(Tree(n_dim[nodes], n_cut[nodes], np.where(lt >= 0, local[np.maximum(lt, 0)], -1),
+                          np.where(rt >= 0, local[np.maximum(rt, 0)], -1), n_mass[nodes], n_lo[nodes], n_hi[nodes]))
+    return trees
+
+
 def score_tree(tree: Tree, x: np.ndarray, attribution: bool = False):
     """Expected collusive displacement of each row of ``x`` (n x d) against one tree.
 
@@ -261,27 +339,38 @@ def sample_trees(df: DataFrame, features: str, id_col: str, keys=(), trees: int
 
 
 def fit_cut_forest(df: DataFrame, features: str = "features", id_col: str = "id", keys=(), trees: int = 100,
-                   sample_size: int = 512, seed: int = 0) -> DataFrame:
-    """Train a forest per series: one model row per (keys, tree) with the tree's flat arrays."""
+                   sample_size: int = 512, seed: int = 0, blocks: int = 8) -> DataFrame:
+    """Train a forest per series: one model row per (keys, tree) with the tree's flat arrays.
+
+    Trees are built in ``blocks`` groups per series (``tree_id mod blocks``), each
+    group building its trees together; a group holds at most
+    ``ceil(trees / blocks) * sample_size`` points.
+    """
     k = _keys(keys)
-    sampled = sample_trees(df, features, id_col, k, trees, sample_size, seed)
+    sampled = sample_trees(df, features, id_col, k, trees, sample_size, seed).withColumn(
+        "_block", F.pmod(F.col("tree_id"), F.lit(blocks)))
     key_fields = [f for f in df.schema.fields if f.name in k]
     schema = T.StructType(key_fields + TREE_FIELDS)
 
     def build(pdf: pd.DataFrame) -> pd.DataFrame:
-        tree_id = int(pdf["tree_id"].iloc[0])
         key_vals = [pdf[c].iloc[0] for c in k]
         key_seed = zlib.crc32("\x1f".join(str(v) for v in key_vals).encode()) if k else 0
-        rng = np.random.default_rng([seed, tree_id, key_seed])
-        pts = np.array([np.asarray(v, dtype=np.float64) for v in pdf[features]])
-        t = build_tree(pts, rng)
-        row = {c: v for c, v in zip(k, key_vals)}
-        row.update(tree_id=tree_id, n_points=len(pts), n_nodes=t.size, dim=t.dim.astype(np.int32).tolist(),
-                   cut=t.cut.tolist(), left=t.left.astype(np.int32).tolist(), right=t.right.astype(np.int32).tolist(),
-                   mass=t.mass.astype(np.int64).tolist(), lo=t.lo.tolist(), hi=t.hi.tolist())
-        return pd.DataFrame([row])
-
-    return sampled.groupBy(*k, "tree_id").applyInPandas(build, schema)
+        block = int(pdf["_block"].iloc[0])
+        rng = np.random.default_rng([seed, block, key_seed])
+        groups = sorted(pdf.groupby("tree_id"), key=lambda g: g[0])
+        samples = [np.array([np.asarray(v, dtype=np.float64) for v in g[features]]) for _, g in groups]
+        built = build_forest(samples, rng)
+        rows = []
+        for (tree_id, _), pts, t in zip(groups, samples, built):
+            row = {c: v for c, v in zip(k, key_vals)}
+            row.update(tree_id=int(tree_id), n_points=len(pts), n_nodes=t.size, dim=t.dim.astype(np.int32).tolist(),
+                       cut=t.cut.tolist(), left=t.left.astype(np.int32).tolist(),
+                       right=t.right.astype(np.int32).tolist(), mass=t.mass.astype(np.int64).tolist(),
+                       lo=t.lo.tolist(), hi=t.hi.tolist())
+            rows.append(row)
+        return pd.DataFrame(rows)
+
+    return sampled.groupBy(*k, "_block").applyInPandas(build, schema)
 
 
 def score_cut_forest(df: DataFrame, forest: DataFrame, features: str = "features", id_col: str = "id", keys=(),

@@ -22,14 +22,16 @@ def ensure_utc(spark: SparkSession) -> SparkSession:
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    On a cluster this must be a shared file system that every executor sees.
-    When the setting is absent (local runs and tests) a fresh folder under the
-    system temporary directory is taken and recorded in the session, so later
-    calls agree.
+    On a cluster this must be a shared file system that every executor sees, and
+    it must be set: a machine-local folder would lose checkpoints with the
+    executor. Only in local mode, when the setting is absent, is a fresh folder
+    under the system temporary directory taken and recorded in the session.
     """
-    conf = spark.sparkContext.getConf()
-    root = conf.get("spark.checkpoint.dir", None) or spark.conf.get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
+    root = sc.getConf().get("spark.checkpoint.dir", None) or spark.conf.get("spark.checkpoint.dir", None)
     if not root:
+        if not sc.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a shared folder for checkpoints and stream state")
         import tempfile
 
         root = tempfile.mkdtemp(prefix="trafficlens-ckpt-")

@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupStateTimeout
 
-from trafficlens.operators.forest import build_tree, score_forest
+from trafficlens.operators.forest import build_forest, score_forest
 from trafficlens.sources import records as rc
 from trafficlens.sources.tables import INGEST_RECORDS
 from trafficlens.streaming.common import default_checkpoint, drop_stream, read_batches, run_available, write_batch
@@ -98,13 +98,10 @@ class SourceForest:
     # -- forest --
     def forest(self):
         if self._forest is None and self.snapshot is not None:
-            built = []
-            for t in range(self.trees):
-                filled = np.isfinite(self.snapshot_keys[t])
-                if filled.any():
-                    rng = np.random.default_rng([self.seed, self.key_seed, t, self.snapshot_at])
-                    built.append(build_tree(self.snapshot[t][filled], rng))
-            self._forest = built or None
+            samples = [self.snapshot[t][np.isfinite(self.snapshot_keys[t])] for t in range(self.trees)]
+            samples = [smp for smp in samples if len(smp)]
+            rng = np.random.default_rng([self.seed, self.key_seed, self.snapshot_at])
+            self._forest = build_forest(samples, rng) if samples else None
         return self._forest
 
     def take_snapshot(self) -> None:
