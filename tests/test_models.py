@@ -125,3 +125,20 @@ def test_future_covariates_weekend_flag(spark):
     got = forecast.future_covariates(last, keys=["service"]).orderBy("step").toPandas()
     assert len(got) == 2016 and got.iloc[0].ts == pd.Timestamp("2024-01-06 00:00") and got.iloc[0].is_weekend == 1
     assert (got.is_holiday == 0).all()
+
+
+def test_levelwise_forest_builds_valid_trees():
+    rng = np.random.default_rng(8)
+    samples = [rng.normal(size=(int(m), 3)) for m in rng.integers(1, 200, 25)]
+    samples.append(np.ones((5, 3)))  # all points equal: a single leaf holding five
+    trees = forest.build_forest(samples, np.random.default_rng(0))
+    for tree, pts in zip(trees, samples):
+        assert tree.mass[0] == len(pts)
+        assert np.allclose(tree.lo[0], pts.min(axis=0)) and np.allclose(tree.hi[0], pts.max(axis=0))
+        inner = tree.dim >= 0
+        assert np.all(tree.mass[inner] == tree.mass[tree.left[inner]] + tree.mass[tree.right[inner]])
+        left_hi = tree.hi[tree.left[inner], tree.dim[inner]]
+        right_lo = tree.lo[tree.right[inner], tree.dim[inner]]
+        assert np.all(left_hi <= tree.cut[inner]) and np.all(right_lo > tree.cut[inner])
+        assert np.allclose(tree.lo[~inner], tree.hi[~inner])
+    assert trees[-1].size == 1 and trees[-1].mass[0] == 5

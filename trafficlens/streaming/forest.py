@@ -5,11 +5,12 @@ reservoir is a time-decayed weighted sample (Efraimidis and Spirakis, "Weighted
 Random Sampling with a Reservoir", 2006): record ``s`` gets weight
 ``exp(s / time_decay)`` and key ``u ** (1 / weight)``, and each tree keeps the
 ``sample_size`` largest keys, so recent records are favoured. Records are
-processed in arrival order (ties by record id); each is scored against the forest built from
-the reservoirs as they stood at the last refresh point (every ``refresh``
-records), then offered to every reservoir. All randomness is seeded by (source,
-tree, record sequence), so for input read in arrival order the output does not
-depend on how records fall into micro-batches, and a replay repeats it. Re-sent minutes are dropped (the first
+processed in arrival order (ties by record id); each is scored against the forest
+built from the reservoirs as they stood at the last refresh point (every
+``refresh`` records), then offered to every reservoir. Reservoir draws are seeded
+by (source, record sequence) and tree building by (source, refresh point), so for
+input read in arrival order the output does not depend on how records fall into
+micro-batches, and a replay repeats it. Re-sent minutes are dropped (the first
 arrival wins) and late minutes are scored on arrival.
 
 State per source: reservoirs (trees x sample_size x features), their keys, the
