@@ -231,3 +231,39 @@ SELECT strftime(minute, '%Y-%m-%d_%H-%M') AS minute_key, CAST(n AS BIGINT) AS n,
                  CAST(isodow(minute) - 1 AS VARCHAR)) AS line
 FROM minute_counts
 """
+
+BACKWARD_SMOOTHED_SERIES_SQL = f"""
+WITH {FIVE_MINUTE_CTE},
+ordered AS (SELECT ts, n, first_value(n) OVER (ORDER BY ts) AS first_n FROM five_minute)
+SELECT ts, n,
+       (sum(n) OVER w + (5 - count(n) OVER w) * first_n) / 5.0 AS smoothed
+FROM ordered
+WINDOW w AS (ORDER BY ts ROWS BETWEEN 4 PRECEDING AND CURRENT ROW)
+"""
+
+SPLIT_BY_FRACTION_SQL = f"""
+WITH {FIVE_MINUTE_CTE},
+positions AS (
+    SELECT ts, n, row_number() OVER (ORDER BY ts) - 1 AS position, count(*) OVER () AS total FROM five_minute
+),
+labelled AS (
+    SELECT ts, n, position,
+           CASE WHEN position >= 3000 AND position < round_even(0.8 * total, 0) THEN 'train'
+                WHEN position >= round_even(0.8 * total, 0) + 1 THEN 'test' END AS split
+    FROM positions
+)
+SELECT ts, n, CAST(position AS BIGINT) AS position, split FROM labelled WHERE split IS NOT NULL
+"""
+
+WEEKLY_OVERLAY_SQL = f"""
+WITH {FIVE_MINUTE_CTE},
+weekly AS (SELECT ts, n, CAST(ts AS DATE) - CAST(isodow(ts) - 1 AS INTEGER) AS week_start FROM five_minute),
+weeks AS (
+    SELECT week_start, CAST(row_number() OVER (ORDER BY week_start) AS INTEGER) AS week_index
+    FROM (SELECT DISTINCT week_start FROM weekly)
+)
+SELECT w.week_start, k.week_index,
+       CAST(row_number() OVER (PARTITION BY w.week_start ORDER BY w.ts) - 1 AS INTEGER) AS position, w.ts, w.n
+FROM weekly w JOIN weeks k USING (week_start)
+WHERE k.week_index <= 4
+"""

@@ -447,3 +447,40 @@ SELECT partition_key, record_id, ts, anomaly_score,
        strftime(ts, '%Y-%m-%d %H:%M:%S') || '---' || CAST(anomaly_score AS VARCHAR) AS report
 FROM ranked WHERE r = 1
 """
+
+FOREST_FEATURE_ROWS_SQL = f"""
+WITH {INBOX_SERIES_CTE}
+SELECT file_key, line_no, ts, [round_even(value * 1000, 0) / 1000] AS features FROM inbox_points
+"""
+
+INBOX_PROFILE_TRAINING_SQL = f"""
+WITH {INBOX_SERIES_CTE},
+slotted AS (
+    SELECT split_part(file_key, '/', 2) AS source, isodow(ts) <= 5 AS is_weekday,
+           CAST(hour(ts) AS INTEGER) AS hour, CAST(minute(ts) AS INTEGER) AS minute, value
+    FROM inbox_points WHERE starts_with(file_key, 'inbox/')
+),
+means AS (
+    SELECT source, is_weekday, hour, minute, count(*) AS n_points, avg(value) AS expected
+    FROM slotted GROUP BY ALL
+)
+SELECT s.source, s.is_weekday, s.hour, s.minute, CAST(any_value(m.n_points) AS BIGINT) AS n_points,
+       any_value(m.expected) AS expected, avg(abs(s.value - m.expected)) AS deviation
+FROM slotted s JOIN means m USING (source, is_weekday, hour, minute)
+GROUP BY s.source, s.is_weekday, s.hour, s.minute
+"""
+
+KV_LATEST_UPSERT_SQL = f"""
+WITH {KV_ATTRIBUTES_CTE},
+keyed AS (
+    SELECT p.table_name, k.text AS key, p.put_id, p.put_at, p.item
+    FROM counter_puts p
+    JOIN kv_first k ON k.put_id = p.put_id
+     AND k.name = CASE WHEN suffix(p.table_name, '-scores') THEN 'dateminute'
+                       WHEN suffix(p.table_name, '-minute-counts') THEN 'id' END
+),
+ranked AS (
+    SELECT *, row_number() OVER (PARTITION BY table_name, key ORDER BY put_at DESC, put_id DESC) AS r FROM keyed
+)
+SELECT table_name, key, put_id, put_at, item FROM ranked WHERE r = 1
+"""
