@@ -239,3 +239,171 @@ def run_profile_training(spark: SparkSession, root: str, model_path: str) -> str
     """Fit the seasonal baseline on the training split and save it as a model table."""
     writers.save_model(seasonal_profile_training(spark, root), model_path)
     return model_path
+
+
+# --- reference SQL (DuckDB), the same results stated declaratively --------
+# The literal text becomes JSON by the same datetime rewrite plus double quotes.
+
+METRIC_POINTS_CTE = r"""
+metric_files AS (
+    SELECT file_key, arg_max(body, (written_at, body)) AS body FROM metric_batches GROUP BY file_key
+),
+metric_docs AS (
+    SELECT file_key,
+           replace(regexp_replace(body, 'datetime\.datetime\(\s*([0-9][0-9,\s]*?)\s*(?:,\s*tzinfo\s*=\s*[A-Za-z_.]+(?:\([^()]*\))?)?\s*\)',
+                                  '[\1]', 'g'), chr(39), chr(34)) AS doc
+    FROM metric_files
+),
+metric_valid AS (
+    SELECT file_key, doc FROM metric_docs
+    WHERE CASE WHEN json_valid(doc) THEN json_type(doc) = 'OBJECT' ELSE false END
+),
+metric_entries AS (SELECT file_key, doc, unnest(json_keys(doc)) AS metric FROM metric_valid),
+metric_values AS (
+    SELECT file_key, metric, json_extract(doc, '$."' || metric || '"') AS m FROM metric_entries
+),
+metric_raw AS (
+    SELECT file_key, metric, json_extract_string(m, '$.Label') AS label,
+           unnest(json_extract(m, '$.Datapoints[*]')) AS p
+    FROM metric_values WHERE json_type(m) = 'OBJECT'
+),
+metric_points AS (
+    SELECT file_key, regexp_extract(file_key, '^metrics/([^/]+)/', 1) AS service, metric, label,
+           make_timestamp(CAST(json_extract_string(p, '$.Timestamp[0]') AS BIGINT),
+                          CAST(json_extract_string(p, '$.Timestamp[1]') AS BIGINT),
+                          CAST(json_extract_string(p, '$.Timestamp[2]') AS BIGINT),
+                          CAST(json_extract_string(p, '$.Timestamp[3]') AS BIGINT),
+                          CAST(json_extract_string(p, '$.Timestamp[4]') AS BIGINT),
+                          coalesce(CAST(json_extract_string(p, '$.Timestamp[5]') AS DOUBLE), 0)
+                          + coalesce(CAST(json_extract_string(p, '$.Timestamp[6]') AS DOUBLE), 0) / 1e6) AS ts,
+           TRY_CAST(json_extract_string(p, '$.SampleCount') AS DOUBLE) AS sample_count,
+           TRY_CAST(json_extract_string(p, '$.Sum') AS DOUBLE) AS sum,
+           TRY_CAST(json_extract_string(p, '$.Average') AS DOUBLE) AS average,
+           json_extract_string(p, '$.Unit') AS unit
+    FROM metric_raw
+)"""
+
+TRAINING_CTE = METRIC_POINTS_CTE + r""",
+code_points AS (
+    SELECT service, ts, sample_count FROM metric_points
+    WHERE metric IN ('response-code-200', 'response-code-4xx', 'response-code-5xx') AND sample_count IS NOT NULL
+),
+raw_max AS (SELECT service, ts, max(sample_count) AS v FROM code_points GROUP BY ALL),
+bucket_sums AS (
+    SELECT service, epoch_us(ts) - epoch_us(ts) % 300000000 AS us, sum(v) AS v FROM raw_max GROUP BY ALL
+),
+bucket_grid AS (
+    SELECT service, unnest(generate_series(min(us), max(us), 300000000)) AS us FROM bucket_sums GROUP BY service
+),
+regular AS (
+    SELECT g.service, make_timestamp(g.us) AS ts, coalesce(b.v, 0) AS v
+    FROM bucket_grid g LEFT JOIN bucket_sums b USING (service, us)
+),
+smoothed AS (
+    SELECT service, ts,
+           (sum(v) OVER w + (5 - count(v) OVER w) * last_value(v) OVER whole) / 5 AS v
+    FROM regular
+    WINDOW w AS (PARTITION BY service ORDER BY ts ROWS BETWEEN CURRENT ROW AND 4 FOLLOWING),
+           whole AS (PARTITION BY service ORDER BY ts ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)
+),
+prep AS (
+    SELECT service, ts,
+           CASE WHEN ts >= TIMESTAMP '2019-01-26 00:00:00' AND ts < TIMESTAMP '2019-01-31 08:55:00'
+                THEN v * 0.5 ELSE v END AS value,
+           CASE WHEN ts <= TIMESTAMP '2019-01-28 00:00:00' THEN 'train'
+                WHEN ts <= TIMESTAMP '2019-02-04 00:00:00' THEN 'test' END AS split
+    FROM smoothed
+),
+prep_slots AS (
+    SELECT service, ts, value, split, isodow(ts) <= 5 AS is_weekday,
+           CAST(hour(ts) AS INTEGER) AS hour, CAST(minute(ts) AS INTEGER) AS minute
+    FROM prep WHERE split IS NOT NULL
+),
+slot_means AS (
+    SELECT service, is_weekday, hour, minute, count(*) AS n_points, avg(value) AS expected,
+           stddev_samp(value) AS std
+    FROM prep_slots WHERE split = 'train' GROUP BY ALL
+),
+profile AS (
+    SELECT t.service, t.is_weekday, t.hour, t.minute, CAST(any_value(m.n_points) AS BIGINT) AS n_points,
+           any_value(m.expected) AS expected, avg(abs(t.value - m.expected)) AS deviation, any_value(m.std) AS std
+    FROM prep_slots t JOIN slot_means m USING (service, is_weekday, hour, minute)
+    WHERE t.split = 'train'
+    GROUP BY t.service, t.is_weekday, t.hour, t.minute
+),
+test_points AS (
+    SELECT t.service, t.ts, t.value, p.expected, p.deviation
+    FROM prep_slots t JOIN profile p USING (service, is_weekday, hour, minute)
+    WHERE t.split = 'test'
+)"""
+
+METRIC_BATCH_POINTS_SQL = f"""
+WITH {METRIC_POINTS_CTE}
+SELECT file_key, service, metric, label, ts, sample_count, sum, average, unit FROM metric_points
+"""
+
+TRAINING_SERIES_PREP_SQL = f"""
+WITH {TRAINING_CTE}
+SELECT service, ts, value, split FROM prep WHERE split IS NOT NULL
+"""
+
+SEASONAL_PROFILE_TRAINING_SQL = f"""
+WITH {TRAINING_CTE}
+SELECT service, is_weekday, hour, minute, n_points, expected, deviation, '5min' AS freq FROM profile
+"""
+
+SEASONAL_PROFILE_STD_SQL = f"""
+WITH {TRAINING_CTE}
+SELECT service, is_weekday, hour, minute, n_points, expected, std AS deviation FROM profile
+"""
+
+TEST_WEEK_BAND_ANOMALIES_SQL = f"""
+WITH {TRAINING_CTE}
+SELECT service, ts, value, expected, deviation,
+       CASE WHEN value > expected THEN 'high' ELSE 'low' END AS direction
+FROM test_points WHERE round(abs(value - expected) - deviation, 9) > 0
+"""
+
+BAND_ANOMALY_REPORT_SQL = f"""
+WITH {TRAINING_CTE}
+SELECT service, ts, value, expected, deviation
+FROM test_points WHERE round(abs(value - expected) - 1.5 * deviation, 9) > 0
+"""
+
+BASELINE_TEST_RMSE_SQL = f"""
+WITH {TRAINING_CTE}
+SELECT service, count(*) AS n_points, sqrt(avg((value - expected) * (value - expected))) AS rmse
+FROM test_points GROUP BY service
+"""
+
+SEASONAL_FORECAST_SQL = f"""
+WITH {TRAINING_CTE},
+services AS (SELECT DISTINCT service FROM profile),
+grid AS (
+    SELECT service, unnest(generate_series(TIMESTAMP '2019-02-04 00:05:00', TIMESTAMP '2019-02-05 00:00:00',
+                                           INTERVAL 5 MINUTE)) AS ts
+    FROM services
+)
+SELECT g.service, g.ts, p.expected, p.deviation
+FROM grid g LEFT JOIN profile p
+  ON p.service = g.service AND p.is_weekday = (isodow(g.ts) <= 5)
+ AND p.hour = hour(g.ts) AND p.minute = minute(g.ts)
+"""
+
+FUTURE_COVARIATES_SQL = f"""
+WITH {TRAINING_CTE},
+last_test AS (SELECT service, max(ts) AS last_ts FROM prep WHERE split = 'test' GROUP BY service),
+steps AS (SELECT service, last_ts, unnest(generate_series(1, 2016)) AS step FROM last_test)
+SELECT service, CAST(step AS INTEGER) AS step, last_ts + step * INTERVAL 5 MINUTE AS ts, 0 AS is_holiday,
+       CASE WHEN isodow(last_ts + step * INTERVAL 5 MINUTE) >= 6 THEN 1 ELSE 0 END AS is_weekend
+FROM steps
+"""
+
+SNAPPED_POINT_TIMES_SQL = f"""
+WITH {METRIC_POINTS_CTE}
+SELECT file_key, metric, ts,
+       make_timestamp(epoch_us(ts) - epoch_us(ts) % 300000000) AS floor_ts,
+       make_timestamp(CASE WHEN epoch_us(ts) % 300000000 = 0 THEN epoch_us(ts)
+                           ELSE epoch_us(ts) - epoch_us(ts) % 300000000 + 300000000 END) AS ceil_ts
+FROM metric_points WHERE starts_with(metric, 'response-code-')
+"""
