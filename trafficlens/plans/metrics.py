@@ -407,3 +407,18 @@ SELECT file_key, metric, ts,
                            ELSE epoch_us(ts) - epoch_us(ts) % 300000000 + 300000000 END) AS ceil_ts
 FROM metric_points WHERE starts_with(metric, 'response-code-')
 """
+
+REFERENCE_WEEK_HISTORY_SQL = f"""
+WITH {TRAINING_CTE},
+probes AS (SELECT service, ts AS probe_ts FROM prep WHERE split = 'test'),
+history AS (SELECT service, ts AS history_ts, value FROM prep WHERE split = 'train'),
+refs AS (
+    SELECT service, probe_ts,
+           TIMESTAMP '2019-01-14 00:00:00' + CAST(isodow(probe_ts) - 1 AS INTEGER) * INTERVAL 1 DAY
+           + (probe_ts - date_trunc('day', probe_ts)) AS ref_ts
+    FROM probes
+)
+SELECT r.service, r.probe_ts, r.ref_ts, h.history_ts, h.value
+FROM refs r JOIN history h
+  ON h.service = r.service AND h.history_ts > r.ref_ts - INTERVAL 15 MINUTE AND h.history_ts < r.ref_ts
+"""
