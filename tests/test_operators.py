@@ -100,6 +100,31 @@ def test_sigma_cutoffs(spark):
     assert detect.sigma_anomalies(nine).count() == 0
 
 
+def test_latest_anomaly_ties_nulls_and_hot_group(spark):
+    rows = [
+        ("a", "r3", 202001010005, 2.0), ("a", "r2", 202001010005, 2.0), ("a", "r1", 202001010005, 1.0),
+        ("a", "r0", None, 9.0), ("b", "r5", None, 3.0), ("b", None, None, 3.0),
+        ("c", "r9", 202001010001, 5.0), ("c", "r8", 202001010002, 4.0),
+    ]
+    # One group holds most rows, spread over many input partitions.
+    rows += [("hot", f"h{i:04d}", 202001010000 + i % 50, float(i % 7)) for i in range(2000)]
+    df = spark.createDataFrame(rows, "key string, id string, dm bigint, score double").repartition(16)
+    df = df.withColumn("ts", timefn.dateminute_ts(F.col("dm")))
+    got = {r.key: (r.id, r.score) for r in detect.latest_anomaly(df, keys=["key"], order="dm").collect()}
+
+    def brute(group):
+        present = [r for r in group if r[2] is not None] or group
+        top_dm = max((r[2] for r in present), default=None) if present[0][2] is not None else None
+        tied = [r for r in present if r[2] == top_dm]
+        top_score = max(r[3] for r in tied)
+        ids = [r[1] for r in tied if r[3] == top_score]
+        return (None if None in ids else min(ids), top_score)
+
+    want = {k: brute([r for r in rows if r[0] == k]) for k in {r[0] for r in rows}}
+    assert got == want
+    assert got["a"] == ("r2", 2.0) and got["b"] == (None, 3.0) and got["hot"] == ("h0349", 6.0)
+
+
 def test_split_by_fraction_positions(spark):
     df = frame(spark, [(ts(5 * i), float(i)) for i in range(10)])
     got = series.split_by_fraction(df, 0.8, skip=2, gap=1).orderBy("ts").collect()

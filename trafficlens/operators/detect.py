@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from trafficlens.operators.series import _keys
 
@@ -52,14 +53,41 @@ def threshold_anomalies(scored: DataFrame, threshold: float = 0.5, score: str =
     return scored.withColumn("is_anomaly", F.col(score) > F.lit(threshold))
 
 
+def _descending_key(df: DataFrame, name: str):
+    """An expression that sorts ascending in the column's descending order, or None
+    where the type has no order-reversing negation."""
+    dtype = df.schema[name].dataType
+    c = F.col(name)
+    if isinstance(dtype, T.NumericType):
+        return -c.cast("double") if isinstance(dtype, T.DecimalType) else -c
+    if isinstance(dtype, T.TimestampType):
+        return -F.unix_micros(c)
+    if isinstance(dtype, T.DateType):
+        return -F.unix_date(c)
+    return None
+
+
 def latest_anomaly(anomalies: DataFrame, keys=(), ts: str = "ts", score: str = "score", tiebreak: str = "id",
                    order: str | None = None) -> DataFrame:
     """Per group, the most recent anomaly (ties to the higher score, then the smaller ``tiebreak``)
     with a ``report`` text ``'yyyy-MM-dd HH:mm:ss---score'``. ``order`` (default ``ts``) is the
-    recency column. Anomalies are few, so a window over them is cheap."""
+    recency column; nulls in it or in the score rank last.
+
+    The pick is one ``min_by`` aggregate over a composite sort key, so each task
+    keeps one candidate per group before the shuffle and a hot group costs no
+    more than any other. Only an order column without a numeric or time type
+    falls back to a window.
+    """
     g = _keys(keys)
-    w = Window.partitionBy(*g).orderBy(F.col(order or ts).desc(), F.col(score).desc(), F.col(tiebreak).asc())
-    top = anomalies.withColumn("_r", F.row_number().over(w)).where(F.col("_r") == 1).drop("_r")
+    o = order or ts
+    o_desc, s_desc = _descending_key(anomalies, o), _descending_key(anomalies, score)
+    if o_desc is None or s_desc is None:
+        w = Window.partitionBy(*g).orderBy(F.col(o).desc(), F.col(score).desc(), F.col(tiebreak).asc())
+        top = anomalies.withColumn("_r", F.row_number().over(w)).where(F.col("_r") == 1).drop("_r")
+    else:
+        sort_key = F.struct(F.col(o).isNull(), o_desc, F.col(score).isNull(), s_desc, F.col(tiebreak))
+        row = F.struct(*[F.col(c) for c in anomalies.columns])
+        top = anomalies.groupBy(*g).agg(F.min_by(row, sort_key).alias("_top")).select("_top.*")
     return top.withColumn(
         "report", F.concat(F.date_format(F.col(ts), "yyyy-MM-dd HH:mm:ss"), F.lit("---"), F.col(score).cast("string"))
     )
