@@ -125,6 +125,28 @@ def test_latest_anomaly_ties_nulls_and_hot_group(spark):
     assert got["a"] == ("r2", 2.0) and got["b"] == (None, 3.0) and got["hot"] == ("h0349", 6.0)
 
 
+def test_rank_within_matches_a_full_sort(spark):
+    odd = [None, float("nan"), float("inf"), float("-inf"), 0.0, -0.0, -3.5, 1e300, 0.25, 0.25]
+    rows = [("b1", f"r{i:03d}", odd[i % len(odd)]) for i in range(40)]
+    # One bucket holds most rows and many tied scores, spread over many input partitions.
+    rows += [("hot", f"h{i:05d}", (i % 97) / 7.0 if i % 13 else None) for i in range(5000)]
+    rows += [("one", "x", 1.0)]
+    df = spark.createDataFrame(rows, "bucket string, id string, score double").repartition(16)
+    got = {(r.bucket, r.id): r.score_rank for r in detect.rank_within(df, "bucket").collect()}
+
+    def sort_key(r):
+        s = r[2]
+        # Descending score with nulls last; NaN is the largest value; ties by id.
+        rank_s = (1, 0, 0.0) if s is None else (0, 0, 0.0) if s != s else (0, 1, -s)
+        return (rank_s, r[1])
+
+    want = {}
+    for b in {r[0] for r in rows}:
+        for i, r in enumerate(sorted((r for r in rows if r[0] == b), key=sort_key), start=1):
+            want[(b, r[1])] = i
+    assert got == want
+
+
 def test_split_by_fraction_positions(spark):
     df = frame(spark, [(ts(5 * i), float(i)) for i in range(10)])
     got = series.split_by_fraction(df, 0.8, skip=2, gap=1).orderBy("ts").collect()

@@ -93,12 +93,42 @@ def latest_anomaly(anomalies: DataFrame, keys=(), ts: str = "ts", score: str = "
     )
 
 
+# Range codes for scores that are not finite; finite scores map to codes within
+# +-262144 (log2 of the largest double is 1024, times the default resolution 256).
+_NAN_RANGE, _POS_INF_RANGE, _NEG_INF_RANGE, _NULL_RANGE = -(2 ** 62), -(2 ** 62) + 1, 2 ** 62 - 1, 2 ** 62
+
+
+def rank_within(rows: DataFrame, bucket: str, score: str = "score", tiebreak: str = "id",
+                out: str = "score_rank", resolution: int = 256) -> DataFrame:
+    """Number rows within each ``bucket``: score descending (nulls last), ties by ``tiebreak``.
+
+    The numbering is exact, yet no bucket is sorted in one task as a whole. Each
+    bucket is cut into score ranges by an order-preserving function of the score
+    alone, ``-floor(signum(s) * log2(1 + |s|) * resolution)`` (NaN, infinities and
+    nulls in ranges of their own, placed as the sort places them). Rows are
+    numbered within ``(bucket, range)`` and offset by the row count of the ranges
+    before them in their bucket. The count table holds one row per occupied range
+    (a partial-aggregated hash aggregate), so only rows that share one score value
+    share a task.
+    """
+    s = F.col(score).cast("double")
+    level = F.floor(F.signum(s) * F.log2(F.lit(1.0) + F.abs(s)) * F.lit(float(resolution)))
+    code = (F.when(s.isNull(), F.lit(_NULL_RANGE)).when(F.isnan(s), F.lit(_NAN_RANGE))
+            .when(s == float("inf"), F.lit(_POS_INF_RANGE)).when(s == float("-inf"), F.lit(_NEG_INF_RANGE))
+            .otherwise(-level).cast("bigint"))
+    coded = rows.withColumn("_range", code)
+    counts = coded.groupBy(bucket, "_range").agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.partitionBy(bucket).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select(bucket, "_range", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
+    joined = coded.join(offsets, [bucket, "_range"], "inner")
+    w = Window.partitionBy(bucket, "_range").orderBy(F.col(score).desc_nulls_last(), F.col(tiebreak).asc())
+    return joined.withColumn(out, (F.col("_off") + F.row_number().over(w)).cast("int")).drop("_range", "_off")
+
+
 def rank_scores(scored: DataFrame, bucket_of, score: str = "score", tiebreak: str = "id",
                 bucket: str = "bucket", out: str = "score_rank") -> DataFrame:
     """Order rows by time bucket, then score descending (nulls last), ties by ``tiebreak``."""
-    b = scored.withColumn(bucket, bucket_of)
-    w = Window.partitionBy(bucket).orderBy(F.col(score).desc_nulls_last(), F.col(tiebreak).asc())
-    return b.withColumn(out, F.row_number().over(w).cast("int"))
+    return rank_within(scored.withColumn(bucket, bucket_of), bucket, score, tiebreak, out)
 
 
 def batch_alerts(anomalies: DataFrame, batch: str = "file_key", keys=("service",), ts: str = "ts",

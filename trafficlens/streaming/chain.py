@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from trafficlens.functions import timefn
+from trafficlens.operators import detect
 from trafficlens.plans.flows import count_per_minute
 from trafficlens.sources.tables import FLOW_LOG_LINES
 from trafficlens.streaming.common import default_checkpoint, drop_stream, run_available, write_batch
@@ -66,11 +67,7 @@ def run_chain(spark: SparkSession, source: str, output: str, checkpoint: str | N
         "checkpointLocation", f"{ckpt}/scores").trigger(availableNow=True).start())
 
     def rank_batch(batch: DataFrame, batch_id: int) -> None:
-        from pyspark.sql import Window
-
-        w = Window.partitionBy("bucket").orderBy(F.col("score").desc_nulls_last(), F.col("record_id"))
-        ranked = batch.withColumn("bucket", F.date_trunc("second", "scored_at")).withColumn(
-            "score_rank", F.row_number().over(w).cast("int"))
+        ranked = detect.rank_scores(batch, F.date_trunc("second", "scored_at"), score="score", tiebreak="record_id")
         write_batch(ranked, f"{out}/ranked", batch_id)
 
     scores = spark.readStream.schema(_scored_schema()).parquet(f"{out}/scores")

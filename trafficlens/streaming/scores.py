@@ -6,10 +6,11 @@ touches, so the cost of a batch follows its own size, not the table's.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trafficlens.functions import timefn
+from trafficlens.operators import detect
 from trafficlens.sources import records as rc
 from trafficlens.sources.tables import SCORED_DELIVERIES
 from trafficlens.streaming.common import (default_checkpoint, drop_stream, run_available, upsert_partitions,
@@ -44,8 +45,7 @@ def start_delivery_store(spark: SparkSession, source: str, output: str, checkpoi
 
 def rank_rows(rows: DataFrame) -> DataFrame:
     """Rank rows within each second of arrival: score descending, nulls last, ties by record id."""
-    w = Window.partitionBy("bucket").orderBy(F.col("anomaly_score").desc_nulls_last(), F.col("record_id"))
-    return rows.withColumn("score_rank", F.row_number().over(w).cast("int"))
+    return detect.rank_within(rows, "bucket", score="anomaly_score", tiebreak="record_id")
 
 
 def start_ranked_scores(spark: SparkSession, source: str, output: str, checkpoint: str | None = None,
