@@ -128,3 +128,30 @@ def probabilistic_week_forecast(spark: SparkSession, root: str, num_samples: int
     future = forecast.future_covariates(last, "last_ts", "5min", 2016, keys=["service"])
     return forecast.forecast_quantiles(train, future, coefficients, stats, keys=["service"],
                                        num_samples=num_samples)
+
+
+# Additive decomposition of the training split with a 288-point (one day) season:
+# centred 2x288 moving average, phase means of the detrended values, centred.
+SEASONAL_DECOMPOSE_SQL = f"""
+WITH {M.TRAINING_CTE},
+train AS (SELECT service, ts, CAST(value AS DOUBLE) AS value FROM prep WHERE split = 'train'),
+framed AS (
+    SELECT service, ts, value,
+           row_number() OVER w - 1 AS pos,
+           count(*) OVER (PARTITION BY service) AS n,
+           sum(value) OVER (w ROWS BETWEEN 144 PRECEDING AND 144 FOLLOWING) AS s,
+           count(value) OVER (w ROWS BETWEEN 144 PRECEDING AND 144 FOLLOWING) AS c,
+           lag(value, 144) OVER w AS lg, lead(value, 144) OVER w AS ld
+    FROM train WINDOW w AS (PARTITION BY service ORDER BY ts)
+),
+trended AS (
+    SELECT service, ts, value, pos % 288 AS phase,
+           CASE WHEN c = 289 THEN (s - 0.5 * (lg + ld)) / 288 END AS trend
+    FROM framed WHERE n >= 576
+),
+phases AS (SELECT service, phase, avg(value - trend) AS pm FROM trended GROUP BY service, phase),
+centre AS (SELECT service, avg(pm) AS centre FROM phases GROUP BY service)
+SELECT t.service, t.ts, t.value, t.trend, p.pm - c.centre AS seasonal,
+       t.value - t.trend - (p.pm - c.centre) AS residual
+FROM trended t JOIN phases p USING (service, phase) JOIN centre c USING (service)
+"""
