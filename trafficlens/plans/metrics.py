@@ -399,6 +399,22 @@ SELECT service, CAST(step AS INTEGER) AS step, last_ts + step * INTERVAL 5 MINUT
 FROM steps
 """
 
+# One record per (service, split): start text, ordered target and the two calendar arrays.
+PACKED_TRAINING_SERIES_SQL = f"""
+WITH {TRAINING_CTE},
+feats AS (
+    SELECT service, split, ts, value,
+           CASE WHEN ts < TIMESTAMP '2019-01-07 00:00:00' THEN 1 ELSE 0 END AS is_holiday,
+           CASE WHEN isodow(ts) >= 6 THEN 1 ELSE 0 END AS is_weekend
+    FROM prep WHERE split IS NOT NULL
+)
+SELECT service, split, strftime(min(ts), '%Y-%m-%d %H:%M:%S') AS start,
+       list(value ORDER BY ts) AS target,
+       [list(is_holiday ORDER BY ts), list(is_weekend ORDER BY ts)] AS dynamic_feat,
+       CAST(NULL AS INTEGER) AS cat
+FROM feats GROUP BY service, split
+"""
+
 SNAPPED_POINT_TIMES_SQL = f"""
 WITH {METRIC_POINTS_CTE}
 SELECT file_key, metric, ts,
