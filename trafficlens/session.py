@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import uuid
 
 from pyspark.sql import SparkSession
@@ -47,10 +46,28 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{root}/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so Python-side code can touch local test folders."""
-    return path[5:] if path.startswith("file:") else path
+def _file_system(path: str, spark: SparkSession | None = None):
+    """The Hadoop file system serving ``path`` (local, HDFS or an object store), and the path."""
+    spark = spark or SparkSession.active()
+    jvm = spark.sparkContext._jvm
+    jpath = jvm.org.apache.hadoop.fs.Path(path)
+    return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath
 
 
-def exists(path: str) -> bool:
-    return os.path.exists(local_path(path))
+def exists(path: str, spark: SparkSession | None = None) -> bool:
+    """Whether ``path`` exists, asked of the file system its scheme names."""
+    fs, jpath = _file_system(path, spark)
+    return bool(fs.exists(jpath))
+
+
+def child_folders(path: str, spark: SparkSession | None = None) -> list[str]:
+    """Names of the folders directly under ``path``; empty when ``path`` does not exist."""
+    fs, jpath = _file_system(path, spark)
+    if not fs.exists(jpath):
+        return []
+    return [st.getPath().getName() for st in fs.listStatus(jpath) if st.isDirectory()]
+
+
+def complete(path: str, spark: SparkSession | None = None) -> bool:
+    """Whether a Spark write to ``path`` finished (its ``_SUCCESS`` marker exists)."""
+    return exists(f"{path.rstrip('/')}/_SUCCESS", spark)

@@ -69,16 +69,14 @@ def start_ranked_scores(spark: SparkSession, source: str, output: str, checkpoin
 
 
 def _rerank_touched(spark: SparkSession, path: str, rows: DataFrame) -> None:
-    import os
-
-    from trafficlens.session import checkpoint_root, local_path
+    from trafficlens.session import checkpoint_root, complete
 
     checkpoint_root(spark)
     days = [r[0] for r in rows.select("day").distinct().collect()]
     if not days:
         return
     merged = rows
-    if os.path.exists(os.path.join(local_path(path), "_SUCCESS")):
+    if complete(path, spark):
         current = spark.read.parquet(path).where(F.col("day").isin(days))
         merged = current.unionByName(rows.select(*current.columns))
     merged = merged.dropDuplicates(["record_id"])
