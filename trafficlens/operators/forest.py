@@ -196,35 +196,44 @@ def build_forest(samples: Sequence[np.ndarray], rng: np.random.Generator) -> lis
     return trees
 
 
-def score_tree(tree: Tree, x: np.ndarray, attribution: bool = False):
+def score_tree(tree: Tree, x: np.ndarray, attribution: bool = False, start: np.ndarray | None = None):
     """Expected collusive displacement of each row of ``x`` (n x d) against one tree.
 
     With ``attribution`` also returns ``(n x d)`` contributions split by the side
     of the separating cut: ``high`` (point above the box) and ``low`` (below).
+    ``start`` gives each row its own root node, so rows can walk different trees
+    stacked into one set of arrays (see :func:`stack_trees`).
+
+    The walk is level by level over the rows still inside the tree, kept in
+    compact working arrays; a row's results are written out when it reaches a leaf.
     """
+    x = np.asarray(x, dtype=np.float64)
     n, d = x.shape
-    node = np.zeros(n, dtype=np.int64)
+    score_out = np.zeros(n)
+    high_out = np.zeros((n, d)) if attribution else None
+    low_out = np.zeros((n, d)) if attribution else None
+    # Working state of the active rows: row id, node, reach probability, score so far,
+    # largest sibling/own mass ratio of the ancestors and the sibling where it peaks.
+    row = np.arange(n)
+    node = np.zeros(n, dtype=np.int64) if start is None else np.asarray(start, dtype=np.int64).copy()
+    xa = x
     reach = np.ones(n)
     score = np.zeros(n)
-    disp = np.zeros(n)  # largest sibling/own ratio of the ancestors, own side + 1
+    disp = np.zeros(n)
+    best_sib = np.full(n, -1, dtype=np.int64)
+    sib_mass = np.zeros(n)
+    sib = np.zeros(n, dtype=np.int64)
     high = np.zeros((n, d)) if attribution else None
     low = np.zeros((n, d)) if attribution else None
-    active = np.ones(n, dtype=bool)
-    parent_sib_mass = np.zeros(n)
-    parent_sib = np.zeros(n, dtype=np.int64)
-    best_sib = np.full(n, -1, dtype=np.int64)
     depth = 0
-    while active.any():
-        a = np.nonzero(active)[0]
-        v = node[a]
-        lo, hi = tree.lo[v], tree.hi[v]
-        xa = x[a]
-        mass = tree.mass[v]
+    while len(row):
+        lo, hi = tree.lo[node], tree.hi[node]
+        mass = tree.mass[node]
         if depth > 0:
-            term = parent_sib_mass[a] / (mass + 1.0)
-            better = term > disp[a]
-            disp[a] = np.where(better, term, disp[a])
-            best_sib[a] = np.where(better, parent_sib[a], best_sib[a])
+            term = sib_mass / (mass + 1.0)
+            better = term > disp
+            disp = np.where(better, term, disp)
+            best_sib = np.where(better, sib, best_sib)
         new_lo = np.minimum(lo, xa)
         new_hi = np.maximum(hi, xa)
         ext_low = lo - new_lo
@@ -233,68 +242,102 @@ def score_tree(tree: Tree, x: np.ndarray, attribution: bool = False):
         grow = ext_low.sum(axis=1) + ext_high.sum(axis=1)
         with np.errstate(invalid="ignore", divide="ignore"):
             p_sep = np.where(full > 0, grow / full, 0.0)
-        codisp = np.maximum(mass, disp[a])
-        gain = reach[a] * p_sep * codisp
-        score[a] += gain
+        codisp = np.maximum(mass, disp)
+        gain = reach * p_sep * codisp
+        score += gain
         if attribution:
             with np.errstate(invalid="ignore", divide="ignore"):
                 share = np.where(grow[:, None] > 0, 1.0 / grow[:, None], 0.0)
-            high[a] += gain[:, None] * ext_high * share
-            low[a] += gain[:, None] * ext_low * share
-        reach[a] *= 1.0 - p_sep
-        is_leaf = tree.dim[v] < 0
+            high += gain[:, None] * ext_high * share
+            low += gain[:, None] * ext_low * share
+        reach *= 1.0 - p_sep
+        is_leaf = tree.dim[node] < 0
         # At a leaf the point either was separated above (p_sep = 1 for a distinct
         # point) or equals the leaf's point and joins it: displacement of the path.
-        leaf_rows = a[is_leaf]
-        if len(leaf_rows):
-            score[leaf_rows] += reach[leaf_rows] * disp[leaf_rows]
+        if is_leaf.any():
+            f = np.nonzero(is_leaf)[0]
+            part = reach[f] * disp[f]
+            score_out[row[f]] = score[f] + part
             if attribution:
                 # Credit the path displacement to the sides on which the point lies
                 # outside the sibling box where that displacement peaks.
-                part = reach[leaf_rows] * disp[leaf_rows]
-                sb = np.maximum(best_sib[leaf_rows], 0)
-                xl = x[leaf_rows]
+                sb = np.maximum(best_sib[f], 0)
+                xl = xa[f]
                 above = np.maximum(xl - tree.hi[sb], 0.0)
                 below = np.maximum(tree.lo[sb] - xl, 0.0)
                 dist = above.sum(axis=1) + below.sum(axis=1)
-                has = (dist > 0) & (best_sib[leaf_rows] >= 0)
+                has = (dist > 0) & (best_sib[f] >= 0)
                 with np.errstate(invalid="ignore", divide="ignore"):
                     w_hi = np.where(has[:, None], above / dist[:, None], 1.0 / d)
                     w_lo = np.where(has[:, None], below / dist[:, None], 0.0)
-                high[leaf_rows] += part[:, None] * w_hi
-                low[leaf_rows] += part[:, None] * w_lo
-            reach[leaf_rows] = 0.0
-            active[leaf_rows] = False
-        inner = a[~is_leaf]
-        if len(inner):
-            vi = node[inner]
-            go_left = x[inner, tree.dim[vi]] <= tree.cut[vi]
-            child = np.where(go_left, tree.left[vi], tree.right[vi])
-            sib = np.where(go_left, tree.right[vi], tree.left[vi])
-            parent_sib_mass[inner] = tree.mass[sib]
-            parent_sib[inner] = sib
-            node[inner] = child
+                high_out[row[f]] = high[f] + part[:, None] * w_hi
+                low_out[row[f]] = low[f] + part[:, None] * w_lo
+            keep = ~is_leaf
+            row, node, xa, reach, score, disp, best_sib = (row[keep], node[keep], xa[keep], reach[keep],
+                                                           score[keep], disp[keep], best_sib[keep])
+            if attribution:
+                high, low = high[keep], low[keep]
+        if len(row):
+            go_left = xa[np.arange(len(row)), tree.dim[node]] <= tree.cut[node]
+            left, right = tree.left[node], tree.right[node]
+            child = np.where(go_left, left, right)
+            sib = np.where(go_left, right, left)
+            sib_mass = tree.mass[sib]
+            node = child
         depth += 1
     if attribution:
-        return score, high, low
-    return score
+        return score_out, high_out, low_out
+    return score_out
+
+
+def stack_trees(trees: Sequence[Tree]) -> tuple[Tree, np.ndarray]:
+    """All trees as one set of node arrays, children renumbered; returns it and each tree's root."""
+    sizes = np.asarray([len(t.dim) for t in trees], dtype=np.int64)
+    roots = np.concatenate([[0], np.cumsum(sizes)[:-1]]).astype(np.int64)
+
+    def children(name: str) -> np.ndarray:
+        return np.concatenate([np.where(getattr(t, name) >= 0, getattr(t, name) + r, -1)
+                               for t, r in zip(trees, roots)])
+
+    stacked = Tree(np.concatenate([t.dim for t in trees]), np.concatenate([t.cut for t in trees]),
+                   children("left"), children("right"), np.concatenate([t.mass for t in trees]),
+                   np.vstack([t.lo for t in trees]), np.vstack([t.hi for t in trees]))
+    return stacked, roots
+
+
+# Upper bound on (tree, point) pairs walked together, which bounds the kernel's memory.
+PAIRS_PER_PASS = 1 << 20
 
 
 def score_forest(trees: Sequence[Tree], x: np.ndarray, attribution: bool = False):
-    """Average of the per-tree scores (and attributions) over the forest."""
+    """Average of the per-tree scores (and attributions) over the forest.
+
+    Every tree is walked in the same level-by-level pass: the trees are stacked and
+    each (tree, point) pair starts at its tree's root. Per-tree results are added
+    tree by tree, as a loop over the trees would.
+    """
     x = np.asarray(x, dtype=np.float64)
-    total = np.zeros(len(x))
+    n = len(x)
+    total = np.zeros(n)
     high = np.zeros_like(x)
     low = np.zeros_like(x)
-    for t in trees:
-        if attribution:
-            s, h, lw = score_tree(t, x, True)
-            high += h
-            low += lw
-        else:
-            s = score_tree(t, x)
-        total += s
-    k = max(len(trees), 1)
+    k = len(trees)
+    if k and n:
+        stacked, roots = stack_trees(trees)
+        step = max(1, PAIRS_PER_PASS // k)
+        for a in range(0, n, step):
+            xs = x[a:a + step]
+            m = len(xs)
+            res = score_tree(stacked, np.tile(xs, (k, 1)), attribution, np.repeat(roots, m))
+            s = (res[0] if attribution else res).reshape(k, m)
+            for t in range(k):
+                total[a:a + m] += s[t]
+            if attribution:
+                h, lw = res[1].reshape(k, m, -1), res[2].reshape(k, m, -1)
+                for t in range(k):
+                    high[a:a + m] += h[t]
+                    low[a:a + m] += lw[t]
+    k = max(k, 1)
     if attribution:
         return total / k, high / k, low / k
     return total / k
