@@ -79,6 +79,25 @@ def test_forest_ranks_planted_spike_and_dip_first(spark, partitions):
     assert top == {400.0, 0.0}
 
 
+def test_forest_scores_do_not_depend_on_bucketing(spark):
+    rng = np.random.default_rng(5)
+    # one hot series, one small series and a null key; ids repeat across series
+    rows = [("hot", i, [float(v)]) for i, v in enumerate(rng.normal(50, 3, 1200))]
+    rows += [("cold", i, [float(v)]) for i, v in enumerate(rng.normal(10, 1, 40))]
+    rows += [(None, i, [float(v)]) for i, v in enumerate(rng.normal(0, 1, 30))] + [(None, 30, [9.0])]
+    df = spark.createDataFrame(rows, "src string, id long, features array<double>")
+    model = forest.fit_cut_forest(df, keys=["src"], trees=10, sample_size=32, seed=3)
+    one = forest.score_cut_forest(df, model, keys=["src"], buckets=1).toPandas()
+    many = forest.score_cut_forest(df, model, keys=["src"], buckets=2, rows_per_bucket=100).toPandas()
+    assert len(one) == len(many) == len(rows)
+    key = ["src", "id"]
+    one = one.fillna({"src": "~"}).sort_values(key).reset_index(drop=True)
+    many = many.fillna({"src": "~"}).sort_values(key).reset_index(drop=True)
+    assert np.allclose(one.score, many.score) and one.score.notna().all()
+    nb = forest._bucket_counts(df, ["src"], 2, 100).collect()
+    assert {r["_key_src"]: r["_nb"] for r in nb} == {"hot": 12, "cold": 2, None: 2}
+
+
 def test_forest_explanations_sum_to_score(spark):
     rng = np.random.default_rng(2)
     rows = [(i, [float(a), float(b)]) for i, (a, b) in enumerate(rng.normal(size=(400, 2)))] + [(400, [0.0, 30.0])]

@@ -20,10 +20,12 @@ Spark layout
   deviations more than needed, so rows x trees is never materialised.
 * Training: ``groupBy(keys, tree).applyInPandas``; every group holds at most a
   few hundred points, and each tree becomes one model row of flat arrays.
-* Scoring: points are spread over ``buckets`` per series by a hash of their id,
-  the (small, bounded) forest rows of the series are replicated to each bucket,
-  and ``cogroup(...).applyInPandas`` scores a bucket against the whole forest.
-  No group grows with the size of a hot series.
+* Scoring: a series of ``n`` rows is spread over ``max(buckets, ceil(n /
+  rows_per_bucket))`` buckets by a hash of the row id, the (small, bounded) forest
+  rows of the series are replicated to each of its buckets, and
+  ``cogroup(...).applyInPandas`` scores a bucket against the whole forest. A hot
+  series gets more buckets, so no group grows past ``rows_per_bucket``; the forest
+  copies grow with the number of buckets, not with the series.
 """
 
 from __future__ import annotations
@@ -366,7 +368,9 @@ def sample_trees(df: DataFrame, features: str, id_col: str, keys=(), trees: int
     counts = df.groupBy(*k).agg(F.count(F.lit(1)).alias("_n"))
     s = float(sample_size)
     threshold = F.least(F.lit(1.0), (F.lit(s + 6.0 * math.sqrt(s) + 16.0)) / F.col("_n"))
-    with_n = df.join(counts, on=k, how="inner")
+    counts = counts.select(*[F.col(c).alias(f"_key_{c}") for c in k], "_n")
+    with_n = df.join(counts, on=[df[c].eqNullSafe(counts[f"_key_{c}"]) for c in k], how="inner").drop(
+        *[f"_key_{c}" for c in k])
     hashed_cols = [F.col(c) for c in k] + [F.col(id_col)]
     cand = with_n.select(
         *k, features,
@@ -416,22 +420,40 @@ def fit_cut_forest(df: DataFrame, features: str = "features", id_col: str = "id"
     return sampled.groupBy(*k, "_block").applyInPandas(build, schema)
 
 
+def _bucket_counts(df: DataFrame, k: list, buckets: int, rows_per_bucket: int) -> DataFrame:
+    """One row per series: its key columns renamed ``_key_<c>`` and ``_nb``, its bucket count."""
+    n = df.groupBy(*k).agg(F.count(F.lit(1)).alias("_n"))
+    nb = F.greatest(F.lit(buckets), F.ceil(F.col("_n") / F.lit(float(rows_per_bucket)))).cast("int")
+    return n.select(*[F.col(c).alias(f"_key_{c}") for c in k], nb.alias("_nb"))
+
+
+def _with_buckets(side: DataFrame, nb: DataFrame, k: list) -> DataFrame:
+    cond = [side[c].eqNullSafe(nb[f"_key_{c}"]) for c in k]
+    return side.join(nb, on=cond, how="inner").drop(*[f"_key_{c}" for c in k])
+
+
 def score_cut_forest(df: DataFrame, forest: DataFrame, features: str = "features", id_col: str = "id", keys=(),
                      buckets: int = 8, out: str = "score", attribution: bool = False,
-                     feature_names: Sequence[str] | None = None) -> DataFrame:
+                     feature_names: Sequence[str] | None = None, rows_per_bucket: int = 500_000) -> DataFrame:
     """Add ``out`` (the forest's anomaly score) to every row of ``df``.
 
-    With ``attribution`` also adds ``explanation``: per feature, its contribution
-    and direction (``high``/``low``); contributions sum to the score.
+    Each series is scored in at least ``buckets`` groups and in as many more as
+    keep a group under ``rows_per_bucket`` rows. With ``attribution`` also adds
+    ``explanation``: per feature, its contribution and direction (``high``/``low``);
+    contributions sum to the score.
     """
     k = _keys(keys)
     tag = "_bk"
-    pts = df.withColumn(tag, F.pmod(F.xxhash64(F.col(id_col)), F.lit(buckets)).cast("int"))
+    pts = df
     if not k:
         pts = pts.withColumn("_series", F.lit(0))
         forest = forest.withColumn("_series", F.lit(0))
         k = ["_series"]
-    reps = forest.withColumn(tag, F.explode(F.sequence(F.lit(0), F.lit(buckets - 1))))
+    nb = _bucket_counts(pts, k, buckets, rows_per_bucket)
+    pts = _with_buckets(pts, nb, k).withColumn(
+        tag, F.pmod(F.xxhash64(F.col(id_col)), F.col("_nb")).cast("int")).drop("_nb")
+    reps = _with_buckets(forest, nb, k).withColumn(
+        tag, F.explode(F.sequence(F.lit(0), F.col("_nb") - 1))).drop("_nb")
     out_fields = list(df.schema.fields) + [T.StructField(out, T.DoubleType())]
     names = list(feature_names) if feature_names else None
     expl_type = T.ArrayType(T.StructType([
