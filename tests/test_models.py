@@ -94,8 +94,9 @@ def test_forest_scores_do_not_depend_on_bucketing(spark):
     one = one.fillna({"src": "~"}).sort_values(key).reset_index(drop=True)
     many = many.fillna({"src": "~"}).sort_values(key).reset_index(drop=True)
     assert np.allclose(one.score, many.score) and one.score.notna().all()
-    nb = forest._bucket_counts(df, ["src"], 2, 100).collect()
-    assert {r["_key_src"]: r["_nb"] for r in nb} == {"hot": 12, "cold": 2, None: 2}
+    nb = forest._with_series_counts(df, df, ["src"], False).groupBy("src").agg(
+        F.max(forest._bucket_count(F.col("_n"), 2, 100)).alias("nb")).collect()
+    assert {r.src: r.nb for r in nb} == {"hot": 12, "cold": 2, None: 2}
 
 
 def test_forest_explanations_sum_to_score(spark):

@@ -358,19 +358,31 @@ def _uniform(cols: list, tree, seed: int):
     return (F.shiftright(h, 11).bitwiseAND(F.lit((1 << 53) - 1))).cast("double") / F.lit(float(1 << 53))
 
 
+def _with_series_counts(side: DataFrame, source: DataFrame, k: list, single: bool) -> DataFrame:
+    """Add ``_n``, the number of rows of each row's series in ``source``.
+
+    A single series gets its count as a scalar subquery, so no join is planned; keyed
+    series join their per-key counts (one row per key) on null-safe key equality.
+    """
+    if single:
+        return side.withColumn("_n", source.agg(F.count(F.lit(1))).scalar())
+    counts = source.groupBy(*k).agg(F.count(F.lit(1)).alias("_n"))
+    counts = counts.select(*[F.col(c).alias(f"_key_{c}") for c in k], "_n")
+    cond = [side[c].eqNullSafe(counts[f"_key_{c}"]) for c in k]
+    return side.join(counts, on=cond, how="inner").drop(*[f"_key_{c}" for c in k])
+
+
 def sample_trees(df: DataFrame, features: str, id_col: str, keys=(), trees: int = 100,
                  sample_size: int = 512, seed: int = 0) -> DataFrame:
     """Rows ``(keys, tree_id, features)``: each tree's ``sample_size`` smallest-hash rows."""
     k = _keys(keys)
-    if not k:
+    single = not k
+    if single:
         df = df.withColumn("_series", F.lit(0))
         k = ["_series"]
-    counts = df.groupBy(*k).agg(F.count(F.lit(1)).alias("_n"))
     s = float(sample_size)
     threshold = F.least(F.lit(1.0), (F.lit(s + 6.0 * math.sqrt(s) + 16.0)) / F.col("_n"))
-    counts = counts.select(*[F.col(c).alias(f"_key_{c}") for c in k], "_n")
-    with_n = df.join(counts, on=[df[c].eqNullSafe(counts[f"_key_{c}"]) for c in k], how="inner").drop(
-        *[f"_key_{c}" for c in k])
+    with_n = _with_series_counts(df, df, k, single)
     hashed_cols = [F.col(c) for c in k] + [F.col(id_col)]
     cand = with_n.select(
         *k, features,
@@ -420,16 +432,9 @@ def fit_cut_forest(df: DataFrame, features: str = "features", id_col: str = "id"
     return sampled.groupBy(*k, "_block").applyInPandas(build, schema)
 
 
-def _bucket_counts(df: DataFrame, k: list, buckets: int, rows_per_bucket: int) -> DataFrame:
-    """One row per series: its key columns renamed ``_key_<c>`` and ``_nb``, its bucket count."""
-    n = df.groupBy(*k).agg(F.count(F.lit(1)).alias("_n"))
-    nb = F.greatest(F.lit(buckets), F.ceil(F.col("_n") / F.lit(float(rows_per_bucket)))).cast("int")
-    return n.select(*[F.col(c).alias(f"_key_{c}") for c in k], nb.alias("_nb"))
-
-
-def _with_buckets(side: DataFrame, nb: DataFrame, k: list) -> DataFrame:
-    cond = [side[c].eqNullSafe(nb[f"_key_{c}"]) for c in k]
-    return side.join(nb, on=cond, how="inner").drop(*[f"_key_{c}" for c in k])
+def _bucket_count(n, buckets: int, rows_per_bucket: int):
+    """Buckets for a series of ``n`` rows: at least ``buckets``, at most ``rows_per_bucket`` rows each."""
+    return F.greatest(F.lit(buckets), F.ceil(n / F.lit(float(rows_per_bucket)))).cast("int")
 
 
 def score_cut_forest(df: DataFrame, forest: DataFrame, features: str = "features", id_col: str = "id", keys=(),
@@ -445,15 +450,16 @@ def score_cut_forest(df: DataFrame, forest: DataFrame, features: str = "features
     k = _keys(keys)
     tag = "_bk"
     pts = df
-    if not k:
+    single = not k
+    if single:
         pts = pts.withColumn("_series", F.lit(0))
         forest = forest.withColumn("_series", F.lit(0))
         k = ["_series"]
-    nb = _bucket_counts(pts, k, buckets, rows_per_bucket)
-    pts = _with_buckets(pts, nb, k).withColumn(
-        tag, F.pmod(F.xxhash64(F.col(id_col)), F.col("_nb")).cast("int")).drop("_nb")
-    reps = _with_buckets(forest, nb, k).withColumn(
-        tag, F.explode(F.sequence(F.lit(0), F.col("_nb") - 1))).drop("_nb")
+    nb = _bucket_count(F.col("_n"), buckets, rows_per_bucket)
+    reps = _with_series_counts(forest, pts, k, single).withColumn(
+        tag, F.explode(F.sequence(F.lit(0), nb - 1))).drop("_n")
+    pts = _with_series_counts(pts, pts, k, single).withColumn(
+        tag, F.pmod(F.xxhash64(F.col(id_col)), nb).cast("int")).drop("_n")
     out_fields = list(df.schema.fields) + [T.StructField(out, T.DoubleType())]
     names = list(feature_names) if feature_names else None
     expl_type = T.ArrayType(T.StructType([
