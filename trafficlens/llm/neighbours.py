@@ -17,9 +17,9 @@ from pyspark.sql import functions as F
 
 from trafficlens.llm.common import read_table, stored
 
-BLOCK, QUERY_BLOCK, SPREAD = 4096, 1024, 64
-# The error of an estimate is beyond this many standard deviations once in 15,000 vectors.
-DEVIATIONS = 4.0
+BLOCK, QUERY_BLOCK, SPREAD = 16384, 1024, 64
+# The error of an estimate goes beyond this many standard deviations, to one side, in 3% of vectors.
+DEVIATIONS = 1.9
 BLOCK_SCHEMA = "size int, ids binary, vectors binary"
 
 
@@ -40,13 +40,12 @@ def estimate(codes: np.ndarray, fits: np.ndarray, queries: np.ndarray) -> tuple[
     size = queries.shape[1]
     signs = (np.unpackbits(codes, axis=1, count=size).astype(np.float32) * 2 - 1) / np.float32(size**0.5)
     turned = (queries / np.linalg.norm(queries, axis=1, keepdims=True) @ rotation(size)).astype(np.float32)
-    return turned @ signs.T / fits.astype(np.float32), DEVIATIONS * np.sqrt(np.maximum(1 - fits**2, 0) / max(1, size - 1)) / fits
+    errors = DEVIATIONS * np.sqrt(np.maximum(1 - fits**2, 0) / max(1, size - 1)) / fits
+    return turned @ signs.T / fits.astype(np.float32), errors.astype(np.float32)
 
 
-def cosines(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """Row by row in double precision; equal rows give equal results wherever they stand."""
-    ab, aa, bb = (np.einsum("ij,ij->i", x, y) for x, y in ((a, b), (a, a), (b, b)))
-    return ab / (np.sqrt(aa) * np.sqrt(bb))
+def lengths(vectors: np.ndarray) -> np.ndarray:
+    return np.sqrt(np.einsum("ij,ij->i", vectors, vectors))
 
 
 def search_block(ids: np.ndarray, vectors: np.ndarray, query_ids: np.ndarray, queries: np.ndarray, k: int) -> tuple[np.ndarray, ...]:
@@ -62,16 +61,18 @@ def search_block(ids: np.ndarray, vectors: np.ndarray, query_ids: np.ndarray, qu
     guesses, errors = estimate(*encode(vectors), queries)
     # The exact cosines of the k + 1 best guesses set the bar that the others' bounds must reach.
     best = np.argpartition(-guesses, min(k, len(ids) - 1), axis=1)[:, : k + 1]
-    at = np.repeat(np.arange(len(queries)), best.shape[1])
-    exact = cosines(queries[at], vectors[best.ravel()]).reshape(best.shape)
-    bar = exact.min(1) if len(ids) > k else np.full(len(queries), -np.inf)
-    q, v = np.nonzero(guesses + errors >= bar[:, None] - 1e-6)
-    q, v = np.r_[q, at], np.r_[v, best.ravel()]
-    q, v = np.unique(np.stack([q, v]), axis=1)
-    parts = range(0, len(q), 100_000)
-    score = np.concatenate([cosines(queries[q[i : i + 100_000]], vectors[v[i : i + 100_000]]) for i in parts])
-    other = ids[v] != query_ids[q]
-    q, v, score = q[other], v[other], score[other]
+    norms, query_norms = lengths(vectors), lengths(queries)
+    found = []
+    for i, query in enumerate(queries):
+        # Row by row in double precision: equal vectors get equal cosines wherever they stand.
+        exact = np.einsum("ij,j->i", vectors[best[i]], query) / (norms[best[i]] * query_norms[i])
+        reach = guesses[i] + errors >= (exact.min() - 1e-6 if len(ids) > k else -np.inf)
+        reach[best[i]] = True
+        v = np.flatnonzero(reach)
+        score = np.einsum("ij,j->i", vectors[v], query) / (norms[v] * query_norms[i])
+        top = np.flatnonzero((score >= exact.min()) & (ids[v] != query_ids[i]))
+        found.append((np.full(len(top), i), v[top], score[top]))
+    q, v, score = map(np.concatenate, zip(*found, strict=True))
     order = np.lexsort((ids[v], -score, q))
     q, v, score = q[order], v[order], score[order]
     first = np.searchsorted(q, q)
