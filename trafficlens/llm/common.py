@@ -48,6 +48,7 @@ def texts_as_bytes(column: pa.Array) -> Iterator[bytes]:
         column = column.combine_chunks()
     for value in column.cast(pa.large_binary() if pa.types.is_large_string(column.type) else pa.binary()):
         yield value.as_py() or b""
+    pa.default_memory_pool().release_unused()
 
 
 def mixed(values: np.ndarray) -> np.ndarray:
