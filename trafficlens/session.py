@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, SparkSession
+from pyspark.sql import functions as F
 
 # All inputs are UTC instants; calendar functions (hour, weekday, date_format)
 # must therefore be evaluated in UTC whatever the caller's default zone is.
@@ -71,3 +72,11 @@ def child_folders(path: str, spark: SparkSession | None = None) -> list[str]:
 def complete(path: str, spark: SparkSession | None = None) -> bool:
     """Whether a Spark write to ``path`` finished (its ``_SUCCESS`` marker exists)."""
     return exists(f"{path.rstrip('/')}/_SUCCESS", spark)
+
+
+def relative_key(path: str, spark: SparkSession) -> Column:
+    """The path of a file being read, relative to the folder ``path`` it was found under."""
+    fs, jpath = _file_system(path, spark)
+    root = fs.makeQualified(jpath).toUri().getPath().rstrip("/") + "/"
+    file = F.col("_metadata.file_path")
+    return F.substring(file, F.instr(file, root) + len(root), F.length(file))

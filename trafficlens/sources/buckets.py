@@ -6,16 +6,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trafficlens.functions import timefn
+from trafficlens.session import relative_key
 
 
 def read_bucket_files(spark: SparkSession, path: str) -> DataFrame:
     """Read raw ``.bucket`` objects under ``path`` as ``(object_key, size, last_modified, body)``."""
     raw = (
-        spark.read.option("wholetext", "true").option("recursiveFileLookup", "true")
-        .option("pathGlobFilter", "*.bucket").text(path)
+        spark.read.option("recursiveFileLookup", "true")
+        .option("pathGlobFilter", "*.bucket").text(path, wholetext=True)
     )
     return raw.select(
-        F.col("_metadata.file_path").alias("object_key"),
+        relative_key(path, spark).alias("object_key"),
         F.col("_metadata.file_size").alias("size"),
         F.col("_metadata.file_modification_time").alias("last_modified"),
         F.col("value").alias("body"),

@@ -20,6 +20,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trafficlens.session import relative_key
+
 FIELDS = [
     "version", "account_id", "interface_id", "srcaddr", "dstaddr", "srcport", "dstport",
     "protocol", "packets", "bytes", "start", "end", "action", "log_status",
@@ -27,6 +29,7 @@ FIELDS = [
 INT_FIELDS = {"version", "srcport", "dstport", "protocol"}
 LONG_FIELDS = {"packets", "bytes", "start", "end"}
 START_INDEX = FIELDS.index("start")
+TIMESTAMP_SECONDS = (-62_135_596_800, 253_402_300_799)
 INTEGER_TEXT = r"^-?[0-9]{1,18}$"
 
 
@@ -38,9 +41,9 @@ def read_flow_log_files(spark: SparkSession, path: str, glob: str = "*.log.gz")
     after the last newline is dropped.
     """
     raw = (
-        spark.read.option("wholetext", "true").option("recursiveFileLookup", "true")
-        .option("pathGlobFilter", glob).text(path)
-        .select(F.col("_metadata.file_path").alias("file_key"),
+        spark.read.option("recursiveFileLookup", "true")
+        .option("pathGlobFilter", glob).text(path, wholetext=True)
+        .select(relative_key(path, spark).alias("file_key"),
                 F.col("_metadata.file_modification_time").alias("landed_at"), "value")
     )
     body = F.regexp_replace("value", r"\n$", "")
@@ -58,13 +61,14 @@ START_FIELD = r"^\s*(?:\S+\s+){%d}(-?[0-9]{1,18})(?:\s|$)" % START_INDEX
 
 
 def start_seconds(line: Column) -> Column:
-    """The integer ``start`` field, or null when it is missing or not an integer.
+    """The integer ``start`` field, or null when it is missing, not an integer or beyond the years 1 to 9999.
 
     One ``regexp_extract`` per line: cheaper than normalising white space,
     splitting and testing the field, and it reads the same field.
     """
     text = F.regexp_extract(line, START_FIELD, 1)
-    return F.when(text != "", text.cast("bigint"))
+    seconds = F.when(text != "", text.cast("bigint"))
+    return F.when(seconds.between(*TIMESTAMP_SECONDS), seconds)
 
 
 def parse_records(lines: DataFrame) -> DataFrame:

@@ -14,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trafficlens.session import relative_key
+
 TIMESTAMP_TEXT = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"
 MINUTE_KEY_TEXT = r"^\d{4}-\d{2}-\d{2}_\d{2}-\d{2}$"
 INTEGER_TEXT = r"^-?\d{1,18}$"
@@ -22,9 +24,9 @@ INTEGER_TEXT = r"^-?\d{1,18}$"
 def read_inbox_files(spark: SparkSession, path: str, glob: str = "*.csv") -> DataFrame:
     """Raw CSV files -> ``(file_key, line_no, line, landed_at)``, keeping line order."""
     raw = (
-        spark.read.option("wholetext", "true").option("recursiveFileLookup", "true")
-        .option("pathGlobFilter", glob).text(path)
-        .select(F.col("_metadata.file_path").alias("file_key"),
+        spark.read.option("recursiveFileLookup", "true")
+        .option("pathGlobFilter", glob).text(path, wholetext=True)
+        .select(relative_key(path, spark).alias("file_key"),
                 F.col("_metadata.file_modification_time").alias("landed_at"), "value")
     )
     body = F.regexp_replace("value", r"\n$", "")

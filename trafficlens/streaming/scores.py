@@ -13,7 +13,7 @@ from trafficlens.functions import timefn
 from trafficlens.operators import detect
 from trafficlens.sources import records as rc
 from trafficlens.sources.tables import SCORED_DELIVERIES
-from trafficlens.streaming.common import (default_checkpoint, drop_stream, run_available, upsert_partitions,
+from trafficlens.streaming.common import (default_checkpoint, drop_stream, run_available, upsert_partitions, with_stored,
                                           write_batch)
 
 
@@ -69,17 +69,13 @@ def start_ranked_scores(spark: SparkSession, source: str, output: str, checkpoin
 
 
 def _rerank_touched(spark: SparkSession, path: str, rows: DataFrame) -> None:
-    from trafficlens.session import checkpoint_root, complete
+    from trafficlens.session import checkpoint_root
 
     checkpoint_root(spark)
     days = [r[0] for r in rows.select("day").distinct().collect()]
     if not days:
         return
-    merged = rows
-    if complete(path, spark):
-        current = spark.read.parquet(path).where(F.col("day").isin(days))
-        merged = current.unionByName(rows.select(*current.columns))
-    merged = merged.dropDuplicates(["record_id"])
+    merged = with_stored(spark, path, rows, "day", days).dropDuplicates(["record_id"])
     ranked = rank_rows(merged.drop("score_rank")).checkpoint(eager=True)
     ranked.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(path)
 
