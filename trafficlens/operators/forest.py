@@ -165,7 +165,8 @@ def build_forest(samples: Sequence[np.ndarray], rng: np.random.Generator) -> lis
         cum = np.cumsum(span[idx], axis=1)
         draw = (1.0 - rng.random(k)) * total[idx]
         dim = np.minimum((cum < draw[:, None]).sum(axis=1), d - 1)
-        cut = lo[idx, dim] + rng.random(k) * span[idx, dim]
+        # Below the upper bound even between neighbouring floats, so that no side is empty.
+        cut = np.minimum(lo[idx, dim] + rng.random(k) * span[idx, dim], np.nextafter(hi[idx, dim], lo[idx, dim]))
         parents = seg_node[idx]
         left_ids = used + 2 * np.arange(k)
         n_dim[parents], n_cut[parents] = dim, cut

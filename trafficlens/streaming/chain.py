@@ -38,7 +38,7 @@ def run_chain(spark: SparkSession, source: str, output: str, checkpoint: str | N
               source_name: str = "flow", **forest_params) -> DataFrame:
     """Run the four stages over everything available now; returns the ranked table."""
     out = output.rstrip("/")
-    ckpt = (checkpoint or default_checkpoint(spark, "flow-chain")).rstrip("/")
+    ckpt = (checkpoint or default_checkpoint(out, "flow-chain")).rstrip("/")
 
     def count_batch(batch: DataFrame, batch_id: int) -> None:
         counts, _ = count_per_minute(batch.select("file_key", "line_no", "line", "landed_at"))

@@ -54,7 +54,7 @@ def start_minute_counter(spark: SparkSession, source: str, output: str, checkpoi
 
     stream = drop_stream(spark, source, FLOW_LOG_LINES, max_files_per_trigger)
     writer = stream.writeStream.foreachBatch(each_batch).option(
-        "checkpointLocation", checkpoint or default_checkpoint(spark, "minute-counter"))
+        "checkpointLocation", checkpoint or default_checkpoint(out, "minute-counter"))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 

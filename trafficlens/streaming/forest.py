@@ -64,11 +64,10 @@ class SourceForest:
     """The per-source streaming forest state and its update rule."""
 
     def __init__(self, key: str, trees: int, sample_size: int, dims: int, time_decay: float, refresh: int,
-                 seed: int, dedupe_minutes: int):
+                 seed: int):
         self.key_seed = zlib.crc32(key.encode())
         self.trees, self.sample_size, self.dims = trees, sample_size, dims
         self.time_decay, self.refresh, self.seed = time_decay, refresh, seed
-        self.dedupe_minutes = dedupe_minutes
         self.points = np.zeros((trees, sample_size, dims))
         self.keys = np.full((trees, sample_size), -np.inf)
         self.snapshot = None
@@ -111,6 +110,11 @@ class SourceForest:
         self.snapshot_at = self.counter
         self._forest = None
 
+    def due(self) -> bool:
+        """Whether to rebuild: after 2, 4, 8, ... records at first, then every ``refresh`` records."""
+        n = self.counter
+        return n % self.refresh == 0 if n >= self.refresh else n >= 2 and n & (n - 1) == 0
+
     def offer(self, x: np.ndarray) -> None:
         rng = np.random.default_rng([self.seed, self.key_seed, self.counter, 7])
         u = rng.random(self.trees)
@@ -139,14 +143,14 @@ class SourceForest:
             if forest:
                 s, hi, lo = score_forest(forest, x, attribution=True)
             else:
-                s, hi, lo = np.zeros(len(x)), np.zeros_like(x), np.zeros_like(x)
+                s, hi, lo = None, None, None
             for i, (row, _, seq) in enumerate(pending):
                 expl = [{"feature": n, "contribution": float(hi[i, j] + lo[i, j]),
                          "direction": "HIGH" if hi[i, j] >= lo[i, j] else "LOW"}
-                        for j, n in enumerate(FEATURE_NAMES)]
+                        for j, n in enumerate(FEATURE_NAMES)] if forest else []
                 out.append({"dateminute": int(row.dateminute), "seq": seq, "record_id": row.record_id,
                             "arrival_at": row.arrival_at, "number_of_requests": int(row.number_of_requests),
-                            "weekday_id": int(row.weekday_id), "score": float(s[i]), "explanation": expl})
+                            "weekday_id": int(row.weekday_id), "score": float(s[i]) if forest else None, "explanation": expl})
             pending.clear()
 
         for row in batch.itertuples(index=False):
@@ -154,7 +158,7 @@ class SourceForest:
             if dm in seen:
                 continue
             seen.add(dm)
-            if self.counter > 0 and self.counter % self.refresh == 0:
+            if self.due():
                 flush()
                 self.take_snapshot()
             x = np.array([float(getattr(row, f)) for f in FEATURES])
@@ -162,19 +166,11 @@ class SourceForest:
             self.offer(x)
             self.counter += 1
         flush()
-        if seen:
-            newest = max(seen)
-            keep = np.array(sorted(seen), dtype=np.int64)
-            # Minutes are yyyyMMddHHmm numbers; keep those within the dedupe horizon of the newest.
-            self.seen = keep[keep >= _minus_minutes(newest, self.dedupe_minutes)]
+        # One number per minute of the source's life: about 4 MB a year before compression.
+        self.seen = np.array(sorted(seen), dtype=np.int64)
         return out
 
 
-def _minus_minutes(dateminute: int, minutes: int) -> int:
-    ts = pd.Timestamp(str(dateminute)) - pd.Timedelta(minutes=minutes)
-    return int(ts.strftime("%Y%m%d%H%M"))
-
-
 def minute_rows(records: DataFrame) -> DataFrame:
     """Decoded, valid per-minute rows of a record stream (no cross-row dedupe: the state does it)."""
     decoded = rc.decode_compressed_records(records)
@@ -195,15 +191,19 @@ def minute_rows(records: DataFrame) -> DataFrame:
 
 
 def score_stream(rows: DataFrame, trees: int = 100, sample_size: int = 256, time_decay: float = 100000.0,
-                 shingle: int = 1, refresh: int = 256, seed: int = 0, dedupe_minutes: int = 7 * 1440) -> DataFrame:
-    """Stateful scoring of a per-minute row stream, one forest per ``partition_key``."""
+                 shingle: int = 1, refresh: int = 256, seed: int = 0) -> DataFrame:
+    """Stateful scoring of a per-minute row stream, one forest per ``partition_key``.
+
+    A source's first two records come before any forest: their score is null. A minute
+    that is sent again, however late, is not scored again.
+    """
     if shingle != 1:
         raise ValueError("only shingle size 1 is supported")
     dims = len(FEATURES)
 
     def update(key, chunks: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
         source = str(key[0])
-        forest = SourceForest(source, trees, sample_size, dims, time_decay, refresh, seed, dedupe_minutes)
+        forest = SourceForest(source, trees, sample_size, dims, time_decay, refresh, seed)
         if state.exists:
             forest.loads(bytes(state.get[0]))
         batch = pd.concat(list(chunks), ignore_index=True)
@@ -228,7 +228,7 @@ def start_forest_scores(spark: SparkSession, source: str, output: str, checkpoin
         write_batch(batch, f"{out}/scores", batch_id)
 
     return scored.writeStream.outputMode("append").foreachBatch(each_batch).option(
-        "checkpointLocation", checkpoint or default_checkpoint(spark, "stream-forest")).trigger(
+        "checkpointLocation", checkpoint or default_checkpoint(out, "stream-forest")).trigger(
         availableNow=True).start()
 
 

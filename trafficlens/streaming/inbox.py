@@ -71,7 +71,7 @@ def start_inbox_monitor(spark: SparkSession, source: str, forests: DataFrame, ou
 
     stream = drop_stream(spark, source, INBOX_LINES, max_files_per_trigger)
     return stream.writeStream.foreachBatch(each_batch).option(
-        "checkpointLocation", checkpoint or default_checkpoint(spark, "inbox-monitor")).trigger(
+        "checkpointLocation", checkpoint or default_checkpoint(out, "inbox-monitor")).trigger(
         availableNow=True).start()
 
 
@@ -101,5 +101,5 @@ def start_csv_file_monitor(spark: SparkSession, csv_dir: str, archive_dir: str,
         write_batch(score_files(lines, forests, k), f"{out}/anomalies", batch_id)
 
     return raw.writeStream.foreachBatch(each_batch).option(
-        "checkpointLocation", checkpoint or default_checkpoint(spark, "csv-monitor")).trigger(
+        "checkpointLocation", checkpoint or default_checkpoint(out, "csv-monitor")).trigger(
         availableNow=True).start()

@@ -29,7 +29,7 @@ def start_decoder(spark: SparkSession, source: str, output: str, checkpoint: str
 
     stream = drop_stream(spark, source, INGEST_RECORDS, max_files_per_trigger)
     return stream.writeStream.foreachBatch(each_batch).option(
-        "checkpointLocation", checkpoint or default_checkpoint(spark, "ingest-decoder")).trigger(
+        "checkpointLocation", checkpoint or default_checkpoint(out, "ingest-decoder")).trigger(
         availableNow=True).start()
 
 

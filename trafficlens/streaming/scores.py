@@ -39,7 +39,7 @@ def start_delivery_store(spark: SparkSession, source: str, output: str, checkpoi
 
     stream = drop_stream(spark, source, SCORED_DELIVERIES, max_files_per_trigger)
     return stream.writeStream.foreachBatch(each_batch).option(
-        "checkpointLocation", checkpoint or default_checkpoint(spark, "delivery-store")).trigger(
+        "checkpointLocation", checkpoint or default_checkpoint(out, "delivery-store")).trigger(
         availableNow=True).start()
 
 
@@ -64,7 +64,7 @@ def start_ranked_scores(spark: SparkSession, source: str, output: str, checkpoin
 
     stream = drop_stream(spark, source, SCORED_DELIVERIES, max_files_per_trigger)
     return stream.writeStream.foreachBatch(each_batch).option(
-        "checkpointLocation", checkpoint or default_checkpoint(spark, "ranked-scores")).trigger(
+        "checkpointLocation", checkpoint or default_checkpoint(out, "ranked-scores")).trigger(
         availableNow=True).start()
 
 
