@@ -210,7 +210,7 @@ def score_stream(rows: DataFrame, trees: int = 100, sample_size: int = 256, time
         out = forest.process(batch)
         state.update((forest.dumps(),))
         if out:
-            frame = pd.DataFrame(out)
+            frame = pd.DataFrame(out).astype({"score": "float64"})
             frame.insert(0, "partition_key", source)
             yield frame[[f.name for f in SCORED.fields]]
 
