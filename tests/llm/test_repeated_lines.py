@@ -1,3 +1,5 @@
+import random
+
 from trafficlens.llm import repeated_lines
 
 
@@ -32,3 +34,13 @@ def test_runs_with_odd_rows(spark):
     rows = {r.doc_id: (r.text, r.removed_lines) for r in repeated_lines.without_repeats(df, min_words=20).collect()}
     assert len(rows) == len(texts) and rows[10] == ("é", 6) and rows[6] == ("a\nb", 1) and rows[2] == (None, 0) and rows[7][1] == 0
     assert repeated_lines.without_repeats(df.limit(0)).count() == 0
+
+
+def test_short_runs_whose_lines_also_lie_elsewhere(spark):
+    # Made-up texts of few different lines: most lines occur early, most passages only later.
+    rng = random.Random(3)
+    lines = [" ".join(f"w{i}" for _ in range(rng.choice([1, 3, 6, 9, 14]))) for i in range(14)]
+    texts = [(k, "\n".join(rng.choices(lines, k=rng.randrange(1, 9)))) for k in range(150)]
+    df = spark.createDataFrame(texts, "doc_id long, text string")
+    found = {(r.doc_id, r.line) for r in repeated_lines.repeated_runs(df, min_words=20).collect()}
+    assert found == expected(texts, 20)

@@ -1,9 +1,10 @@
 """Delete runs of lines that an earlier document, or the same one, already has.
 
-Lines are hashed, and of every few neighbouring ones the smallest hash is a fingerprint, so
-two texts that share a run of that length share a fingerprint in it; a long line is one by
-itself. A fingerprint seen before fixes how the two texts lie against each other, the match is
-extended line by line both ways, and the later run is deleted when it is long enough.
+Lines are hashed and read in windows just long enough to count as a passage. The smallest
+hash of a window is its fingerprint, so texts that share a passage share a fingerprint in it.
+Where a fingerprint lies in more than one place, the match is extended both ways: the
+windows around it, reaching ahead and back, are compared whole, and all but the first
+of equal ones are deleted. A longer run is deleted window by window.
 """
 
 from __future__ import annotations
@@ -13,41 +14,55 @@ from pyspark.sql import functions as F
 
 from trafficlens.llm.common import WORD, read_table, stored
 
-WINDOW, LONG_LINE = 4, 50
+PASSAGE_WORDS = 50
 
 
 def _lines(df: DataFrame, key: str, text: str) -> DataFrame:
-    """The lines of each text that hold a word, numbered without the others."""
+    """The lines of each text that hold a word, with the number of words before and up to the end of each."""
     lines = df.select(F.col(key).alias("key"), F.posexplode(F.split(text, "\n", -1)).alias("line", "text"))
     lines = lines.select("key", "line", F.xxhash64("text").alias("hash"), F.regexp_count("text", F.lit(WORD)).alias("words")).where("words > 0")
-    return lines.withColumn("place", F.row_number().over(Window.partitionBy("key").orderBy("line")))
+    lines = lines.withColumn("after", F.sum("words").over(Window.partitionBy("key").orderBy("line")))
+    return lines.withColumn("before", F.col("after") - F.col("words"))
 
 
-def repeated_runs(df: DataFrame, key: str = "doc_id", text: str = "text", min_words: int = LONG_LINE) -> DataFrame:
+def _windows(lines: DataFrame, min_words: int) -> DataFrame:
+    """From each line ahead and back, the fewest lines with ``min_words``.
+
+    Every line of a run that long is in such a window within the run.
+    """
+    in_text = Window.partitionBy("key")
+    reach = {"ahead": in_text.orderBy("before").rangeBetween(0, min_words - 1), "back": in_text.orderBy("after").rangeBetween(1 - min_words, 0)}
+
+    def window(frame):
+        return F.struct(
+            F.min(F.struct("hash", "line")).over(frame).alias("lowest"),
+            F.xxhash64(F.collect_list("hash").over(frame)).alias("content"),
+            F.collect_list("line").over(frame).alias("lines"),
+            F.sum("words").over(frame).alias("words"),
+        )
+
+    windows = lines.select("key", *(window(frame).alias(name) for name, frame in reach.items()))
+    windows = windows.select("key", F.explode(F.array(*reach)).alias("window")).select("key", "window.*").where(F.col("words") >= min_words)
+    return windows.select("key", F.col("lowest.hash").alias("fingerprint"), F.col("lowest.line").alias("place"), "content", "lines")
+
+
+def repeated_runs(df: DataFrame, key: str = "doc_id", text: str = "text", min_words: int = PASSAGE_WORDS) -> DataFrame:
     """``key`` and ``line`` (from 0) of the lines that repeat an earlier run of ``min_words`` or more.
 
     Earlier means a smaller key, or a smaller line of the same text. Rows need distinct keys;
     null texts and keys have no lines here.
     """
-    lines = stored(_lines(df.where(F.col(key).isNotNull()), key, text), "lines")
-    in_text = Window.partitionBy("key").orderBy("place")
-    # The smallest hash of a window is found from each line: it is a minimum of some window around it.
-    lowest = F.min("hash").over(in_text.rowsBetween(0, WINDOW - 1))
-    picked = lines.withColumn("low", lowest).withColumn("lows", F.collect_set("low").over(in_text.rowsBetween(1 - WINDOW, 0)))
-    picked = picked.where(F.array_contains("lows", F.col("hash")) | (F.col("words") >= min_words)).select("key", "place", "hash")
-    first = picked.groupBy("hash").agg(F.min(F.struct("key", "place")).alias("first"), F.count("*").alias("n")).where("n > 1")
-    met = picked.join(first, "hash").where(F.struct("key", "place") > F.col("first"))
-    met = met.select("key", F.col("first.key").alias("source"), (F.col("place") - F.col("first.place")).alias("shift")).distinct()
-
-    source = lines.select(F.col("key").alias("source"), F.col("place").alias("source_place"), "hash")
-    both = lines.join(met, "key").withColumn("source_place", F.col("place") - F.col("shift")).join(source, ["source", "source_place", "hash"])
-    pair = ["key", "source", "shift"]
-    both = both.withColumn("run", F.col("place") - F.row_number().over(Window.partitionBy(*pair).orderBy("place")))
-    long = F.sum("words").over(Window.partitionBy(*pair, "run"))
-    return both.withColumn("run_words", long).where(F.col("run_words") >= min_words).select(F.col("key").alias(key), "line").distinct()
-
-
-def without_repeats(df: DataFrame, key: str = "doc_id", text: str = "text", min_words: int = LONG_LINE) -> DataFrame:
+    windows = stored(_windows(_lines(df.where(F.col(key).isNotNull()), key, text), min_words), "windows")
+    place = F.struct("key", "place")
+    shared = windows.groupBy("fingerprint").agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first != last")
+    met = stored(windows.join(shared, "fingerprint", "left_semi"), "met")
+    passage = ["fingerprint", "content"]
+    first = met.groupBy(*passage).agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first != last").drop("last")
+    later = met.join(first, passage).where(place > F.col("first"))
+    return later.select(F.col("key").alias(key), F.explode("lines").alias("line")).distinct()
+
+
+def without_repeats(df: DataFrame, key: str = "doc_id", text: str = "text", min_words: int = PASSAGE_WORDS) -> DataFrame:
     """``key``, the text without its repeated runs, and ``removed_lines``, how many lines went."""
     removed = repeated_runs(df, key, text, min_words).groupBy(key).agg(F.collect_set("line").alias("gone"))
     texts = df.select(key, F.col(text).alias("text")).join(removed, key, "left")
