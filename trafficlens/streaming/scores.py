@@ -60,7 +60,7 @@ def start_ranked_scores(spark: SparkSession, source: str, output: str, checkpoin
             F.date_trunc("second", "arrival_at").alias("bucket"), "record_id", "partition_key", "dateminute",
             "anomaly_score", "arrival_at",
         ).withColumn("day", F.date_format("bucket", "yyyy-MM-dd")).withColumn("score_rank", F.lit(None).cast("int"))
-        _rerank_touched(spark, path, rows)
+        rerank_touched(spark, path, rows)
 
     stream = drop_stream(spark, source, SCORED_DELIVERIES, max_files_per_trigger)
     return stream.writeStream.foreachBatch(each_batch).option(
@@ -68,7 +68,8 @@ def start_ranked_scores(spark: SparkSession, source: str, output: str, checkpoin
         availableNow=True).start()
 
 
-def _rerank_touched(spark: SparkSession, path: str, rows: DataFrame) -> None:
+def rerank_touched(spark: SparkSession, path: str, rows: DataFrame) -> None:
+    """Add ``rows`` to the table at ``path`` and rank anew the days they fall in."""
     from trafficlens.session import checkpoint_root
 
     checkpoint_root(spark)
