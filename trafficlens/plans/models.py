@@ -105,13 +105,17 @@ def holt_winters_evaluation(spark: SparkSession, root: str, fraction: float = 0.
 
 
 def seasonality_mode_selection(spark: SparkSession, root: str) -> DataFrame:
-    """Fit additive and multiplicative seasonality on the training split; keep the lower training RMSE."""
+    """Fit additive and multiplicative seasonality on the training split; keep the lower training RMSE.
+
+    ``selected_mode`` is null where neither could be fitted.
+    """
     train = _train(spark, root).persist()
     add = forecast.fit_holt_winters(train, HW_PERIOD, "add", False, keys=["service"])
     mul = forecast.fit_holt_winters(train, HW_PERIOD, "mul", False, keys=["service"], offset=HW_OFFSET)
     both = add.select("service", F.col("train_rmse").alias("rmse_add"), F.col("status").alias("status_add")).join(
         mul.select("service", F.col("train_rmse").alias("rmse_mul"), F.col("status").alias("status_mul")), "service")
-    pick = F.when(F.col("rmse_mul").isNull(), F.lit("add")).when(F.col("rmse_add").isNull(), F.lit("mul")) \
+    neither = F.col("rmse_add").isNull() & F.col("rmse_mul").isNull()
+    pick = F.when(neither, F.lit(None)).when(F.col("rmse_mul").isNull(), F.lit("add")).when(F.col("rmse_add").isNull(), F.lit("mul")) \
         .when(F.col("rmse_mul") < F.col("rmse_add"), F.lit("mul")).otherwise(F.lit("add"))
     return both.withColumn("selected_mode", pick)
 

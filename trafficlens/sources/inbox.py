@@ -29,8 +29,13 @@ def read_inbox_files(spark: SparkSession, path: str, glob: str = "*.csv") -> Dat
         .select(relative_key(path, spark).alias("file_key"),
                 F.col("_metadata.file_modification_time").alias("landed_at"), "value")
     )
+    return file_lines(raw)
+
+
+def file_lines(files: DataFrame) -> DataFrame:
+    """Whole files ``(file_key, landed_at, value)`` -> their numbered lines."""
     body = F.regexp_replace("value", r"\n$", "")
-    lines = raw.select("file_key", "landed_at", F.posexplode(F.split(body, "\n")).alias("line_no", "line"))
+    lines = files.select("file_key", "landed_at", F.posexplode(F.split(body, "\n")).alias("line_no", "line"))
     return lines.select("file_key", F.col("line_no").cast("int").alias("line_no"), "line", "landed_at")
 
 
@@ -39,6 +44,11 @@ def clean_line(line: Column) -> Column:
     return F.regexp_replace(line, r"[\s\r]+$", "")
 
 
+def folder_of(file_key: Column) -> Column:
+    """The first path segment: ``inbox/<source>/...`` -> ``inbox``."""
+    return F.split(file_key, "/").getItem(0)
+
+
 def source_of(file_key: Column) -> Column:
     """The second path segment: ``inbox/<source>/...`` -> ``<source>``."""
     return F.split(file_key, "/").getItem(1)
@@ -46,7 +56,7 @@ def source_of(file_key: Column) -> Column:
 
 def finite_number(text: Column) -> Column:
     """The number in ``text`` or null when it is not a finite number."""
-    v = text.try_cast("double")
+    v = F.when(text.rlike(r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"), text.try_cast("double"))
     return F.when(v.isNotNull() & ~F.isnan(v) & (F.abs(v) != F.lit(float("inf"))), v)
 
 

@@ -82,6 +82,7 @@ SCHEMAS = {
     "scored_deliveries": SCORED_DELIVERIES,
     "counter_puts": COUNTER_PUTS,
     "inbox_lines": INBOX_LINES,
+    "inbox_training_lines": INBOX_LINES,
     "bucket_objects": BUCKET_OBJECTS,
 }
 

@@ -1,8 +1,8 @@
 """Inbox monitor: score each landed series file with a trained forest, flag, report, archive.
 
-For every arriving ``inbox/`` file: parse its ``ts,value`` lines, score each point
-with the forest of its source (features: the value rounded to 3 decimals), flag
-scores above the file's own mean + k population deviations, mark the file's
+For every arriving file under ``inbox/`` or ``history/``: parse its ``ts,value`` lines, score
+each point with the forest of its source and folder (features: the value rounded to 3
+decimals), flag scores above the file's own mean + k population deviations, mark the file's
 latest anomaly with a ``timestamp---score`` report, and archive the file's lines.
 Cutoffs are per file, and all work is keyed by file, so results do not depend on
 how files are grouped into micro-batches.
@@ -17,36 +17,41 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from trafficlens.operators import detect, forest
 from trafficlens.operators.series import prepare_features
+from trafficlens.session import relative_key
 from trafficlens.sources import inbox as ib
 from trafficlens.sources.tables import INBOX_LINES
 from trafficlens.streaming.common import default_checkpoint, drop_stream, read_batches, run_available, write_batch
 
 
-def train_source_forests(landed_lines: DataFrame, trees: int = 100, sample_size: int = 512, seed: int = 0,
-                         prefix: str = "inbox/") -> DataFrame:
-    """One forest per source from the points of its landed series files under ``prefix``.
+SERIES = ["folder", "source"]
 
-    The default trains on the same ``inbox/`` series the monitor scores (files of
-    other layouts may be on another scale, which would make every point an outlier).
+
+def series_points(lines: DataFrame) -> DataFrame:
+    """The points of series files with their folder, source and forest features."""
+    points, _ = ib.series_lines(lines)
+    key = F.col("file_key")
+    rows = prepare_features(points.withColumn("folder", ib.folder_of(key)).withColumn("source", ib.source_of(key)), ["value"])
+    return rows.withColumn("id", F.concat_ws("#", "file_key", F.col("line_no").cast("string")))
+
+
+def train_source_forests(lines: DataFrame, trees: int = 100, sample_size: int = 512, seed: int = 0) -> DataFrame:
+    """One forest per source and folder, whose files may be on different scales.
+
+    A leading ``training/`` in the file keys is ignored: such files stand for those of the folder below.
     """
-    pts, _ = ib.series_lines(landed_lines.where(F.col("file_key").startswith(prefix)))
-    rows = prepare_features(pts.withColumn("source", ib.source_of(F.col("file_key"))), ["value"]).withColumn(
-        "id", F.concat_ws("#", "file_key", F.col("line_no").cast("string")))
-    return forest.fit_cut_forest(rows.select("source", "id", "features"), "features", "id", keys=["source"],
+    rows = series_points(lines.withColumn("file_key", F.regexp_replace("file_key", "^training/", "")))
+    return forest.fit_cut_forest(rows.select(*SERIES, "id", "features"), "features", "id", keys=SERIES,
                                  trees=trees, sample_size=sample_size, seed=seed)
 
 
 def score_files(lines: DataFrame, forests: DataFrame, k: float = 3.0) -> DataFrame:
-    """Scored points of the ``inbox/`` files in ``lines`` with per-file cutoff, flag and latest report."""
-    pts, _ = ib.series_lines(lines.where(F.col("file_key").startswith("inbox/")))
-    rows = prepare_features(pts.withColumn("source", ib.source_of(F.col("file_key"))), ["value"]).withColumn(
-        "id", F.concat_ws("#", "file_key", F.col("line_no").cast("string")))
-    scored = forest.score_cut_forest(rows.select("source", "file_key", "line_no", "ts", "value", "id", "features"),
-                                     forests, "features", "id", keys=["source"])
+    """Scored points of the series files in ``lines`` with per-file cutoff, flag and latest report."""
+    rows = series_points(lines)
+    scored = forest.score_cut_forest(rows.select(*SERIES, "file_key", "line_no", "ts", "value", "id", "features"),
+                                     forests, "features", "id", keys=SERIES)
     cut = detect.sigma_cutoffs(scored, ["file_key"], "score", k, 0)
     flagged = scored.join(cut, "file_key").withColumn("is_anomaly", F.col("score") > F.col("cutoff"))
     latest_w = Window.partitionBy("file_key").orderBy(F.col("ts").desc(), F.col("score").desc(), F.col("line_no"))
@@ -66,7 +71,7 @@ def start_inbox_monitor(spark: SparkSession, source: str, forests: DataFrame, ou
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         lines = batch.select(*[f.name for f in INBOX_LINES.fields]).persist()
         write_batch(score_files(lines, forests, k), f"{out}/anomalies", batch_id)
-        write_batch(lines.where(F.col("file_key").startswith("inbox/")), f"{out}/archive", batch_id)
+        write_batch(lines.where(ib.folder_of(F.col("file_key")).isin("inbox", "history")), f"{out}/archive", batch_id)
         lines.unpersist()
 
     stream = drop_stream(spark, source, INBOX_LINES, max_files_per_trigger)
@@ -81,24 +86,20 @@ def run_inbox_monitor(spark: SparkSession, source: str, forests: DataFrame, outp
     return read_batches(spark, f"{output.rstrip('/')}/anomalies")
 
 
-CSV_POINT = T.StructType([T.StructField("ts", T.StringType()), T.StructField("value", T.StringType())])
-
-
 def start_csv_file_monitor(spark: SparkSession, csv_dir: str, archive_dir: str, forests: DataFrame, output: str,
                            checkpoint: str | None = None, k: float = 3.0):
-    """The same monitor over raw header-less CSV files; processed files are moved to ``archive_dir``."""
+    """The same monitor over raw CSV files, ``inbox/<source>/...`` and ``history/<source>/...`` under ``csv_dir``.
+
+    Processed files are moved to ``archive_dir``.
+    """
     out = output.rstrip("/")
-    raw = (spark.readStream.schema(CSV_POINT).option("header", "false").option("cleanSource", "archive")
-           .option("sourceArchiveDir", archive_dir).csv(csv_dir)
-           .select(F.col("_metadata.file_path").alias("path"), "ts", "value"))
+    raw = (spark.readStream.format("text").option("wholetext", "true").option("recursiveFileLookup", "true")
+           .option("pathGlobFilter", "*.csv").option("cleanSource", "archive").option("sourceArchiveDir", archive_dir)
+           .load(csv_dir).select(relative_key(csv_dir, spark).alias("file_key"),
+                                 F.col("_metadata.file_modification_time").alias("landed_at"), "value"))
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        w = Window.partitionBy("path").orderBy(F.monotonically_increasing_id())
-        lines = batch.select(
-            F.concat(F.lit("inbox/"), F.regexp_extract("path", r"([^/]+/[^/]+)$", 1)).alias("file_key"),
-            (F.row_number().over(w) - 1).cast("int").alias("line_no"),
-            F.concat_ws(",", "ts", "value").alias("line"), F.current_timestamp().alias("landed_at"))
-        write_batch(score_files(lines, forests, k), f"{out}/anomalies", batch_id)
+        write_batch(score_files(ib.file_lines(batch), forests, k), f"{out}/anomalies", batch_id)
 
     return raw.writeStream.foreachBatch(each_batch).option(
         "checkpointLocation", checkpoint or default_checkpoint(out, "csv-monitor")).trigger(
