@@ -33,9 +33,8 @@ def check(rows, texts):
         assert (r.size, r.source_size) == (size, by_source[source])
         assert r.target == pytest.approx(targets[source]) and 0 <= r.taken <= 3 * size
         taken[source] += r.taken
-    total = sum(by_source.values())
     for source, target in targets.items():
-        assert abs(taken[source] - target) <= max(12, 12 * total / (1 << 20)), source
+        assert abs(taken[source] - target) <= 0.5, source
 
 
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
@@ -55,3 +54,13 @@ def test_odd_sources(spark):
     assert [r.taken for r in mixing.mix(df.where("doc_id in (2, 3)")).collect()] == [0, 0]
     repeated = mixing.mixed_rows(df)
     assert repeated.columns == df.columns and {r.doc_id for r in repeated.collect()} == {1, 5, 6}
+
+
+def test_tiny_sources_beside_a_huge_one(spark):
+    huge = spark.range(16).selectExpr("id", "repeat('d ', 1000000) AS text", "'huge' AS source")
+    tiny = spark.createDataFrame([(100, "a b c", "few"), (101, "e f g h", "few"), (102, "i", "one")], "id long, text string, source string")
+    rows = {r.id: r for r in mixing.mix(huge.union(tiny), "id").collect()}
+    assert [rows[i].taken for i in (100, 101, 102)] == [9, 12, 3]
+    assert sum(rows[i].taken for i in range(16)) == round(rows[0].target)
+    copies = mixing.mixed_rows(huge.union(tiny), "id").where("id >= 100").groupBy("id").count()
+    assert sorted(map(tuple, copies.collect())) == [(100, 3), (101, 3), (102, 3)]

@@ -1,10 +1,10 @@
-"""Mix sources to target weights with a low-discrepancy schedule.
+"""Mix sources to target weights by spacing each one's words evenly.
 
-The corpus is read as about a million equal slots. The golden-ratio sequence, mapped
-through the cumulated targets, gives every slot a source, so any stretch of the schedule
-holds the sources in their target shares. Each source's documents are shuffled, laid end
-to end and cut into blocks of one slot's length; its k-th slot takes its k-th block, going
-round again when the source is used up.
+A source with a target of n words has its k-th word at (k + 1/2) / n of the mixture, so any
+stretch of the mixture holds the sources in their target shares to within a word each,
+and every source, however small beside the others, gives its target. Each source's documents
+are shuffled and laid end to end; its words are taken in this order, going round again when
+the source is used up.
 """
 
 from __future__ import annotations
@@ -14,13 +14,6 @@ from pyspark.sql import functions as F
 
 from trafficlens.llm.common import WORD, fresh, read_table, stored
 
-GOLDEN = (5**0.5 - 1) / 2
-LOW_BITS = 20
-# The fractional part of GOLDEN * 2^20, worked out in whole numbers to keep its digits.
-GOLDEN_STEP = (0x9E3779B97F4A7C15F39CC0605CEDC834 << LOW_BITS) % (1 << 128) / (1 << 128)
-CELLS = 4096
-RUN = 1 << 14
-
 
 def source_targets(sources: DataFrame, weights: tuple[int, ...] = (5, 2, 1), repeats: int = 3) -> DataFrame:
     """Share the corpus' words among its sources by weight, each at most ``repeats`` times its size.
@@ -43,52 +36,20 @@ def source_targets(sources: DataFrame, weights: tuple[int, ...] = (5, 2, 1), rep
     return levels.select("source", "source_size", F.least(most.cast("double"), level * F.col("weight")).alias("target"))
 
 
-def _schedule(sources: DataFrame, slots: int) -> DataFrame:
-    """``place`` and ``rank``: for each of ``slots`` slots its source, and how many slots that had before."""
-    spark = sources.sparkSession
-    total = F.sum("target").over(Window.partitionBy())
-    upto = F.sum("target").over(Window.orderBy("place"))
-    ends = sources.where("target > 0").withColumn("end", upto / total)
-    ends = ends.withColumn("start", F.lag("end", 1, 0.0).over(Window.orderBy("place"))).where("end > start")
-    # Sources and slots meet in the cells of a grid over [0, 1), then the exact bounds decide.
-    cells = F.explode(F.sequence(F.floor(F.col("start") * CELLS), F.floor(F.col("end") * CELLS)))
-    ends = ends.select("place", "start", "end", cells.alias("cell"))
-    low, high = F.col("id") % (1 << LOW_BITS), F.floor(F.col("id") / (1 << LOW_BITS))
-    points = spark.range(slots).withColumn("point", (low * GOLDEN + high * GOLDEN_STEP) % 1.0)
-    given = points.withColumn("cell", F.floor(F.col("point") * CELLS)).join(ends, "cell").where("point >= start and point < end")
-    given = given.select("place", "id", F.floor(F.col("id") / RUN).alias("run"))
-    # Ranks are counted within short runs of slots and offset by the runs before.
-    before = Window.partitionBy("place").orderBy("run").rowsBetween(Window.unboundedPreceding, -1)
-    runs = given.groupBy("place", "run").agg(F.count("*").alias("n")).withColumn("before", F.coalesce(F.sum("n").over(before), F.lit(0)))
-    rank = F.row_number().over(Window.partitionBy("place", "run").orderBy("id")) - 1 + F.col("before")
-    return given.join(runs, ["place", "run"]).select("place", rank.alias("rank"))
-
-
 def mix(df: DataFrame, key: str = "doc_id", text: str = "text", source: str = "source",
-        weights: tuple[int, ...] = (5, 2, 1), repeats: int = 3, slots: int = 1 << 20, seed: int = 0) -> DataFrame:
+        weights: tuple[int, ...] = (5, 2, 1), repeats: int = 3, seed: int = 0) -> DataFrame:
     """How many words of each row a mixture with the given source weights takes.
 
     Returns per row ``key``, ``size`` in words, its source's ``source_size`` and ``target``, and
-    ``taken``: the words that the schedule's blocks take from it, repeats counted, at most
-    ``repeats * size``. A null source is a source of its own; a null or blank text has no words and
-    gives none. ``slots`` sets how finely the corpus is dealt: a source comes within a few slots'
-    words of its target. The same rows always give the same mixture.
+    ``taken``: the words that the mixture takes from it, repeats counted, at most
+    ``repeats * size``. A source's ``taken`` sum up to its target, rounded to a whole word. A null source
+    is a source of its own; a null or blank text has no words and gives none. The same rows always
+    give the same mixture.
     """
     words = F.coalesce(F.regexp_count(F.col(text), F.lit(WORD)), F.lit(0)).cast("long")
     rows = stored(df.select(F.col(key).alias("key"), F.col(source).alias("source"), words.alias("size")), "sizes")
     sources = source_targets(rows.groupBy("source").agg(F.sum("size").alias("source_size")), weights, repeats)
     sources = stored(sources.withColumn("place", F.row_number().over(Window.orderBy(F.col("source").asc_nulls_last()))), "targets")
-    total = sources.agg(F.sum("source_size")).first()[0] or 0
-    block = max(1, -(-total // slots))
-
-    blocks = F.ceil(F.col("source_size") / block)
-    times = (
-        _schedule(sources, -(-total // block))
-        .join(sources, "place")
-        .where(F.col("rank") < blocks * repeats)
-        .groupBy("place", (F.col("rank") % blocks).alias("block"))
-        .agg(F.count("*").alias("times"))
-    )
 
     order = F.xxhash64("key", F.lit(seed))
     placed = rows.join(sources.withColumnRenamed("source", "name"), F.col("source").eqNullSafe(F.col("name"))).drop("name")
@@ -99,12 +60,14 @@ def mix(df: DataFrame, key: str = "doc_id", text: str = "text", source: str = "s
     inside = F.sum("size").over(Window.partitionBy("place", "shelf").orderBy("order", "key", "size").rowsBetween(Window.unboundedPreceding, 0))
     full = placed.where("size > 0").join(shelves, ["place", "shelf"]).withColumn("offset", F.col("start") + inside - F.col("size"))
 
+    # The source is taken whole so many times, and then from its start for the rest.
+    words = F.round("target").cast("long")
+    rest = words % F.col("source_size")
+    rounds = (words - rest) / F.col("source_size")
+    taken = rounds * F.col("size") + F.least(F.greatest(rest - F.col("offset"), F.lit(0)), "size")
     columns = ["key", "size", "source_size", "target"]
-    parts = full.withColumn("block", F.explode(F.sequence(F.floor(F.col("offset") / block), F.floor((F.col("offset") + F.col("size") - 1) / block))))
-    overlap = F.least(F.col("offset") + F.col("size"), (F.col("block") + 1) * block) - F.greatest("offset", F.col("block") * block)
-    taken = parts.join(times, ["place", "block"], "left").groupBy("place", "offset", *columns).agg(F.sum(overlap * F.coalesce("times", F.lit(0))).alias("taken"))
     empty = placed.where("size = 0").select(*columns, F.lit(0).cast("long").alias("taken"))
-    return taken.select(*columns, "taken").union(empty).withColumnRenamed("key", key)
+    return full.select(*columns, taken.cast("long").alias("taken")).union(empty).withColumnRenamed("key", key)
 
 
 def mixed_rows(df: DataFrame, key: str = "doc_id", text: str = "text", source: str = "source") -> DataFrame:
