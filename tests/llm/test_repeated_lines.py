@@ -4,33 +4,37 @@ from trafficlens.llm import repeated_lines
 
 
 def expected(texts, min_words):
-    """Lay every two texts against each other at every shift."""
-    lines = {k: [(i, x) for i, x in enumerate((t or "").split("\n")) if x.split()] for k, t in texts}
+    """Lay every two texts against each other at every shift, word by word."""
+    words = {k: (t or "").split() for k, t in texts}
     gone = set()
-    for later, a in lines.items():
-        for source, b in lines.items():
-            for shift in range(-len(b), len(a)) if source <= later else ():
-                if source == later and shift <= 0:
-                    continue
-                run = []
-                for p in range(len(a) + 1):
-                    if p < len(a) and 0 <= p - shift < len(b) and a[p][1] == b[p - shift][1]:
-                        run.append(a[p])
+    for later, a in words.items():
+        for source, b in words.items():
+            for shift in range(1 if source == later else -len(b), len(a)) if source <= later else ():
+                run = 0
+                for p in range(max(0, shift), min(len(a), len(b) + shift) + 1):
+                    if p < min(len(a), len(b) + shift) and a[p] == b[p - shift]:
+                        run += 1
                         continue
-                    if sum(len(x.split()) for _, x in run) >= min_words:
-                        gone |= {(later, i) for i, _ in run}
-                    run = []
+                    if run >= min_words:
+                        gone |= {(later, i) for i in range(p - run, p)}
+                    run = 0
     return gone
 
 
+def found(df, min_words):
+    runs = repeated_lines.repeated_runs(df, min_words=min_words).collect()
+    places = [(r.doc_id, i) for r in runs for i in range(r.start, r.end)]
+    assert len(places) == len(set(places))
+    return set(places)
+
+
 def test_runs_with_odd_rows(spark):
     passage = "\n".join(f"line {i} of a passage" for i in range(6))
     long = "word " * 60
     texts = [(1, "start\n" + passage + "\nend"), (2, None), (3, ""), (4, "other\n\n" + passage.replace("3 of", "3 off") + "\n" + passage), (5, long), (6, "a\n" + long + "\nb"),
              (7, "short line\nshort line"), (8, "short line"), (9, (passage + "\n") * 3), (10, "é\n" + passage)]
     df = spark.createDataFrame([(*t, "x", 1) for t in texts], "doc_id long, text string, hash string, line int")
-    found = {(r.doc_id, r.line) for r in repeated_lines.repeated_runs(df, min_words=20).collect()}
-    assert found == expected(texts, 20)
+    assert found(df, 20) == expected(texts, 20)
     rows = {r.doc_id: (r.text, r.removed_lines) for r in repeated_lines.without_repeats(df, min_words=20).collect()}
     assert len(rows) == len(texts) and rows[10] == ("é", 6) and rows[6] == ("a\nb", 1) and rows[2] == (None, 0) and rows[7][1] == 0
     assert repeated_lines.without_repeats(df.limit(0)).count() == 0
@@ -42,5 +46,23 @@ def test_short_runs_whose_lines_also_lie_elsewhere(spark):
     lines = [" ".join(f"w{i}" for _ in range(rng.choice([1, 3, 6, 9, 14]))) for i in range(14)]
     texts = [(k, "\n".join(rng.choices(lines, k=rng.randrange(1, 9)))) for k in range(150)]
     df = spark.createDataFrame(texts, "doc_id long, text string")
-    found = {(r.doc_id, r.line) for r in repeated_lines.repeated_runs(df, min_words=20).collect()}
-    assert found == expected(texts, 20)
+    assert found(df, 20) == expected(texts, 20)
+
+
+def test_passages_that_begin_and_end_inside_lines(spark):
+    # Made-up texts around parts of one passage, laid out in different lines.
+    rng = random.Random(5)
+    passage = [f"p{i}" for i in range(90)]
+    texts = [(0, "one two " + " ".join(passage[:60]) + " three\nfour"), (1, "five\nsix " + "\n".join(passage[:60]) + " seven\neight")]
+    for k in range(2, 60):
+        start = rng.randrange(60)
+        part = passage[start : start + rng.randrange(10, 70)]
+        around = [[f"k{k}.{side}.{i}" for i in range(rng.randrange(30))] for side in range(2)]
+        texts.append((k, "".join(w + rng.choice("   \n") for w in around[0] + part + around[1])))
+    df = spark.createDataFrame(texts, "doc_id long, text string")
+    gone = expected(texts, 50)
+    assert found(df, 50) == gone and len({k for k, _ in gone}) > 5
+    rows = {r.doc_id: r.text for r in repeated_lines.without_repeats(df).collect()}
+    assert rows[1] == "five\nsix seven\neight"
+    for k, text in texts:
+        assert rows[k].split() == [w for i, w in enumerate(text.split()) if (k, i) not in gone]

@@ -1,10 +1,11 @@
-"""Delete runs of lines that an earlier document, or the same one, already has.
-
-Lines are hashed and read in windows just long enough to count as a passage. The smallest
-hash of a window is its fingerprint, so texts that share a passage share a fingerprint in it.
-Where a fingerprint lies in more than one place, the match is extended both ways: the
-windows around it, reaching ahead and back, are compared whole, and all but the first
-of equal ones are deleted. A longer run is deleted window by window.
+"""Delete passages that an earlier document, or the same one, already has.
+
+Texts are compared word by word, so a passage may begin and end anywhere in a line. Every
+window of as many words as a passage needs gets an anchor that depends on its words only:
+its first word with a rare hash, or a fixed place if it has none. Windows with the same
+anchor form a stretch. Stretches whose anchors are followed by the same few words are
+compared whole, and where they differ window by window; all but the first of equal ones
+are deleted. A longer passage is deleted window by window.
 """
 
 from __future__ import annotations
@@ -15,59 +16,115 @@ from pyspark.sql import functions as F
 from trafficlens.llm.common import WORD, read_table, stored
 
 PASSAGE_WORDS = 50
+# One word in so many is an anchor.
+RARE = 12
+BLANKS = r"\x20\x09-\x0D"
+# A word with the blanks before it and those after it in its line, or the blanks that end a text.
+PIECE = rf"[{BLANKS}]*[^{BLANKS}]+[\x20\x09\x0B-\x0D]*|[{BLANKS}]+"
 
 
-def _lines(df: DataFrame, key: str, text: str) -> DataFrame:
-    """The lines of each text that hold a word, with the number of words before and up to the end of each."""
-    lines = df.select(F.col(key).alias("key"), F.posexplode(F.split(text, "\n", -1)).alias("line", "text"))
-    lines = lines.select("key", "line", F.xxhash64("text").alias("hash"), F.regexp_count("text", F.lit(WORD)).alias("words")).where("words > 0")
-    lines = lines.withColumn("after", F.sum("words").over(Window.partitionBy("key").orderBy("line")))
-    return lines.withColumn("before", F.col("after") - F.col("words"))
+def _words(text) -> F.Column:
+    return F.regexp_extract_all(text, F.lit(WORD), F.lit(0))
 
 
-def _windows(lines: DataFrame, min_words: int) -> DataFrame:
-    """From each line ahead and back, the fewest lines with ``min_words``.
+def _with(value, body) -> F.Column:
+    """The array that ``body`` makes of ``value``, which is worked out once."""
+    return F.flatten(F.transform(F.array(value), body))
 
-    Every line of a run that long is in such a window within the run.
-    """
-    in_text = Window.partitionBy("key")
-    reach = {"ahead": in_text.orderBy("before").rangeBetween(0, min_words - 1), "back": in_text.orderBy("after").rangeBetween(1 - min_words, 0)}
 
-    def window(frame):
+def _stretches(words, min_words: int) -> F.Column:
+    """The stretches of a text: the first and last of their windows, and hashes of the anchor's words and of all."""
+    reach = max(1, min_words * 5 // 6)  # an anchor is one of so many words at the start of a window
+    last = F.size(words) - min_words
+
+    def stretch(anchor, low, high):
         return F.struct(
-            F.min(F.struct("hash", "line")).over(frame).alias("lowest"),
-            F.xxhash64(F.collect_list("hash").over(frame)).alias("content"),
-            F.collect_list("line").over(frame).alias("lines"),
-            F.sum("words").over(frame).alias("words"),
+            F.xxhash64(F.slice(words, anchor + 1, min_words - reach + 1)).alias("mark"),
+            F.xxhash64(F.slice(words, low + 1, high - low + min_words)).alias("content"),
+            low.alias("low"),
+            high.alias("high"),
         )
 
-    windows = lines.select("key", *(window(frame).alias(name) for name, frame in reach.items()))
-    windows = windows.select("key", F.explode(F.array(*reach)).alias("window")).select("key", "window.*").where(F.col("words") >= min_words)
-    return windows.select("key", F.col("lowest.hash").alias("fingerprint"), F.col("lowest.line").alias("place"), "content", "lines")
+    def between(before, anchor):
+        """Windows that begin after one rare word and up to the next."""
+        low, high = F.greatest(before + 1, anchor - reach + 1), F.least(anchor, last)
+        near = F.when(low <= high, F.array(stretch(anchor, low, high)))
+        end = F.least(anchor - reach, last)
+        far = F.when(before < end, F.transform(F.sequence(before + 1, end), lambda i: stretch(i + reach - 1, i, i)))
+        return F.concat(F.coalesce(near, F.array()), F.coalesce(far, F.array()))
+
+    places = F.filter(F.transform(words, lambda w, i: F.when(F.pmod(F.xxhash64(w), F.lit(RARE)) == 0, i)), lambda i: i.isNotNull())
+    beyond = F.array(F.size(words) + reach)
+    return _with(places, lambda at: F.flatten(F.zip_with(F.concat(F.array(F.lit(-1)), at), F.concat(at, beyond), between)))
 
 
 def repeated_runs(df: DataFrame, key: str = "doc_id", text: str = "text", min_words: int = PASSAGE_WORDS) -> DataFrame:
-    """``key`` and ``line`` (from 0) of the lines that repeat an earlier run of ``min_words`` or more.
+    """``key``, ``start`` and ``end`` (words from 0, the end not included) of what repeats ``min_words`` or more earlier words.
 
-    Earlier means a smaller key, or a smaller line of the same text. Rows need distinct keys;
-    null texts and keys have no lines here.
+    Earlier means a smaller key, or a smaller place in the same text. Runs neither overlap nor touch.
+    Rows need distinct keys; null texts and keys have no runs here.
     """
-    windows = stored(_windows(_lines(df.where(F.col(key).isNotNull()), key, text), min_words), "windows")
-    place = F.struct("key", "place")
-    shared = windows.groupBy("fingerprint").agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first != last")
-    met = stored(windows.join(shared, "fingerprint", "left_semi"), "met")
-    passage = ["fingerprint", "content"]
-    first = met.groupBy(*passage).agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first != last").drop("last")
-    later = met.join(first, passage).where(place > F.col("first"))
-    return later.select(F.col("key").alias(key), F.explode("lines").alias("line")).distinct()
+    texts = df.select(F.col(key).alias("key"), F.col(text).alias("text")).where("key IS NOT NULL")
+    long = texts.where(F.length("text") >= 2 * min_words - 1)
+    stretches = stored(long.select("key", F.inline(_with(_words("text"), lambda w: F.when(F.size(w) >= min_words, _stretches(w, min_words))))), "stretches")
+    shared = stretches.groupBy("mark").count().where("count > 1")
+    met = stored(stretches.join(shared, "mark", "left_semi"), "met")
+
+    place = F.struct("key", "low", "high")
+    contents = stored(met.groupBy("mark", "content").agg(F.min(place).alias("first"), F.count("*").alias("times")), "contents")
+    whole = met.join(contents.where("times > 1"), ["mark", "content"]).where(place > F.col("first"))
+
+    # Different stretches may still share some of their windows.
+    several = contents.groupBy("mark").count().where("count > 1")
+    parts = contents.join(several, "mark", "left_semi").select("first.*").groupBy("key").agg(F.collect_list(F.struct("low", "high")).alias("parts"))
+
+    def windows(words):
+        each = F.flatten(F.transform("parts", lambda p: F.sequence(p["low"], p["high"])))
+        return F.transform(each, lambda i: F.struct(F.xxhash64(F.slice(words, i + 1, min_words)).alias("content"), i.alias("low")))
+
+    single = stored(long.join(parts, "key").select("key", F.inline(_with(_words("text"), windows))), "windows")
+    place = F.struct("key", "low")
+    first = single.groupBy("content").agg(F.min(place).alias("first"), F.count("*").alias("times")).where("times > 1")
+    later = single.join(first, "content").where(place > F.col("first"))
+
+    found = whole.select("key", "low", "high").union(later.select("key", "low", F.col("low").alias("high")))
+    in_text = Window.partitionBy("key").orderBy("low", "high")
+    reached = F.max("high").over(in_text.rowsBetween(Window.unboundedPreceding, -1)) + min_words
+    runs = found.withColumn("new", F.coalesce(F.col("low") > reached, F.lit(True)).cast("int")).withColumn("run", F.sum("new").over(in_text.rowsBetween(Window.unboundedPreceding, 0)))
+    runs = runs.groupBy("key", "run").agg(F.min("low").alias("start"), (F.max("high") + min_words).alias("end"))
+    return runs.select(F.col("key").alias(key), "start", "end")
+
+
+def _without(text, runs) -> F.Column:
+    """The text without the given runs of words; what is left of a line stays a line of its own."""
+
+    def kept(pieces):
+        def after(run, following):
+            rest = F.array_join(F.slice(pieces, run["end"] + 1, following["start"] - run["end"]), "")
+            # The blanks before the run part its neighbours, unless a line ends there.
+            blanks = F.regexp_extract(pieces[run["start"]], rf"^[{BLANKS}]*", 0)
+            return F.when((rest == "") | rest.rlike(rf"^[{BLANKS}]*\n"), rest).otherwise(F.concat(blanks, rest))
+
+        end = F.struct(F.size(pieces).alias("start"), F.size(pieces).alias("end"))
+        start = F.array_join(F.slice(pieces, 1, runs[0]["start"]), "")
+        rests = F.zip_with(runs, F.concat(F.slice(runs, 2, F.size(runs)), F.array(end)), after)
+        return F.concat(F.array(start), rests)
+
+    joined = F.array_join(_with(F.regexp_extract_all(text, F.lit(PIECE), F.lit(0)), kept), "")
+    return F.when(runs[0]["start"] == 0, F.regexp_replace(joined, r"^\n+", "")).otherwise(joined)
 
 
 def without_repeats(df: DataFrame, key: str = "doc_id", text: str = "text", min_words: int = PASSAGE_WORDS) -> DataFrame:
-    """``key``, the text without its repeated runs, and ``removed_lines``, how many lines went."""
-    removed = repeated_runs(df, key, text, min_words).groupBy(key).agg(F.collect_set("line").alias("gone"))
-    texts = df.select(key, F.col(text).alias("text")).join(removed, key, "left")
-    kept = F.array_join(F.filter(F.split("text", "\n", -1), lambda _, i: ~F.array_contains("gone", i)), "\n")
-    return texts.select(key, F.when(F.col("gone").isNull(), F.col("text")).otherwise(kept).alias(text), F.when(F.col("gone").isNull(), 0).otherwise(F.size("gone")).alias("removed_lines"))
+    """``key``, the text without its repeated runs, and ``removed_lines``, how many lines went whole."""
+    runs = repeated_runs(df, key, text, min_words).groupBy(key).agg(F.array_sort(F.collect_list(F.struct("start", "end"))).alias("runs"))
+    texts = df.select(key, F.col(text).alias("text")).join(runs, key, "left")
+    kept = F.when(F.col("runs").isNull(), F.col("text")).otherwise(_without(F.col("text"), F.col("runs")))
+
+    def lines(column):
+        return F.regexp_count(column, F.lit(rf"[^{BLANKS}][^\n]*"))
+
+    removed = F.when(F.col("runs").isNull(), 0).otherwise(lines(F.col("text")) - lines(F.col("kept")))
+    return texts.withColumn("kept", kept).select(key, F.col("kept").alias(text), removed.alias("removed_lines"))
 
 
 def deduplicated_documents(spark: SparkSession, root: str) -> DataFrame:
