@@ -3,6 +3,7 @@ import os
 from collections import defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from trafficlens.llm import copies
 
@@ -45,6 +46,12 @@ def test_rows_without_copies(spark):
     assert sorted(map(tuple, copies.without_copies(df).collect())) == [(2, "A", 8), (3, None, 9)]
 
 
+def test_unique_texts_outlive_repeated_and_missing_keys(spark):
+    rows = [(1, "a"), (1, "b"), (2, "A"), (None, "b"), (None, "c"), (None, "c"), (3, "d"), (3, "d")]
+    df = spark.createDataFrame(rows, "doc_id long, text string").withColumn("row", F.lit(0))
+    assert sorted(((r.doc_id, r.text) for r in copies.without_copies(df).collect()), key=str) == [(1, "b"), (2, "A"), (3, "d"), (None, "c")]
+
+
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_copies_of_documents(spark, scale):
     root = os.path.join(os.environ["TEST_DATA_DIR"], scale)

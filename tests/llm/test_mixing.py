@@ -64,3 +64,27 @@ def test_tiny_sources_beside_a_huge_one(spark):
     assert sum(rows[i].taken for i in range(16)) == round(rows[0].target)
     copies = mixing.mixed_rows(huge.union(tiny), "id").where("id >= 100").groupBy("id").count()
     assert sorted(map(tuple, copies.collect())) == [(100, 3), (101, 3), (102, 3)]
+
+
+def test_slots_take_turns(spark):
+    targets = {1: 10_000_000.0, 2: 4_000_000.0, 3: 2_000_000.0, 4: 900.0, 5: 3.0}
+    sources = spark.createDataFrame([(p, int(t), t) for p, t in targets.items()], "place int, source_size long, target double")
+    shares = mixing.slot_shares(sources)
+    slots = defaultdict(list)
+    for r in mixing.schedule(shares).collect():
+        slots[r.place].append((r.slot, r["rank"]))
+    for rows in slots.values():
+        assert [rank for _, rank in sorted(rows)] == list(range(len(rows)))
+    big = {p: {slot for slot, _ in slots[p]} for p in (1, 2, 3)}
+    every = sorted(set.union(*big.values()))
+    assert every == list(range(1 << (len(every) - 1).bit_length())) == sorted(s for b in big.values() for s in b)
+    # Every stretch of slots holds the sources in their shares.
+    for start in range(0, len(every) - 64, 7):
+        for place, share in ((1, 5 / 8), (2, 2 / 8), (3, 1 / 8)):
+            assert abs(len(big[place] & set(range(start, start + 64))) - 64 * share) <= 4
+    assert len(slots[4]) >= 256 and len(slots[5]) >= 256
+
+
+def test_mixed_rows_with_repeated_and_missing_keys(spark):
+    df = spark.createDataFrame([(None, "a b c", "x"), (None, "d e", "x"), (1, "f", "x"), (1, "g h", "x")], "doc_id long, text string, source string")
+    assert sorted(r.text for r in mixing.mixed_rows(df).collect()) == ["a b c", "d e", "f", "g h"]

@@ -18,7 +18,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trafficlens.llm.common import Bitmap, fresh, mixed, read_table, stored, texts_as_bytes
+from trafficlens.llm.common import Bitmap, fresh, mixed, numbered, read_table, stored, texts_as_bytes
 
 WIDTH = 10
 BLOCK_BYTES = 1 << 20
@@ -148,10 +148,10 @@ def without_leaks(df: DataFrame, items: DataFrame, text: str = "text", whole: bo
     Spans that overlap or touch are cut as one. Every row is judged by its own text, so null and
     repeated keys lose nothing.
     """
-    row, runs = fresh(df, "row"), fresh(df, "spans")
-    numbered = stored(df.withColumn(row, F.monotonically_increasing_id()), "numbered-texts")
-    found = leaks(numbered, items, row, text, **columns).where("n_hit > 0").select(row, F.col("spans").alias(runs))
-    clean = numbered.join(found, row, "left_anti").select(df.columns)
+    rows, row = numbered(df)
+    runs = fresh(rows, "spans")
+    found = leaks(rows, items, row, text, **columns).where("n_hit > 0").select(row, F.col("spans").alias(runs))
+    clean = rows.join(found, row, "left_anti").select(df.columns)
     if whole:
         return clean
 
@@ -159,7 +159,7 @@ def without_leaks(df: DataFrame, items: DataFrame, text: str = "text", whole: bo
     def rest(texts: pd.Series, spans: pd.Series) -> pd.Series:
         return pd.Series([cut(t, s) for t, s in zip(texts, spans, strict=True)], dtype=object)
 
-    return clean.union(numbered.join(found, row).withColumn(text, rest(text, runs)).select(df.columns))
+    return clean.union(rows.join(found, row).withColumn(text, rest(text, runs)).select(df.columns))
 
 
 def document_leaks(spark: SparkSession, root: str) -> DataFrame:

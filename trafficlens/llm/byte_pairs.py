@@ -18,6 +18,7 @@ import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_type
 
 from trafficlens.llm.common import read_table
 
@@ -63,8 +64,8 @@ def token_ids(text: str, encoding: tiktoken.Encoding) -> np.ndarray:
     return np.concatenate([np.asarray(encoding.encode_ordinary(piece), "<u4") for piece in pieces(text)])
 
 
-def _with_binary(df: DataFrame, source: str, target: str, convert) -> DataFrame:
-    """Add binary column ``target``, ``convert`` of each value of ``source`` (null stays null)."""
+def _with_converted(df: DataFrame, source: str, target: str, convert, kind: T.DataType = T.BinaryType()) -> DataFrame:
+    """Add column ``target``, ``convert`` of each value of ``source`` (null stays null)."""
     kept = [c for c in df.columns if c.lower() != target.lower() or c == source]
     frame = df.select(*[F.col(f"`{c}`") for c in kept])
     names = [c for c in kept if c.lower() != target.lower()]
@@ -72,11 +73,11 @@ def _with_binary(df: DataFrame, source: str, target: str, convert) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             values = (None if v is None else convert(v) for v in (x.as_py() for x in batch.column(kept.index(source))))
-            made = pa.array(values, pa.binary())
+            made = pa.array(values, to_arrow_type(kind))
             yield pa.RecordBatch.from_arrays([batch.column(kept.index(c)) for c in names] + [made], [*names, target])
 
     fields = [f for f in frame.schema.fields if f.name in names]
-    return frame.mapInArrow(run, T.StructType([*fields, T.StructField(target, T.BinaryType())]))
+    return frame.mapInArrow(run, T.StructType([*fields, T.StructField(target, kind)]))
 
 
 def encode(df: DataFrame, ranks: bytes, text: str = "text", ids: str = "token_ids") -> DataFrame:
@@ -85,7 +86,7 @@ def encode(df: DataFrame, ranks: bytes, text: str = "text", ids: str = "token_id
     Special tokens do not exist here: their spellings are ordinary text. A null text has
     null ids, an empty one has none. A column already named ``ids`` is replaced.
     """
-    return _with_binary(df, text, ids, lambda value: token_ids(value, encoding_of(ranks)).tobytes())
+    return _with_converted(df, text, ids, lambda value: token_ids(value, encoding_of(ranks)).tobytes())
 
 
 def decode(df: DataFrame, ranks: bytes, ids: str = "token_ids", decoded: str = "decoded") -> DataFrame:
@@ -94,7 +95,22 @@ def decode(df: DataFrame, ranks: bytes, ids: str = "token_ids", decoded: str = "
     def convert(value: bytes) -> bytes:
         return encoding_of(ranks).decode_bytes(np.frombuffer(value, "<u4").tolist())
 
-    return _with_binary(df, ids, decoded, convert)
+    return _with_converted(df, ids, decoded, convert)
+
+
+def encode_and_check(df: DataFrame, ranks: bytes, text: str = "text", coded: str = "coded") -> DataFrame:
+    """Add a struct of the packed ``token_ids`` of each text and ``exact``, whether they decode to the very same text.
+
+    One worker does both, so a task holds the tokenizer once. A null text has a null struct.
+    """
+
+    def convert(value: str) -> dict:
+        encoding = encoding_of(ranks)
+        ids = token_ids(value, encoding)
+        return {"token_ids": ids.tobytes(), "exact": encoding.decode_bytes(ids.tolist()) == value.encode()}
+
+    kind = T.StructType([T.StructField("token_ids", T.BinaryType()), T.StructField("exact", T.BooleanType())])
+    return _with_converted(df, text, coded, convert, kind)
 
 
 def default_ranks() -> bytes:

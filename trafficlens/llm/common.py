@@ -37,6 +37,15 @@ def fresh(df: DataFrame, name: str) -> str:
     return name
 
 
+def numbered(df: DataFrame) -> tuple[DataFrame, str]:
+    """``df``, stored with a number for each row, and the name of that column.
+
+    Rows that share a key, or have none, can then be told apart.
+    """
+    row = fresh(df, "row")
+    return stored(df.withColumn(row, F.monotonically_increasing_id()), "numbered"), row
+
+
 def lower_ascii(column) -> F.Column:
     """Lower-case A-Z and nothing else."""
     return F.translate(column, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trafficlens.llm.common import Bitmap, mixed, read_table, stored, texts_as_bytes
+from trafficlens.llm.common import Bitmap, mixed, numbered, read_table, stored, texts_as_bytes
 
 CHUNK = 1 << 16
 PRIMES = (2147483647, 2147483629)
@@ -137,9 +137,12 @@ def copy_groups(df: DataFrame, key: str = "doc_id", text: str = "text", hasher=f
 
 
 def without_copies(df: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """The rows of ``df`` less the copies that ``copy_groups`` does not keep."""
-    dropped = copy_groups(df, key, text).where(~F.col("kept")).select(key)
-    return df.join(dropped, key, "left_anti").select(df.columns)
+    """One row of ``df`` for each different text, the one with the largest key; rows with null or repeated keys count too."""
+    rows, row = numbered(df)
+    own = F.struct(F.col(key).alias("key"), F.col(row).alias("row"))
+    groups = copy_groups(rows.select(own.alias("own"), F.col(text).alias("text")), "own")
+    dropped = groups.where(~F.col("kept")).select(F.col("own.row").alias(row))
+    return rows.join(dropped, row, "left_anti").select(df.columns)
 
 
 def document_copies(spark: SparkSession, root: str) -> DataFrame:
