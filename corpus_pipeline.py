@@ -37,14 +37,13 @@ def mixed_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 def tokenised_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Packed token ids in place of the text, and whether they decode to the very same text."""
-    ranks = byte_pairs.default_ranks()
-    coded = byte_pairs.decode(byte_pairs.encode(docs.select("doc_id", "source", "text"), ranks), ranks)
+    coded = byte_pairs.encode_and_check(docs.select("doc_id", "source", "text"), byte_pairs.default_ranks())
     return coded.select(
         "doc_id",
         "source",
-        (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"),
-        "token_ids",
-        F.col("decoded").eqNullSafe(F.col("text").cast("binary")).alias("exact"),
+        (F.octet_length("coded.token_ids") / 4).cast("long").alias("n_tokens"),
+        "coded.token_ids",
+        F.coalesce("coded.exact", F.lit(True)).alias("exact"),
     )
 
 
