@@ -22,9 +22,10 @@ from pyspark.sql import types as T
 from trafficlens.functions import timefn
 from trafficlens.sources import flow_logs as fl
 from trafficlens.sources.tables import FLOW_LOG_LINES
+from trafficlens.sinks.snapshots import SnapshotTable
 from trafficlens.streaming.common import default_checkpoint, drop_stream, run_available, write_batch
 from trafficlens.streaming.forest import SCORED, score_stream
-from trafficlens.streaming.scores import rerank_touched
+from trafficlens.streaming.scores import RANKED, rerank_touched
 
 COUNTS = T.StructType([
     T.StructField("account", T.StringType()),
@@ -32,6 +33,12 @@ COUNTS = T.StructType([
     T.StructField("n", T.LongType()),
     T.StructField("arrival_at", T.TimestampType()),
 ])
+RANKED_MINUTES = T.StructType([
+    *RANKED.fields,
+    T.StructField("number_of_requests", T.LongType()),
+    T.StructField("weekday_id", T.IntegerType()),
+    SCORED["explanation"],
+])
 
 
 def account_counts(lines: DataFrame) -> DataFrame:
@@ -93,18 +100,19 @@ def run_chain(spark: SparkSession, source: str, output: str, checkpoint: str | N
     run_available(score_stream(rows, **forest_params).writeStream.outputMode("append").format("parquet").option(
         "path", f"{out}/scores").option("checkpointLocation", f"{ckpt}/scores").trigger(availableNow=True).start())
 
+    table = SnapshotTable(f"{out}/ranked", RANKED_MINUTES)
+
     def rank_batch(batch: DataFrame, batch_id: int) -> None:
         bucket = F.date_trunc("second", "arrival_at")
         rows = batch.select(
             bucket.alias("bucket"), "record_id", "partition_key", "dateminute", "number_of_requests", "weekday_id",
-            F.col("score").alias("anomaly_score"), "explanation", F.date_format(bucket, "yyyy-MM-dd").alias("day"),
-            F.lit(None).cast("int").alias("score_rank"))
-        rerank_touched(spark, f"{out}/ranked", rows)
+            F.col("score").alias("anomaly_score"), "explanation", "arrival_at", F.date_format(bucket, "yyyy-MM-dd").alias("day"))
+        rerank_touched(table, rows, batch_id)
 
     scores = spark.readStream.schema(SCORED).parquet(f"{out}/scores")
     run_available(scores.writeStream.foreachBatch(rank_batch).option(
         "checkpointLocation", f"{ckpt}/ranked").trigger(availableNow=True).start())
-    return spark.read.parquet(f"{out}/ranked").select(
+    return table.read(spark).select(
         "bucket", "score_rank", "partition_key", "dateminute", "number_of_requests", "weekday_id",
         F.col("anomaly_score").alias("score"), "explanation")
 

@@ -8,13 +8,32 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from trafficlens.functions import timefn
 from trafficlens.operators import detect
+from trafficlens.sinks.snapshots import SnapshotTable
 from trafficlens.sources import records as rc
 from trafficlens.sources.tables import SCORED_DELIVERIES
-from trafficlens.streaming.common import (default_checkpoint, drop_stream, run_available, upsert_partitions, with_stored,
-                                          write_batch)
+from trafficlens.streaming.common import default_checkpoint, drop_stream, run_available, write_batch
+
+DAY = T.StructField("day", T.StringType())
+RANKED = T.StructType([
+    T.StructField("bucket", T.TimestampType()),
+    T.StructField("record_id", T.StringType()),
+    T.StructField("partition_key", T.StringType()),
+    T.StructField("dateminute", T.LongType()),
+    T.StructField("anomaly_score", T.DoubleType()),
+    T.StructField("arrival_at", T.TimestampType()),
+    T.StructField("score_rank", T.IntegerType()),
+    DAY,
+])
+
+
+def delivery_store(spark: SparkSession, output: str) -> SnapshotTable:
+    """The table of delivered scores, by day."""
+    parsed = rc.parse_scored_records(spark.createDataFrame([], SCORED_DELIVERIES)).drop("result")
+    return SnapshotTable(f"{output.rstrip('/')}/store", T.StructType([*parsed.schema.fields, DAY]))
 
 
 def start_delivery_store(spark: SparkSession, source: str, output: str, checkpoint: str | None = None,
@@ -22,14 +41,14 @@ def start_delivery_store(spark: SparkSession, source: str, output: str, checkpoi
     """Parse each batch; upsert Ok rows by (partition_key, dateminute), latest arrival wins;
     write per-batch delivered/failed counts and the failed records."""
     out = output.rstrip("/")
+    store = delivery_store(spark, out)
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         parsed = rc.parse_scored_records(batch).persist()
         ok = parsed.where(F.col("result") == "Ok").drop("result").withColumn(
             "day", F.coalesce(F.date_format(timefn.dateminute_ts(F.col("dateminute")), "yyyy-MM-dd"),
                               F.lit("unknown")))
-        upsert_partitions(spark, f"{out}/store", ok, ["partition_key", "dateminute"], ["arrival_at", "record_id"],
-                          "day")
+        store.upsert(ok, ["partition_key", "dateminute"], ["arrival_at", "record_id"], batch_id)
         summary = parsed.groupBy("batch_id").agg(F.count_if(F.col("result") == "Ok").alias("n_delivered"),
                                                  F.count_if(F.col("result") != "Ok").alias("n_failed"))
         write_batch(summary, f"{out}/summary", batch_id)
@@ -52,15 +71,15 @@ def start_ranked_scores(spark: SparkSession, source: str, output: str, checkpoin
                         max_files_per_trigger: int | None = None):
     """Store Ok rows ranked per second of arrival, re-ranking only the buckets a batch touches."""
     out = output.rstrip("/")
-    path = f"{out}/ranked"
+    table = SnapshotTable(f"{out}/ranked", RANKED)
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         ok = rc.parse_scored_records(batch).where(F.col("result") == "Ok")
         rows = ok.select(
             F.date_trunc("second", "arrival_at").alias("bucket"), "record_id", "partition_key", "dateminute",
             "anomaly_score", "arrival_at",
-        ).withColumn("day", F.date_format("bucket", "yyyy-MM-dd")).withColumn("score_rank", F.lit(None).cast("int"))
-        rerank_touched(spark, path, rows)
+        ).withColumn("day", F.date_format("bucket", "yyyy-MM-dd"))
+        rerank_touched(table, rows, batch_id)
 
     stream = drop_stream(spark, source, SCORED_DELIVERIES, max_files_per_trigger)
     return stream.writeStream.foreachBatch(each_batch).option(
@@ -68,27 +87,22 @@ def start_ranked_scores(spark: SparkSession, source: str, output: str, checkpoin
         availableNow=True).start()
 
 
-def rerank_touched(spark: SparkSession, path: str, rows: DataFrame) -> None:
-    """Add ``rows`` to the table at ``path`` and rank anew the days they fall in."""
-    from trafficlens.session import checkpoint_root
-
-    checkpoint_root(spark)
-    days = [r[0] for r in rows.select("day").distinct().collect()]
-    if not days:
-        return
-    merged = with_stored(spark, path, rows, "day", days).dropDuplicates(["record_id"])
-    ranked = rank_rows(merged.drop("score_rank")).checkpoint(eager=True)
-    ranked.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(path)
+def rerank_touched(table: SnapshotTable, rows: DataFrame, batch_id: int) -> None:
+    """Add the micro-batch's ``rows`` to the ranked table and rank anew the days they fall in."""
+    days = table.touched(rows)
+    if days:
+        merged = table.read(rows.sparkSession, days, batch_id).drop("score_rank").unionByName(rows.drop("score_rank"))
+        table.replace(rank_rows(merged.dropDuplicates(["record_id"])), days, batch_id)
 
 
 def run_ranked_scores(spark: SparkSession, source: str, output: str, checkpoint: str | None = None,
                       max_files_per_trigger: int | None = None) -> DataFrame:
     run_available(start_ranked_scores(spark, source, output, checkpoint, max_files_per_trigger))
-    return spark.read.parquet(f"{output.rstrip('/')}/ranked").select(
+    return SnapshotTable(f"{output.rstrip('/')}/ranked", RANKED).read(spark).select(
         "bucket", "score_rank", "record_id", "partition_key", "dateminute", "anomaly_score")
 
 
 def run_delivery_store(spark: SparkSession, source: str, output: str, checkpoint: str | None = None,
                        max_files_per_trigger: int | None = None) -> DataFrame:
     run_available(start_delivery_store(spark, source, output, checkpoint, max_files_per_trigger))
-    return spark.read.parquet(f"{output.rstrip('/')}/store")
+    return delivery_store(spark, output).read(spark)
