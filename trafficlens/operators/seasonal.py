@@ -62,6 +62,30 @@ def fit_seasonal_profile(series: DataFrame, keys=(), ts: str = "ts", value: str
     return prof
 
 
+def fit_weekly_profiles(series: DataFrame, keys, ts: str = "ts", value: str = "value", freq: str = "5min") -> DataFrame:
+    """The slot profile that each Monday's training gives: ``origin`` and the columns of ``fit_seasonal_profile``.
+
+    A series is trained at every Monday 00:00 between its first and its last time, on all points up to
+    then. The points of a slot, at most one a day, are gathered once and each Monday takes its part of them.
+    """
+    k = _keys(keys)
+    days = F.sequence(F.date_trunc("day", "first"), F.date_trunc("day", "last"), F.expr("interval 1 day"))
+    mondays = F.filter(days, lambda d: (F.weekday(d) == 0) & (d > F.col("first")) & (d < F.col("last")))
+    spans = series.groupBy(*k).agg(F.min(ts).alias("first"), F.max(ts).alias("last")).select(*k, mondays.alias("_origins"))
+    point = F.struct(F.col(ts).alias("ts"), F.col(value).cast("double").alias("value"))
+    slots = with_slot(series, ts).groupBy(*k, *SLOT).agg(F.sort_array(F.collect_list(point)).alias("_points"))
+    fits = slots.join(spans, k).select(*k, *SLOT, "_points", F.explode("_origins").alias("origin"))
+    known = F.transform(F.filter("_points", lambda p: p["ts"] <= F.col("origin")), lambda p: p["value"])
+    fits = fits.select("origin", *k, *SLOT, F.filter(known, lambda v: v.isNotNull()).alias("_values")).where(F.size("_values") > 0)
+
+    def mean(values):
+        return F.aggregate(values, F.lit(0.0), lambda total, v: total + v) / F.size(values)
+
+    fits = fits.withColumn("expected", mean(F.col("_values")))
+    gaps = F.transform("_values", lambda v: F.abs(v - F.col("expected")))
+    return fits.select("origin", *k, *SLOT, F.size("_values").cast("bigint").alias("n_points"), "expected", mean(gaps).alias("deviation"), F.lit(freq).alias("freq"))
+
+
 def lookup_profile(df: DataFrame, profile: DataFrame, keys=(), ts: str = "ts", how: str = "left") -> DataFrame:
     """Attach ``expected`` and ``deviation`` of the slot of ``ts`` (null for an unseen slot)."""
     k = _keys(keys)

@@ -235,12 +235,6 @@ def run_training_prep(spark: SparkSession, root: str, output: str, freq: str = "
             "packed": f"{out}/packed"}
 
 
-def run_profile_training(spark: SparkSession, root: str, model_path: str) -> str:
-    """Fit the seasonal baseline on the training split and save it as a model table."""
-    writers.save_model(seasonal_profile_training(spark, root), model_path)
-    return model_path
-
-
 # --- reference SQL (DuckDB), the same results stated declaratively --------
 # The literal text becomes JSON by the same datetime rewrite plus double quotes.
 
