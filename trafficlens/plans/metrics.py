@@ -14,14 +14,31 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from trafficlens.functions import timefn
 from trafficlens.operators import seasonal, series
 from trafficlens.sinks import writers
+from trafficlens.sinks.snapshots import SnapshotTable
 from trafficlens.sources import metric_batches as mb
 from trafficlens.sources.tables import read_table
 
 
+STORED_POINTS = T.StructType([
+    *(T.StructField(name, T.StringType()) for name in ("file_key", "service", "metric", "label")),
+    T.StructField("ts", T.TimestampType()),
+    *(T.StructField(name, T.DoubleType()) for name in ("sample_count", "sum", "average")),
+    T.StructField("unit", T.StringType()),
+    T.StructField("day", T.StringType()),
+])
+STORED_QUARANTINE = T.StructType([
+    T.StructField("file_key", T.StringType()),
+    T.StructField("written_at", T.TimestampType()),
+    T.StructField("reason", T.StringType()),
+    T.StructField("day", T.StringType()),
+])
+
+
 @dataclass(frozen=True)
 class PrepConfig:
     """Parameters of the training preparation job."""
@@ -50,6 +67,21 @@ def metric_quarantine(spark: SparkSession, root: str) -> DataFrame:
     return quarantine
 
 
+def store_metric_points(batches: DataFrame, output: str) -> dict[str, SnapshotTable]:
+    """Parse batch files into the tables ``points`` and ``quarantine`` below ``output``, by the day in the files' names.
+
+    ``batches`` has the columns of the landed table, from there or from ``read_metric_batch_files``. What the
+    tables held of these files is replaced, so running it again changes nothing, and a file that
+    is delivered whole after all leaves the quarantine.
+    """
+    tables = {name: SnapshotTable(f"{output.rstrip('/')}/{name}", schema) for name, schema in (("points", STORED_POINTS), ("quarantine", STORED_QUARANTINE))}
+    day = mb.file_day(F.col("file_key")).alias("day")
+    files = batches.select(day, "file_key").distinct()
+    for table, rows in zip(tables.values(), mb.batch_points(batches), strict=True):
+        table.replace_keys(rows.select("*", day), files)
+    return tables
+
+
 def prepare_training_series(points: DataFrame, cfg: PrepConfig = DEFAULT) -> DataFrame:
     """Parsed points -> ``(service, ts, value, split)``; the steps run in this order."""
     codes = mb.select_metrics(points, mb.RESPONSE_CODES, "sample_count")

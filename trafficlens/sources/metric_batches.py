@@ -3,20 +3,19 @@
 A batch file maps metric name -> ``{'Label', 'Datapoints': [...]}``; each point has a
 ``Timestamp`` written as ``datetime.datetime(y, mo, d, h, mi[, s[, us]][, tzinfo=...])``,
 one of ``SampleCount``/``Sum``/``Average`` and ``Unit``. The text is never
-evaluated: a regular expression rewrites each datetime call into an integer array,
-after which the text is valid single-quoted JSON that ``from_json`` reads with a
-declared schema. Files that fail to parse (empty or cut off) are quarantined.
+evaluated: it is rewritten as JSON, with each datetime call as an integer array, which
+``from_json`` reads with a declared schema. Files that are empty, cut off or followed by
+further text are quarantined.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# Rewrites `datetime.datetime(2019, 1, 1, 0, 35, tzinfo=tzlocal())` into `[2019, 1, 1, 0, 35]`;
-# the zone marker is dropped and the written wall-clock time kept.
-DATETIME_CALL = r"datetime\.datetime\(\s*([0-9][0-9,\s]*?)\s*(?:,\s*tzinfo\s*=\s*[A-Za-z_.]+(?:\([^()]*\))?)?\s*\)"
+from trafficlens.functions.literals import JSON_OPTIONS, literal_to_json
+from trafficlens.session import relative_key
 
 POINT = T.StructType(
     [
@@ -34,6 +33,7 @@ METRIC = T.StructType(
     ]
 )
 BATCH = T.MapType(T.StringType(), METRIC)
+END = "end of file"
 
 POINT_COLUMNS = ["file_key", "service", "metric", "label", "ts", "sample_count", "sum", "average", "unit"]
 
@@ -53,6 +53,22 @@ def latest_file_versions(batches: DataFrame, key: str = "file_key", body: str =
     ).select(F.col(key).alias("file_key"), "_v.body", "_v.written_at")
 
 
+def read_metric_batch_files(spark: SparkSession, path: str, glob: str = "output.json") -> DataFrame:
+    """Read batch files below ``path`` into ``(file_key, body, written_at)``, the landed table's columns.
+
+    Spark leaves out files without a single byte.
+    """
+    files = spark.read.option("recursiveFileLookup", "true").option("pathGlobFilter", glob).text(path, wholetext=True)
+    return files.select(relative_key(path, spark).alias("file_key"), F.col("value").alias("body"),
+                        F.col("_metadata.file_modification_time").alias("written_at"))
+
+
+def file_day(file_key: Column) -> Column:
+    """The day in a file's name, as ``yyyy-MM-dd``; ``undated`` when it names none."""
+    day = F.regexp_replace(F.regexp_extract(file_key, r"/(\d{8})T\d{6}", 1), r"(\d{4})(\d\d)(\d\d)", "$1-$2-$3")
+    return F.when(day != "", day).otherwise("undated")
+
+
 def service_of(file_key) -> "F.Column":
     """``metrics/<service>/output/...`` -> ``<service>``."""
     return F.regexp_extract(file_key, r"^metrics/([^/]+)/", 1)
@@ -60,13 +76,11 @@ def service_of(file_key) -> "F.Column":
 
 def parse_batches(files: DataFrame) -> DataFrame:
     """Add ``parsed`` (map metric -> struct) to rows with ``file_key, body``; null when unparseable."""
-    jsonish = F.regexp_replace(F.col("body"), DATETIME_CALL, "[$1]")
-    parsed = F.when(
-        F.length(F.trim(F.col("body"))) > 0,
-        F.from_json(jsonish, BATCH, {"mode": "PERMISSIVE", "allowSingleQuotes": "true",
-                                     "allowNonNumericNumbers": "true"}),
-    )
-    return files.withColumn("parsed", parsed)
+    # Read as the first of two values: the second is only found in its place if the text is one whole value.
+    both = F.concat(F.lit("["), literal_to_json(F.col("body")), F.lit(', {"%s": null}]' % END))
+    files = files.withColumn("_values", F.from_json(both, T.ArrayType(BATCH), JSON_OPTIONS))
+    whole = (F.size("_values") == 2) & F.map_contains_key(F.get("_values", 1), END)
+    return files.withColumn("parsed", F.when(whole, F.get("_values", 0))).drop("_values")
 
 
 def batch_points(batches: DataFrame, dedupe: bool = True) -> tuple[DataFrame, DataFrame]:
