@@ -242,5 +242,5 @@ def test_notifications_keep_every_record_once(spark):
 def test_flow_field_parsing(spark):
     df = spark.createDataFrame([("f", 1, "  2  0\tif-1 a b 1 2 6 3 180 1704067259 1704067319 ACCEPT OK  ")],
                                "file_key string, line_no int, line string")
-    rec = flow_logs.parse_records(df).collect()[0]
-    assert rec.start == 1704067259 and rec.interface_id == "if-1" and rec.log_status == "OK"
+    rec = flow_logs.typed_records(df).collect()[0]
+    assert rec.valid and rec.start_time == dt.datetime(2024, 1, 1, 0, 0, 59) and rec.interface_id == "if-1" and rec.log_status == "OK"

@@ -10,16 +10,34 @@ minute is absorbed by the partial aggregation.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from trafficlens.functions import timefn
 from trafficlens.operators import seasonal, series
+from trafficlens.session import checkpoint_root
 from trafficlens.sinks import writers
+from trafficlens.sinks.snapshots import SnapshotTable
 from trafficlens.sources import flow_logs as fl
 from trafficlens.sources.tables import read_table
 
 FREQ = "5min"
+TRAIN_END, TEST_END = "2019-01-28 00:00:00", "2019-02-04 00:00:00"
+INTERFACE_FIELD = r"^\s*\S+\s+\S+\s+(\S+)"
+STORED_RECORDS = T.StructType([
+    T.StructField("file_key", T.StringType()),
+    T.StructField("line_no", T.IntegerType()),
+    *(T.StructField(fl.TIME_FIELDS.get(name, name), T.TimestampType() if name in fl.TIME_FIELDS else T.IntegerType() if name in fl.INT_FIELDS
+                    else T.LongType() if name in fl.LONG_FIELDS else T.StringType()) for name in fl.FIELDS),
+    T.StructField("day", T.StringType()),
+])
+STORED_LINES = T.StructType([
+    T.StructField("file_key", T.StringType()),
+    T.StructField("line_no", T.IntegerType()),
+    T.StructField("line", T.StringType()),
+    T.StructField("day", T.StringType()),
+])
 
 
 def count_per_minute(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -30,11 +48,8 @@ def count_per_minute(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """
     data = fl.data_lines(lines.select("file_key", "line_no", "line"))
     skip = fl.nodata_files(lines)
-    per_file = (
-        data.where(F.col("start").isNotNull())
-        .groupBy("file_key", fl.minute_of(F.col("start")).alias("minute"))
-        .agg(F.count(F.lit(1)).alias("n"))
-    )
+    # Lines without a start are left out by their count; a filter on the start would parse each line once more.
+    per_file = data.groupBy("file_key", fl.minute_of(F.col("start")).alias("minute")).agg(F.count("start").alias("n")).where("n > 0")
     counted = per_file.join(skip, on="file_key", how="left_anti")
     counts = counted.groupBy("minute").agg(F.sum("n").cast("bigint").alias("n")).select(
         "minute", timefn.minute_key_of(F.col("minute")).alias("minute_key"), "n"
@@ -61,12 +76,77 @@ def flow_counts_five_minute(spark: SparkSession, root: str) -> DataFrame:
     return five_minute_series(flow_log_minute_counts(spark, root))
 
 
-def flow_band_anomalies(spark: SparkSession, root: str, train_end: str = "2019-01-28 00:00:00",
-                        test_end: str = "2019-02-04 00:00:00", width: float = 1.0) -> DataFrame:
+def outlying_buckets(buckets: DataFrame, width: float = 1.0) -> DataFrame:
+    """Fit the slot baseline on the buckets of the split ``train`` and flag the outliers of ``test``."""
+    return seasonal.train_test_band(buckets, width=width, value="n").select("ts", "n", "expected", "deviation", "direction")
+
+
+def flow_band_anomalies(spark: SparkSession, root: str, train_end: str = TRAIN_END, test_end: str = TEST_END, width: float = 1.0) -> DataFrame:
     """Fit the slot baseline on buckets up to ``train_end`` and flag the next week's outliers."""
-    s = series.split_by_time(flow_counts_five_minute(spark, root), train_end, test_end)
-    flagged = seasonal.train_test_band(s, width=width, value="n", direction=False)
-    return flagged.select("ts", "n", "expected", "deviation")
+    return outlying_buckets(series.split_by_time(flow_counts_five_minute(spark, root), train_end, test_end), width).drop("direction")
+
+
+def interface_counts(lines: DataFrame, freq: str = FREQ) -> DataFrame:
+    """Flow-log records per bucket ``ts`` and ``interface_id``, the third field as written."""
+    data = fl.data_lines(lines.select("file_key", "line_no", "line"))
+    bucket = timefn.snap_floor(fl.minute_of(F.col("start")), freq).alias("ts")
+    interface = F.regexp_extract("line", INTERFACE_FIELD, 1).alias("interface_id")
+    per_file = data.groupBy("file_key", bucket, interface).agg(F.count("start").alias("n")).where("n > 0")
+    return per_file.join(fl.nodata_files(lines), "file_key", "left_anti").groupBy("ts", "interface_id").agg(F.sum("n").alias("n"))
+
+
+def anomaly_drivers(counts: DataFrame, train_end: str = TRAIN_END, test_end: str = TEST_END, top: int | None = 10) -> DataFrame:
+    """The interfaces that moved each outlying bucket most in its direction, ``top`` of them or all that did.
+
+    An interface's ``excess`` is what it sent beyond its ``usual`` share, its mean over the training buckets
+    of the same slot. What all interfaces sent beyond theirs adds up to the bucket's own distance from
+    its expected value. ``counts`` is read several times, so it should be stored.
+    """
+    total = counts.groupBy("ts").agg(F.sum("n").alias("n")).withColumnRenamed("ts", "minute")
+    buckets = series.split_by_time(five_minute_series(total), train_end, test_end)
+    training = seasonal.with_slot(buckets.where("split = 'train'")).groupBy(*seasonal.SLOT).agg(F.count("*").alias("n_buckets"))
+    outliers = seasonal.with_slot(outlying_buckets(buckets).select("ts", "direction")).join(training, seasonal.SLOT)
+
+    sent = counts.join(outliers.select("ts", "direction"), "ts").select("ts", "direction", "interface_id", F.col("n").alias("n_records"), F.lit(0.0).alias("usual"))
+    trained = seasonal.with_slot(counts.where(F.col("ts") <= timefn.ts_lit(train_end))).groupBy(*seasonal.SLOT, "interface_id").agg(F.sum("n").alias("n"))
+    share = (F.col("n") / F.col("n_buckets")).alias("usual")
+    usual = trained.join(outliers, seasonal.SLOT).select("ts", "direction", "interface_id", F.lit(0).cast("bigint").alias("n_records"), share)
+    both = sent.unionByName(usual).groupBy("ts", "direction", "interface_id").agg(F.sum("n_records").alias("n_records"), F.sum("usual").alias("usual"))
+    both = both.withColumn("excess", F.round(F.col("n_records") - F.col("usual"), 6))
+    moved = both.withColumn("_push", F.when(F.col("direction") == "high", F.col("excess")).otherwise(-F.col("excess"))).where("_push > 0")
+    rank = F.row_number().over(Window.partitionBy("ts").orderBy(F.desc("_push"), "interface_id"))
+    ranked = moved.withColumn("driver_rank", rank)
+    if top is not None:
+        ranked = ranked.where(F.col("driver_rank") <= top)
+    return ranked.select("ts", "driver_rank", "direction", "interface_id", "n_records", "usual", "excess")
+
+
+def interface_anomaly_drivers(spark: SparkSession, root: str) -> DataFrame:
+    """The ten network interfaces that moved each anomalous five-minute bucket of flow traffic most."""
+    checkpoint_root(spark)
+    return anomaly_drivers(interface_counts(read_table(spark, root, "flow_log_lines")).checkpoint())
+
+
+def flow_record_archive(spark: SparkSession, root: str) -> DataFrame:
+    """Every valid flow-log record with typed fields and its day."""
+    return fl.typed_records(read_table(spark, root, "flow_log_lines")).where("valid").drop("line", "valid")
+
+
+def store_flow_records(lines: DataFrame, output: str) -> dict[str, SnapshotTable]:
+    """Add flow-log files to the tables ``records``, by day of the record, and ``quarantine``, by day of the file, below ``output``.
+
+    ``lines`` is a landed table or what ``read_flow_log_files`` gives. Log files never change once written, so
+    adding one again replaces its rows by the same ones. All data lines of the files that count are in one
+    of the tables.
+    """
+    tables = {"records": SnapshotTable(f"{output.rstrip('/')}/records", STORED_RECORDS), "quarantine": SnapshotTable(f"{output.rstrip('/')}/quarantine", STORED_LINES)}
+    rows = fl.typed_records(lines)
+    records = rows.where("valid").withColumn("day", F.col("day").cast("string")).select(STORED_RECORDS.names)
+    tables["records"].replace_keys(records, records.select("day", "file_key"))
+    day = F.regexp_replace(F.regexp_extract("file_key", r"/(\d{4}/\d\d/\d\d)/", 1), "/", "-")
+    bad = rows.where("NOT valid").select("file_key", "line_no", "line", F.when(day != "", day).otherwise("undated").alias("day"))
+    tables["quarantine"].replace_keys(bad, bad.select("day", "file_key"))
+    return tables
 
 
 def backward_smoothed_series(spark: SparkSession, root: str, n: int = 5) -> DataFrame:
@@ -211,6 +291,61 @@ WHERE s.ts > TIMESTAMP '2019-01-28 00:00:00' AND s.ts <= TIMESTAMP '2019-02-04 0
   AND round(abs(s.n - p.expected) - p.deviation, 9) > 0
 """
 
+INTERFACE_ANOMALY_DRIVERS_SQL = f"""
+WITH outliers AS ({FLOW_BAND_ANOMALIES_SQL}),
+{FIVE_MINUTE_CTE},
+sent AS (
+    SELECT make_timestamp((CAST(f[11] AS BIGINT) - ((CAST(f[11] AS BIGINT) % 300) + 300) % 300) * 1000000) AS ts, f[3] AS interface_id, count(*) AS n
+    FROM flow_fields
+    WHERE regexp_full_match(coalesce(f[11], ''), '-?[0-9]{{1,18}}') AND file_key NOT IN (SELECT file_key FROM nodata_files)
+    GROUP BY ALL
+),
+training AS (
+    SELECT isodow(ts) <= 5 AS wk, hour(ts) AS h, minute(ts) AS m, count(*) AS n_buckets
+    FROM five_minute WHERE ts <= TIMESTAMP '2019-01-28 00:00:00' GROUP BY ALL
+),
+trained AS (
+    SELECT isodow(ts) <= 5 AS wk, hour(ts) AS h, minute(ts) AS m, interface_id, sum(n) AS n
+    FROM sent WHERE ts <= TIMESTAMP '2019-01-28 00:00:00' GROUP BY ALL
+),
+pairs AS (
+    SELECT o.ts, CASE WHEN o.n > o.expected THEN 'high' ELSE 'low' END AS direction, i.interface_id,
+           coalesce(s.n, 0) AS n_records, coalesce(u.n, 0) / t.n_buckets AS usual
+    FROM outliers o CROSS JOIN (SELECT DISTINCT interface_id FROM sent) i
+    JOIN training t ON t.wk = (isodow(o.ts) <= 5) AND t.h = hour(o.ts) AND t.m = minute(o.ts)
+    LEFT JOIN sent s ON s.ts = o.ts AND s.interface_id = i.interface_id
+    LEFT JOIN trained u ON u.wk = t.wk AND u.h = t.h AND u.m = t.m AND u.interface_id = i.interface_id
+),
+ranked AS (
+    SELECT *, round(n_records - usual, 6) AS excess,
+           row_number() OVER (PARTITION BY ts ORDER BY CASE direction WHEN 'high' THEN -1 ELSE 1 END * round(n_records - usual, 6), interface_id) AS driver_rank
+    FROM pairs WHERE CASE direction WHEN 'high' THEN 1 ELSE -1 END * round(n_records - usual, 6) > 0
+)
+SELECT ts, CAST(driver_rank AS INTEGER) AS driver_rank, direction, interface_id, CAST(n_records AS BIGINT) AS n_records, usual, excess
+FROM ranked WHERE driver_rank <= 10
+"""
+
+FLOW_RECORD_ARCHIVE_SQL = r"""
+WITH records AS (
+    SELECT file_key, line_no, string_split(trim(regexp_replace(line, '\s+', ' ', 'g')), ' ') AS f
+    FROM flow_log_lines
+    WHERE line_no >= 1 AND file_key NOT IN (SELECT file_key FROM flow_log_lines WHERE line_no = 1 AND contains(line, 'NODATA'))
+),
+valid AS (
+    SELECT file_key, line_no, list_transform(f, lambda x: nullif(x, '-')) AS f FROM records
+    WHERE len(f) = 14 AND regexp_full_match(f[11], '-?[0-9]+') AND TRY_CAST(f[11] AS BIGINT) BETWEEN 0 AND 253402300799
+      AND (f[12] = '-' OR (regexp_full_match(f[12], '-?[0-9]+') AND coalesce(TRY_CAST(f[12] AS BIGINT) BETWEEN 0 AND 253402300799, false)))
+      AND len(list_filter([f[1], f[6], f[7], f[8]], lambda x: x <> '-' AND (NOT regexp_full_match(x, '-?[0-9]+') OR TRY_CAST(x AS INTEGER) IS NULL))) = 0
+      AND len(list_filter([f[9], f[10]], lambda x: x <> '-' AND (NOT regexp_full_match(x, '-?[0-9]+') OR TRY_CAST(x AS BIGINT) IS NULL))) = 0
+)
+SELECT file_key, line_no, CAST(f[1] AS INTEGER) AS version, f[2] AS account_id, f[3] AS interface_id, f[4] AS srcaddr, f[5] AS dstaddr,
+       CAST(f[6] AS INTEGER) AS srcport, CAST(f[7] AS INTEGER) AS dstport, CAST(f[8] AS INTEGER) AS protocol,
+       CAST(f[9] AS BIGINT) AS packets, CAST(f[10] AS BIGINT) AS bytes, make_timestamp(CAST(f[11] AS BIGINT) * 1000000) AS start_time,
+       make_timestamp(CAST(f[12] AS BIGINT) * 1000000) AS end_time, f[13] AS action, f[14] AS log_status,
+       CAST(make_timestamp(CAST(f[11] AS BIGINT) * 1000000) AS DATE) AS day
+FROM valid
+"""
+
 ORDERED_MINUTE_SERIES_SQL = f"""
 WITH {MINUTE_COUNTS_CTE}
 SELECT CAST(row_number() OVER (ORDER BY minute) AS BIGINT) AS position, minute, CAST(n AS BIGINT) AS n

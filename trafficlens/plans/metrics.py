@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from trafficlens.functions import timefn
-from trafficlens.operators import seasonal, series
+from trafficlens.operators import incidents, seasonal, series
+from trafficlens.session import checkpoint_root
 from trafficlens.sinks import writers
 from trafficlens.sinks.snapshots import SnapshotTable
 from trafficlens.sources import metric_batches as mb
@@ -125,6 +126,12 @@ def test_week_band_anomalies(spark: SparkSession, root: str) -> DataFrame:
     return _test_band(spark, root, 1.0).select("service", "ts", "value", "expected", "deviation", "direction")
 
 
+def anomaly_incidents(spark: SparkSession, root: str) -> DataFrame:
+    """Neighbouring test-week anomalies as incidents, with the number of services that each hit at once."""
+    checkpoint_root(spark)
+    return incidents.count_overlaps(incidents.join_neighbours(test_week_band_anomalies(spark, root)).checkpoint())
+
+
 def band_anomaly_report(spark: SparkSession, root: str) -> DataFrame:
     """The report variant: a band of one and a half deviations."""
     return _test_band(spark, root, 1.5).select("service", "ts", "value", "expected", "deviation")
@@ -390,6 +397,27 @@ SELECT service, ts, value, expected, deviation,
 FROM test_points WHERE round(abs(value - expected) - deviation, 9) > 0
 """
 
+ANOMALY_INCIDENTS_SQL = f"""
+WITH {TRAINING_CTE},
+flagged AS (
+    SELECT *, CASE WHEN value > expected THEN 'high' ELSE 'low' END AS direction FROM test_points
+    WHERE round(abs(value - expected) - deviation, 9) > 0
+),
+opened AS (
+    SELECT *, ts - lag(ts) OVER w IS DISTINCT FROM INTERVAL 5 MINUTE AS first FROM flagged WINDOW w AS (PARTITION BY service, direction ORDER BY ts)
+),
+runs AS (SELECT *, sum(first::INT) OVER (PARTITION BY service, direction ORDER BY ts) AS run FROM opened),
+incidents AS (
+    SELECT service, min(ts) AS start_ts, max(ts) AS end_ts, direction, count(*) AS n_points,
+           first(ts ORDER BY round(abs(value - expected), 6) DESC, ts) AS peak_ts,
+           first(value ORDER BY round(abs(value - expected), 6) DESC, ts) AS peak_value, sum(value - expected) AS excess
+    FROM runs GROUP BY service, direction, run
+)
+SELECT *, (SELECT count(DISTINCT o.service) FROM incidents o
+           WHERE o.direction = i.direction AND o.start_ts <= i.end_ts AND o.end_ts >= i.start_ts) AS n_services
+FROM incidents i
+"""
+
 BAND_ANOMALY_REPORT_SQL = f"""
 WITH {TRAINING_CTE}
 SELECT service, ts, value, expected, deviation

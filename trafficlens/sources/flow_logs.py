@@ -28,9 +28,9 @@ FIELDS = [
 ]
 INT_FIELDS = {"version", "srcport", "dstport", "protocol"}
 LONG_FIELDS = {"packets", "bytes", "start", "end"}
+TIME_FIELDS = {"start": "start_time", "end": "end_time"}
 START_INDEX = FIELDS.index("start")
 TIMESTAMP_SECONDS = (-62_135_596_800, 253_402_300_799)
-INTEGER_TEXT = r"^-?[0-9]{1,18}$"
 
 
 def read_flow_log_files(spark: SparkSession, path: str, glob: str = "*.log.gz") -> DataFrame:
@@ -46,7 +46,7 @@ def read_flow_log_files(spark: SparkSession, path: str, glob: str = "*.log.gz")
         .select(relative_key(path, spark).alias("file_key"),
                 F.col("_metadata.file_modification_time").alias("landed_at"), "value")
     )
-    body = F.regexp_replace("value", r"\n$", "")
+    body = F.regexp_replace("value", r"\n\z", "")
     lines = raw.select("file_key", "landed_at", F.posexplode(F.split(body, "\n")).alias("line_no", "line"))
     return lines.select("file_key", F.col("line_no").cast("int").alias("line_no"), "line", "landed_at")
 
@@ -60,30 +60,27 @@ def split_fields(line: Column) -> Column:
 START_FIELD = r"^\s*(?:\S+\s+){%d}(-?[0-9]{1,18})(?:\s|$)" % START_INDEX
 
 
-def start_seconds(line: Column) -> Column:
-    """The integer ``start`` field, or null when it is missing, not an integer or beyond the years 1 to 9999.
+def typed_records(lines: DataFrame) -> DataFrame:
+    """The data lines of files that count, with typed fields and ``valid``.
 
-    One ``regexp_extract`` per line: cheaper than normalising white space,
-    splitting and testing the field, and it reads the same field.
+    A line is valid with exactly the 14 fields, whole numbers that fit their columns and times in the years
+    1970 to 9999. ``-`` gives null, but every record needs a start. The columns are ``file_key``, ``line_no``,
+    ``line``, the fields with ``start_time`` and ``end_time`` for the seconds, and ``day``, the UTC day of the start.
     """
-    text = F.regexp_extract(line, START_FIELD, 1)
-    seconds = F.when(text != "", text.cast("bigint"))
-    return F.when(seconds.between(*TIMESTAMP_SECONDS), seconds)
-
-
-def parse_records(lines: DataFrame) -> DataFrame:
-    """Typed records of the data lines; ``-`` and unparsable numbers become null."""
-    fields = split_fields(F.col("line"))
-    cols = []
+    data = lines.where(F.col("line_no") >= 1).select("file_key", "line_no", "line")
+    data = data.join(nodata_files(lines), "file_key", "left_anti").withColumn("f", split_fields(F.col("line")))
+    typed, sound = {}, F.size("f") == len(FIELDS)
     for i, name in enumerate(FIELDS):
-        v = F.get(fields, i)
-        v = F.when(v != "-", v)
-        if name in INT_FIELDS:
-            v = v.try_cast("int")
-        elif name in LONG_FIELDS:
-            v = F.when(v.rlike(INTEGER_TEXT), v.try_cast("bigint"))
-        cols.append(v.alias(name))
-    return lines.where(F.col("line_no") >= 1).select("file_key", "line_no", *cols)
+        text = F.get("f", i)
+        value = F.when(text != "-", text)
+        if name in INT_FIELDS | LONG_FIELDS:
+            value = F.when(value.rlike("^-?[0-9]+$"), value.try_cast("int" if name in INT_FIELDS else "bigint"))
+            if name in TIME_FIELDS:
+                value = F.when(value.between(0, TIMESTAMP_SECONDS[1]), F.timestamp_seconds(value))
+            sound &= value.isNotNull() if name == "start" else (text == "-") | value.isNotNull()
+        typed[TIME_FIELDS.get(name, name)] = value
+    rows = data.select("file_key", "line_no", "line", *[c.alias(n) for n, c in typed.items()], F.coalesce(sound, F.lit(False)).alias("valid"))
+    return rows.withColumn("day", F.to_date("start_time"))
 
 
 def nodata_files(lines: DataFrame) -> DataFrame:
@@ -92,8 +89,13 @@ def nodata_files(lines: DataFrame) -> DataFrame:
 
 
 def data_lines(lines: DataFrame) -> DataFrame:
-    """Data lines (after the header) with their parsed ``start``; null start = invalid."""
-    return lines.where(F.col("line_no") >= 1).withColumn("start", start_seconds(F.col("line")))
+    """Data lines (after the header) with their ``start`` in seconds.
+
+    It is null when it is missing, not an integer or beyond the years 1 to 9999. The field is read in a
+    step of its own, so that the test of its range does not read it again.
+    """
+    read = lines.where(F.col("line_no") >= 1).withColumn("start", F.regexp_extract("line", START_FIELD, 1).try_cast("bigint"))
+    return read.withColumn("start", F.when(F.col("start").between(*TIMESTAMP_SECONDS), F.col("start")))
 
 
 def minute_of(start: Column) -> Column:
