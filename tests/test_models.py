@@ -130,6 +130,16 @@ def test_quantile_forecast_is_ordered_and_covers(spark):
     assert 0.7 <= inside <= 0.9
 
 
+def test_holidays_of_the_first_days_count(spark):
+    rng = np.random.default_rng(2)
+    n, holiday = 10 * 288, 5 * 288
+    level = np.where(np.arange(n) < holiday, 40.0, 100.0) + rng.normal(0, 10, n)
+    rows = [("s", T0 + dt.timedelta(minutes=5 * i), float(v), int(i < holiday), 0) for i, v in enumerate(level)]
+    df = spark.createDataFrame(rows, "service string, ts timestamp, value double, is_holiday int, is_weekend int")
+    model = forecast.fit_probabilistic(df, keys=["service"])[0].first()
+    assert dict(zip(model.features, model.coefficients))["is_holiday"] < -0.05
+
+
 def test_unpack_forecast_positions(spark):
     packed = spark.createDataFrame(
         [("s", "2024-01-01 00:00:00", {"0.1": [1.0, 2.0], "0.9": [3.0, 4.0]})],

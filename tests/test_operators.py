@@ -225,6 +225,13 @@ def test_kv_flatten_trims_and_untags(spark):
     assert json.loads(got["m"][1]) == {"a": 1, "b": ["x", True]}
 
 
+def test_nested_whole_numbers_stay_exact(spark):
+    item = json.dumps({"id": {"S": "k"}, "m": {"M": {"a": {"N": str(2**53 + 1)}, "b": {"NS": ["-9007199254740993", "1.5"]}, "c": {"N": "12d"}}}})
+    df = spark.createDataFrame([(1, "t-minute-counts", item)], "put_id long, table_name string, item string")
+    (value,) = [r.value for r in kv_items.flatten_items(df).collect() if r.attribute == "m"]
+    assert json.loads(value) == {"a": 2**53 + 1, "b": [-(2**53) - 1, 1.5], "c": "12d"}
+
+
 def test_notifications_keep_every_record_once(spark):
     inner = {"Records": [{"eventTime": "2024-01-01T00:00:00.000Z", "eventName": "Put",
                           "s3": {"bucket": {"name": "b"}, "object": {"key": k, "size": 3}}} for k in ("k1", "k2")]}

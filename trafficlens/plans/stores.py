@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from trafficlens.functions import timefn
 from trafficlens.operators import detect, seasonal
 from trafficlens.operators.series import prepare_features
+from trafficlens.sinks import writers
 from trafficlens.sources import buckets as bk
 from trafficlens.sources import inbox as ib
 from trafficlens.sources import kv_items as kv
@@ -92,15 +93,14 @@ def inbox_profile_training(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def minute_records(lines: DataFrame) -> DataFrame:
+    """The minutes of landed count files, each with its stream ``record``."""
+    fields = {"dateminute": "dateminute", "numberOfRequests": "number_of_requests", "weekdayString": "weekday_string", "weekdayId": "weekday_id"}
+    return writers.to_stream_records(ib.minute_count_lines(lines), fields, "record")
+
+
 def minute_record_publish(spark: SparkSession, root: str) -> DataFrame:
-    rows = ib.minute_count_lines(read_table(spark, root, "inbox_lines"))
-    record = F.to_json(F.struct(
-        F.col("dateminute").cast("string").alias("dateminute"),
-        F.col("number_of_requests").cast("string").alias("numberOfRequests"),
-        F.col("weekday_string").alias("weekdayString"),
-        F.col("weekday_id").cast("string").alias("weekdayId"),
-    ))
-    return rows.withColumn("record", record)
+    return minute_records(read_table(spark, root, "inbox_lines"))
 
 
 # --- key-value puts --------------------------------------------------------
