@@ -149,9 +149,10 @@ def train(documents: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS, he
             found = [features(data) for data in texts_as_bytes(batch.column(0))]
             yield pa.RecordBatch.from_arrays([pa.array(found, pa.list_(pa.float64())), batch.column(1).cast(pa.float64())], ["features", "label"])
 
-    found = texts.mapInArrow(run, "features array<double>, label double").toPandas()
-    order = np.lexsort(np.array(found["features"].tolist()).reshape(-1, len(FEATURES)).T)
-    return AdditiveModel.fit(np.array(found["features"].tolist())[order], found["label"].to_numpy()[order])
+    found = texts.mapInArrow(run, "features array<double>, label double").toArrow()
+    values = found["features"].combine_chunks().flatten().to_numpy().reshape(-1, len(FEATURES))
+    order = np.lexsort(values.T)
+    return AdditiveModel.fit(values[order], found["label"].to_numpy()[order])
 
 
 def score(df: DataFrame, model: AdditiveModel, text: str = "text", name: str = "quality_score") -> DataFrame:
