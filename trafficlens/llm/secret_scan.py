@@ -1,11 +1,12 @@
 """Find secrets in texts: known shapes, and tokens that pass a battery of randomness tests.
 
-A long token that mixes letters and digits is tested against the alphabet of its inferred
-encoding: are its symbols spread evenly (chi-squared), do they change between the
-alphabet's halves as often as chance has it (runs), and is each symbol unrelated to the next
-(serial correlation)? The least likely outcome counts. Randomness is rejected with
-a controlled false-discovery rate among tokens of similar length, as long tokens give
-the tests more to go by; what is not rejected is reported as ``random``.
+Every long token is tested against the alphabet of its inferred encoding: are its symbols
+spread evenly (chi-squared), do they change between the alphabet's halves as often as
+chance has it (runs), and is each symbol unrelated to the next (serial correlation)?
+Alphabets begin with the letters that words use most, so words, names and paths stray
+from chance the further the longer they are. How far a token stays below that is the evidence
+that it is no such text. Tokens are reported as ``random`` with a controlled rate of false
+discoveries among all tokens of similar length.
 """
 
 from __future__ import annotations
@@ -13,13 +14,25 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from trafficlens.llm.common import read_table
+from trafficlens.llm.common import read_table, stored
 
 NAMED = r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 KEY_ID, HEX = r"(AKIA([A-Z0-9]+))", r"(([0-9a-f]+))"
 LONG_TOKEN = r"(([A-Za-z0-9+/_-]{20,}))"
 KINDS = ("assign", "access", "hex", "random")
-DIGITS, UPPER, LOWER = "0123456789", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
+DIGITS, SIGNS = "0123456789", "+/-_"
+LETTERS = "etaoinshrdlucmfwypvbgkjqxz"  # from common to rare in English text
+# Encodings from narrow to wide: what a token consists of, and its alphabet.
+ALPHABETS = {
+    "[0-9a-f]": "abcdef" + DIGITS,
+    "[0-9A-F]": "ABCDEF" + DIGITS,
+    "[a-z]": LETTERS,
+    "[A-Z]": LETTERS.upper(),
+    "[0-9a-z]": LETTERS + DIGITS,
+    "[0-9A-Z]": LETTERS.upper() + DIGITS,
+    "[0-9A-Za-z]": LETTERS + LETTERS.upper() + DIGITS,
+    "[0-9A-Za-z+/_-]": LETTERS + LETTERS.upper() + DIGITS + SIGNS,
+}
 STEPS = 8  # steps of -ln(p) in which outcomes are counted
 
 
@@ -35,7 +48,10 @@ def _found(kind: str, pattern: str, likely: str) -> Column:
 
 
 def spans(df: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """Every match of every kind: ``key``, ``row``, ``kind``, ``start``, ``end`` (code points) and ``value``."""
+    """Every match of every kind: ``row``, ``key``, ``kind``, ``start``, ``end`` (code points) and ``value``.
+
+    Each row of ``df`` has its own ``row`` and, besides its matches, one entry whose ``kind`` is null.
+    """
     rows = df.select(F.col(key).alias("key"), F.col(text).alias("text"), F.monotonically_increasing_id().alias("row"))
     kinds = F.array(
         _found("assign", NAMED, NAMED.replace("_.=-]+)", "_.=-]{8,})")),
@@ -43,27 +59,20 @@ def spans(df: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
         _found("hex", HEX, "[0-9a-f]{32}"),
         _found("random", LONG_TOKEN, "[A-Za-z0-9+/_-]{20}"),
     )
-    found = rows.select("key", "row", F.explode(kinds).alias("found")).where("found is not null")
-    found = found.select("key", "row", "found.kind", F.posexplode("found.parts").alias("place", "part"))
+    found = rows.select("row", "key", F.explode(F.array_append(F.array_compact(kinds), F.struct(F.lit(None).alias("kind"), F.lit(None).alias("parts")))).alias("found"))
+    found = found.select("row", "key", "found.kind", F.posexplode_outer("found.parts").alias("place", "part"))
     before, match = F.char_length("part.before"), F.coalesce(F.char_length("part.match"), F.lit(0))
-    found = found.select("key", "row", "kind", "place", before.alias("before"), match.alias("length"), "part.value")
+    found = found.select("row", "key", "kind", "place", before.alias("before"), match.alias("length"), "part.value")
     upto = Window.partitionBy("row", "kind").orderBy("place")
-    found = found.withColumn("end", F.sum(F.col("before") + F.col("length")).over(upto)).where("length > 0")
-    size = F.char_length("value")
-    good = ((F.col("kind") == "assign") & (size >= 8)) | ((F.col("kind") == "access") & (F.col("length") >= 16)) | ((F.col("kind") == "hex") & (size >= 32))
-    mixed = (F.col("kind") == "random") & F.col("value").rlike("[0-9]") & F.col("value").rlike("[A-Za-z]")
-    return found.where(good | mixed).select("key", "row", "kind", (F.col("end") - F.col("length")).alias("start"), "end", "value")
-
-
-def outcomes(value: Column) -> Column:
-    """-ln of how likely the most telling of the three tests is for a random token."""
-    alphabet = (
-        F.when(value.rlike("^[0-9a-f]+$"), DIGITS + LOWER[:6])
-        .when(value.rlike("^[0-9A-F]+$"), DIGITS + UPPER[:6])
-        .when(value.rlike("^[0-9a-z]+$"), DIGITS + LOWER)
-        .when(value.rlike("^[0-9A-Z]+$"), DIGITS + UPPER)
-        .otherwise(DIGITS + UPPER + LOWER + "+/-_")
-    )
+    found = found.withColumn("end", F.sum(F.col("before") + F.col("length")).over(upto))
+    size = F.when(F.col("kind") == "access", F.col("length")).otherwise(F.char_length("value"))
+    least = F.when(F.col("kind") == "assign", 8).when(F.col("kind") == "access", 16).when(F.col("kind") == "hex", 32).otherwise(20)
+    return found.where(F.col("kind").isNull() | (size >= least)).select("row", "key", "kind", (F.col("end") - F.col("length")).alias("start"), "end", "value")
+
+
+def evidence(value: Column) -> Column:
+    """-ln of how likely a token made of words is to look as random as this one."""
+    alphabet = F.coalesce(*(F.when(value.rlike(f"^{symbols}+$"), F.lit(order)) for symbols, order in ALPHABETS.items()))
     size, n = F.char_length(alphabet).cast("double"), F.char_length(value).cast("double")
     codes = F.transform(F.split(value, ""), lambda c: F.instr(alphabet, c).cast("double"))
     codes = F.filter(codes, lambda c: c > 0)
@@ -77,40 +86,40 @@ def outcomes(value: Column) -> Column:
     runs = (changes - (n - 1) / 2) / F.sqrt((n - 1) / 4)
     middle, variance = (size + 1) / 2, (size * size - 1) / 12
     serial = total(F.transform(pairs, lambda p: (p.a - middle) * (p.b - middle))) / (variance * F.sqrt(n - 1))
-    worst = F.greatest(spread, F.abs(runs), F.abs(serial), F.lit(0.0))
-    # A normal value beyond z has a probability under exp(-z^2 / 2); there are three tests.
-    return F.greatest(worst * worst / 2 - F.log(F.lit(3.0)), F.lit(0.0))
+    worst = F.greatest(spread, F.abs(runs), F.abs(serial))
+    # The worst of the tests grows with the root of the length for words, and stays where it is for random tokens.
+    short = F.greatest(F.sqrt(n) - worst, F.lit(0.0))
+    return short * short / 2
 
 
 def random_tokens(found: DataFrame, rate: float = 0.05) -> DataFrame:
-    """The candidate spans whose randomness is not rejected at the given false-discovery rate."""
-    tested = found.withColumn("band", F.floor(F.log2(F.char_length("value").cast("double"))))
-    tested = tested.withColumn("step", F.least(F.floor(outcomes(F.col("value")) * STEPS), F.lit(1000)))
+    """The tokens that look random, with no more than ``rate`` of false discoveries expected among them."""
+    tested = found.withColumn("band", F.floor(F.log2(F.char_length("value").cast("double")) * 2))
+    tested = stored(tested.withColumn("step", F.least(F.floor(evidence(F.col("value")) * STEPS), F.lit(1000))), "tested-tokens")
     # The step-up rule needs only counts by length band and step: a table of bounded size.
     counts = tested.groupBy("band", "step").agg(F.count("*").alias("n"))
-    least = F.sum("n").over(Window.partitionBy("band").orderBy(F.desc("step")))
-    counts = counts.withColumn("share", least / F.sum("n").over(Window.partitionBy("band")))
+    most = F.sum("n").over(Window.partitionBy("band").orderBy(F.desc("step")))
+    counts = counts.withColumn("share", most / F.sum("n").over(Window.partitionBy("band")))
     cuts = counts.where(F.exp(-F.col("step") / STEPS) <= F.col("share") * rate).groupBy("band").agg(F.min("step").alias("cut"))
-    return tested.join(F.broadcast(cuts), "band", "left").where("cut is null or step < cut").select(found.columns)
+    return tested.join(F.broadcast(cuts), "band").where("step >= cut").select(found.columns)
 
 
 def scan(df: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """All secrets: ``row``, ``key``, ``kind``, ``start``, ``end``, ``value``. Null and empty texts have none."""
-    found = spans(df, key, text)
-    return found.where("kind != 'random'").union(random_tokens(found.where("kind = 'random'")))
+    """All secrets, in the columns of ``spans``, and one entry of null ``kind`` per row of ``df``.
+
+    Null and empty texts have no secrets. Rows that share a key, or have none, keep their own.
+    """
+    found = stored(spans(df, key, text), "spans")
+    return found.where("kind is null or kind != 'random'").union(random_tokens(found.where("kind = 'random'")))
 
 
 def document_secrets(spark: SparkSession, root: str) -> DataFrame:
-    """Per document: how many secrets of each known shape it holds, and where all of them are."""
+    """Per row of the documents: how many secrets of each known shape it holds, and where all of them are."""
     documents = read_table(spark, root, "documents")
     order = F.array_position(F.array(*map(F.lit, KINDS)), F.col("kind"))
     span = F.struct("start", order.alias("order"), F.concat_ws(":", "kind", "start", "end").alias("span"))
     joined = lambda spans: F.array_join(F.transform(F.array_sort(spans), lambda s: s.span), ",")
-    known = F.when(F.col("kind") != "random", span)
     counts = [F.count_if(F.col("kind") == kind).alias(f"n_{kind}") for kind in KINDS[:3]]
-    found = scan(documents).groupBy(F.col("key").alias("doc_id")).agg(*counts, F.collect_list(known).alias("known"), F.collect_list(span).alias("all"))
-    found = found.select("doc_id", *(f"n_{k}" for k in KINDS[:3]), joined(F.col("known")).alias("known"), joined(F.col("all")).alias("spans"))
-    return documents.select("doc_id").join(found, "doc_id", "left").select(
-        "doc_id", *(F.coalesce(f"n_{k}", F.lit(0)).alias(f"n_{k}") for k in KINDS[:3]),
-        F.sha2(F.coalesce("known", F.lit("")).cast("binary"), 256).alias("base_sha256"), F.coalesce("spans", F.lit("")).alias("spans"),
-    )
+    known, every = (F.collect_list(F.when(chosen, span)) for chosen in (F.col("kind") != "random", F.col("kind").isNotNull()))
+    found = scan(documents).groupBy("row").agg(F.first("key").alias("doc_id"), *counts, known.alias("known"), every.alias("every"))
+    return found.select("doc_id", *(f"n_{kind}" for kind in KINDS[:3]), F.sha2(joined(F.col("known")).cast("binary"), 256).alias("base_sha256"), joined(F.col("every")).alias("spans"))
