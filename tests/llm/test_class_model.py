@@ -53,11 +53,34 @@ def test_scores_of_documents(spark, monkeypatch, counted):
     assert sum(r.score for r in held) > sum(r.base_score for r in held)
 
 
-def test_probabilities_sum_to_one(spark):
-    df = spark.createDataFrame([(i, t) for i, t in enumerate(["a b a c", "b a", "c c d"] * 3)], "doc_id long, text string")
+def test_scores_equal_the_sum_over_words(spark):
+    texts = ["a b a c", "b a", "c c d", None, "e f"] * 3
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     model = class_model.train(df)
     assert (10**model.follows).sum(1) == pytest.approx(1)
-    assert np.bincount(model.classes, 10**model.emits, class_model.CLASSES) == pytest.approx((np.bincount(model.classes, minlength=class_model.CLASSES) > 0) * 1.0)
+    of = lambda word: int(model.classes[class_model.slots_of([(word or "").encode()])[0]])
+    counts = Counter(w for t in texts for w in words_of(t))
+    sizes = Counter({0: 0})
+    for word, n in counts.items():
+        sizes[of(word)] += n + 1
+    emits = lambda word: log10((counts[word] + 1) / (sizes[of(word)] + 1))
+    new = spark.createDataFrame([(1, "a b d"), (2, "unseen a"), (3, None)], "doc_id long, text string")
+    for row in class_model.score(new, model).collect():
+        words = words_of({1: "a b d", 2: "unseen a", 3: None}[row.doc_id])
+        assert row.score == pytest.approx(sum(model.follows[of(a), of(b)] + emits(b) for a, b in zip([None, *words], words)))
+
+
+def test_rare_words_join_the_class_of_their_neighbours(spark, monkeypatch):
+    # Made-up sentences: names and verbs alternate, and most of them are rare.
+    monkeypatch.setattr(class_model, "WORDS", 12)
+    rng = np.random.default_rng(2)
+    pick = lambda kind: f"{kind}{min(int(rng.pareto(0.7)), 60)}"
+    texts = [" ".join(f"the {pick('name')} {pick('verb')} slowly" for _ in range(20)) for _ in range(200)]
+    model = class_model.train(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    seen = Counter(w for t in texts for w in t.split())
+    of = {w: int(model.classes[class_model.slots_of([w.encode()])[0]]) for w in seen if w[:4] in ("name", "verb")}
+    names, verbs = ({c for w, c in of.items() if w.startswith(kind)} for kind in ("name", "verb"))
+    assert len(of) > 60 and not names & verbs
 
 
 def test_odd_rows(spark):

@@ -1,10 +1,11 @@
 """Text likelihood by a class-based bigram model with exchange clustering.
 
 A word's probability is that of its class after the previous word's class, times that of
-the word within its class. Frequent words are clustered one by one; all others are
-clustered by their shape (their last letters), and a word's own count spreads its
-shape's probability. Exchange clustering moves one item after another to the class that
-raises the likelihood of the corpus most, until a sweep moves none.
+the word within its class. The most frequent words are clustered first: exchange clustering
+moves one after another to the class that raises the likelihood of the corpus most, until a
+sweep moves none. Every other word then joins the class that best explains the classes
+before and after it. Words are told apart by hash slots; only words that share one of
+``SLOTS`` share their class for that reason.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -22,26 +24,26 @@ from pyspark.sql import functions as F
 from trafficlens.llm.common import read_table, stored, texts_as_bytes
 
 END = b""  # stands for the end of a text; no word is empty
-WORDS, SHAPES, CLASSES = 1024, 256, 48
+WORDS, CLASSES, SLOTS = 1279, 48, 1 << 24
 # The most frequent words' counts go to every task; the others' are joined.
 COUNTED_WORDS = 1 << 18
 FLUSH = 500_000
 
 
-def shape(word: bytes) -> int:
-    return (word[-1] * 31 + word[-2:][0]) % SHAPES if word else 0
+def slots_of(words: list[bytes]) -> np.ndarray:
+    return (np.fromiter(map(crc32, words), np.uint32, len(words)) % SLOTS).astype(np.int32)
 
 
 def word_counts(texts: DataFrame) -> DataFrame:
-    """How often each word occurs in the column ``text``, with its shape; each text ends with ``END``."""
+    """How often each word occurs in the column ``text``, with its slot; each text ends with ``END``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts: Counter[bytes] = Counter()
 
         def rows() -> pa.RecordBatch:
             words = list(counts)
-            columns = [pa.array(words, pa.binary()), pa.array(map(shape, words), pa.int32()), pa.array(counts.values(), pa.int64())]
-            return pa.RecordBatch.from_arrays(columns, ["word", "shape", "count"])
+            columns = [pa.array(words, pa.binary()), pa.array(slots_of(words)), pa.array(counts.values(), pa.int64())]
+            return pa.RecordBatch.from_arrays(columns, ["word", "slot", "count"])
 
         for batch in batches:
             for data in texts_as_bytes(batch.column(0)):
@@ -52,8 +54,8 @@ def word_counts(texts: DataFrame) -> DataFrame:
                     counts.clear()
         yield rows()
 
-    parts = texts.select("text").mapInArrow(run, "word binary, shape int, count long")
-    return parts.groupBy("word", "shape").agg(F.sum("count").alias("count"))
+    parts = texts.select("text").mapInArrow(run, "word binary, slot int, count long")
+    return parts.groupBy("word", "slot").agg(F.sum("count").alias("count"))
 
 
 def exchange(pairs: np.ndarray, classes: int = CLASSES, sweeps: int = 10) -> np.ndarray:
@@ -100,15 +102,13 @@ def exchange(pairs: np.ndarray, classes: int = CLASSES, sweeps: int = 10) -> np.
 
 @dataclass
 class ClassModel:
-    """Lookup tables of bounded size; ``counts`` holds the words that are not among the most frequent."""
+    """Lookup tables of bounded size; ``counts`` holds how often each word occurs."""
 
     ids: dict[bytes, int]
     known: np.ndarray  # occurrences of the most frequent words
-    items: np.ndarray  # their items: a word of its own, or its shape
-    classes: np.ndarray
+    classes: np.ndarray  # the class of each slot
     follows: np.ndarray  # log10 probability of a class after a class
-    emits: np.ndarray  # log10 probability of an item in its class
-    spread: np.ndarray  # log10 size of an item, over which its words' counts are spread
+    sizes: np.ndarray  # log10 of a class's occurrences and words, with one for unseen words
     tokens: int
     distinct: int
     counts: DataFrame | None
@@ -117,59 +117,126 @@ class ClassModel:
         return self.__dict__ | {"counts": None}
 
 
-def _sequence(data: bytes, ids: dict[bytes, int]) -> tuple[list[bytes], np.ndarray]:
-    words = [*data.lower().split(), END]
-    return words, np.fromiter((ids.get(w, -1) for w in words), np.int64, len(words))
+def coded(texts: DataFrame) -> DataFrame:
+    """Each text as the packed slots of its words and its end."""
 
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for data in texts_as_bytes(batch.column(0)):
+                yield pa.RecordBatch.from_arrays([pa.array([slots_of([*data.lower().split(), END]).tobytes()], pa.binary())], ["slots"])
 
-def _items(words: list[bytes], found: np.ndarray, items: np.ndarray) -> np.ndarray:
-    out = items[found]
-    rare = np.flatnonzero(found < 0)
-    out[rare] = [WORDS + shape(words[i]) for i in rare]
-    return out
+    return texts.select("text").mapInArrow(run, "slots binary")
 
 
-def train(texts: DataFrame) -> ClassModel:
-    """Learn the model from the column ``text``; every text and word counts."""
-    counts = stored(word_counts(texts), "word-counts")
-    tokens, distinct = counts.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
-    top = counts.orderBy(F.col("word") != END, F.desc("count"), "word").limit(COUNTED_WORDS).toArrow()
-    top = sorted(zip(*(top[c].to_pylist() for c in ("word", "shape", "count")), strict=True), key=lambda r: (r[0] != END, -r[2], r[0]))
-    ids = {word: i for i, (word, _, _) in enumerate(top)} or {END: 0}
-    known = np.array([c for _, _, c in top] or [0])
-    # One spare entry at the end is what position -1, an unlisted word, reads.
-    items = np.array([i if i < WORDS else WORDS + s for i, (_, s, _) in enumerate(top)] + [0] * (1 + (not top)))
-    size = WORDS + SHAPES
-
-    def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _chains(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+    """The slots of each batch of texts in a row; a text begins after an end."""
+    for batch in batches:
+        yield np.frombuffer(b"".join([slots_of([END]).tobytes(), *batch.column(0).to_pylist()]), np.int32)
+
+
+def pair_counts(texts: DataFrame, named: np.ndarray, names: np.ndarray, size: int, rest: int) -> np.ndarray:
+    """How often each name follows each: ``names`` of the slots ``named``, ``rest`` for all others, each below ``size``.
+
+    At most ``size`` squared sums reach the driver, however large the corpus is.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        name = np.full(SLOTS, rest, np.int16)
+        name[named] = names
         total = np.zeros(size * size, np.int64)
-        for batch in batches:
-            chain = [np.zeros(1, np.int64)]  # a text begins after an end
-            for data in texts_as_bytes(batch.column(0)):
-                words, found = _sequence(data, ids)
-                chain.append(_items(words, found, items))
-            chain = np.concatenate(chain)
+        for chain in _chains(batches):
+            chain = name[chain].astype(np.int64)
             total += np.bincount(chain[:-1] * size + chain[1:], minlength=size * size)
         at = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(total[at])], ["pair", "count"])
 
-    # At most size * size sums reach the driver, however large the corpus is.
-    sums = texts.select("text").mapInArrow(pairs, "pair long, count long").groupBy("pair").agg(F.sum("count").alias("count")).toArrow()
+    sums = texts.mapInArrow(run, "pair long, count long").groupBy("pair").agg(F.sum("count").alias("count")).toArrow()
     table = np.zeros(size * size)
     table[sums["pair"].to_numpy()] = sums["count"].to_numpy()
-    table = table.reshape(size, size)
-    classes = exchange(table)
-    member = np.eye(CLASSES)[classes]
-    steps, held = member.T @ table @ member, table.sum(0)
+    return table.reshape(size, size)
+
+
+def joined_classes(texts: DataFrame, core: np.ndarray, classes: np.ndarray, steps: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The slots outside ``core`` and the class that each joins.
+
+    It is the likeliest one, given the classes before and after each occurrence. ``classes`` has
+    those of the core slots and, at its end, that of all other words, which holds until they have their own.
+    """
+    smooth = steps + 0.1
+    # How well each class explains a neighbour's class: first those before it, then those after it.
+    fit = np.vstack([np.log(smooth / smooth.sum(1, keepdims=True)), np.log(smooth / smooth.sum(1, keepdims=True)).T])
+
+    def neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        of = np.full(SLOTS, classes[-1], np.int8)
+        of[core] = classes[:-1]
+        free = np.ones(SLOTS, bool)
+        free[core] = False
+        held: list[np.ndarray] = []
+
+        def rows() -> pa.RecordBatch:
+            key, count = np.unique(np.concatenate([np.empty(0, np.int64), *held]), return_counts=True)
+            held.clear()
+            columns = [(key // (2 * CLASSES)).astype(np.int32), (key % (2 * CLASSES)).astype(np.int32), count]
+            return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["slot", "side", "count"])
+
+        for chain in _chains(batches):
+            chain = chain.astype(np.int64)
+            before, after = chain[:-1], chain[1:]
+            held.append((after * 2 * CLASSES + of[before])[free[after]])
+            held.append((before * 2 * CLASSES + CLASSES + of[after])[free[before]])
+            if sum(map(len, held)) > 8 * FLUSH:
+                yield rows()
+        yield rows()
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sides = batch.column(1)
+            table = np.zeros((len(batch), 2 * CLASSES))
+            at = np.repeat(np.arange(len(batch)), np.diff(sides.offsets.to_numpy()))
+            values = sides.flatten()
+            table[at, values.field("side").to_numpy()] = values.field("count").to_numpy()
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(np.argmax(table @ fit, axis=1).astype(np.int8))], ["slot", "class"])
+
+    sums = texts.mapInArrow(neighbours, "slot int, side int, count long").groupBy("slot", "side").agg(F.sum("count").alias("count"))
+    sides = sums.groupBy("slot").agg(F.collect_list(F.struct("side", "count")).alias("sides"))  # at most 2 * CLASSES entries
+    found = sides.mapInArrow(choose, "slot int, class byte").toArrow()  # at most SLOTS rows of 5 bytes
+    return found["slot"].to_numpy(), found["class"].to_numpy()
+
+
+def train(texts: DataFrame) -> ClassModel:
+    """Learn the model from the column ``text``; every text and word counts."""
+    counts = stored(word_counts(texts), "word-counts")
+    tokens, distinct = counts.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
+    top = counts.orderBy(F.col("word") != END, F.desc("count"), "word").limit(COUNTED_WORDS).toArrow()
+    top = sorted(zip(top["word"].to_pylist(), top["count"].to_pylist(), strict=True), key=lambda r: (r[0] != END, -r[1], r[0]))
+    ids = {word: i for i, (word, _) in enumerate(top)} or {END: 0}
+    known = np.array([c for _, c in top] or [0])
+
+    codes = stored(coded(texts), "coded-texts")
+    core = np.unique(slots_of(list(ids)[:WORDS]))
+    size = len(core) + 1
+    pairs = pair_counts(codes, core, np.arange(len(core)), size, len(core))
+    start = exchange(pairs)
+    member = np.eye(CLASSES)[start]
+    slots, chosen = joined_classes(codes, core, start, member.T @ pairs @ member)
+    # A word never seen is taken for one of the class that most words joined.
+    usual = int(np.bincount(chosen, minlength=CLASSES).argmax()) if len(chosen) else int(start[-1])
+    classes = np.full(SLOTS, usual, np.int8)
+    classes[core], classes[slots] = start[:-1], chosen
+
+    named = np.concatenate([core, slots])
+    steps = pair_counts(codes, named, classes[named], CLASSES, usual)
+
+    def words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = sum((np.bincount(classes[b.column(0).to_numpy()], minlength=CLASSES) for b in batches), np.zeros(CLASSES, np.int64))
+        yield pa.RecordBatch.from_arrays([pa.array(range(CLASSES), pa.int32()), pa.array(total)], ["class", "words"])
+
+    members = np.zeros(CLASSES)
+    for of, n in counts.select("slot").mapInArrow(words, "class int, words long").groupBy("class").agg(F.sum("words")).collect():
+        members[of] = n
     general = (steps.sum(0) + 1) / (steps.sum() + CLASSES)
     follows = (steps + 10 * general) / (steps.sum(1, keepdims=True) + 10)
-    emits = (held + 1) / (member.T @ (held + 1))[classes]
-    # A word of its own takes its whole item; a shape is shared by its words and one unseen.
-    listed = F.col("word").isin([w for w, _, _ in top[:WORDS]])
-    spread = np.ones(size)
-    for s, n, v in counts.where(~listed).groupBy("shape").agg(F.sum("count"), F.count("*")).collect():
-        spread[WORDS + s] = n + v + 1
-    return ClassModel(ids, known, items, classes, np.log10(follows), np.log10(emits), np.log10(spread), tokens, distinct, counts)
+    return ClassModel(ids, known, classes, np.log10(follows), np.log10(steps.sum(0) + members + 1), tokens, distinct, counts)
 
 
 def score(df: DataFrame, model: ClassModel, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -186,14 +253,14 @@ def score(df: DataFrame, model: ClassModel, key: str = "doc_id", text: str = "te
         for batch in batches:
             out = []
             for data in texts_as_bytes(batch.column(1)):
-                words, found = _sequence(data, model.ids)
-                items = _items(words, found, model.items)
-                classes = model.classes[items]
-                log = seen[found]
-                value = model.follows[np.r_[model.classes[0], classes[:-1]], classes].sum() + (model.emits[items] - model.spread[items]).sum()
+                words = [*data.lower().split(), END]
+                found = np.fromiter((model.ids.get(w, -1) for w in words), np.int64, len(words))
+                classes = model.classes[slots_of(words)]
+                log = seen[found].sum()
+                value = model.follows[np.r_[classes[-1], classes[:-1]], classes].sum() - model.sizes[classes].sum()
                 rare = Counter([words[i] for i in np.flatnonzero(found < 0)])
                 known = int(((found >= 0) & (model.known[found] > 0)).sum())
-                out.append((row, len(words), known, log.sum() - len(words) * base, value + log[items >= WORDS].sum(), list(rare), list(rare.values())))
+                out.append((row, len(words), known, log - len(words) * base, value + log, list(rare), list(rare.values())))
                 row += 1
             columns = list(zip(*out, strict=True)) or [()] * 7
             yield pa.RecordBatch.from_arrays([batch.column(0), *(pa.array(c, t) for c, t in zip(columns, kinds, strict=True))], names)
