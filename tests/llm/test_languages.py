@@ -1,4 +1,5 @@
 import os
+import time
 
 from pyspark.sql import functions as F
 
@@ -10,6 +11,13 @@ def test_visible_text():
     assert languages.visible_text(html).split() == ["one", "two", "three"]
 
 
+def test_text_of_long_pages_with_open_markup():
+    began = time.process_time()
+    assert languages.visible_text("<!-- a --><p>b" + "<!-- c" * 100_000).startswith(" ") and languages.visible_text("<" + "a" * 500_000)
+    assert languages.visible_text("x <!-- y --> <!-- z <b>w</b>").split() == ["x", "<!--", "z", "w"]
+    assert time.process_time() - began < 5
+
+
 def test_pages_with_and_without_declaration(spark):
     root = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
     pages = spark.read.parquet(f"{root}/pages.parquet")

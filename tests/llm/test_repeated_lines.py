@@ -66,3 +66,10 @@ def test_passages_that_begin_and_end_inside_lines(spark):
     assert rows[1] == "five\nsix seven\neight"
     for k, text in texts:
         assert rows[k].split() == [w for i, w in enumerate(text.split()) if (k, i) not in gone]
+
+
+def test_rows_that_share_a_key_or_have_none(spark):
+    passage = " ".join(f"p{i}" for i in range(60))
+    rows = [(1, "a " + passage), (1, "b " + passage), (1, "c"), (None, "d " + passage), (None, None), (2, passage + " e")]
+    found = repeated_lines.without_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id or 0, r.text or "") for r in found) == [(0, ""), (0, "d " + passage), (1, "a "), (1, "b "), (1, "c"), (2, "e")]

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -23,14 +24,17 @@ GRAMS = 1 << 14
 # Neighbouring grams repeat each other's evidence, so a text counts as this many at most.
 MOST_GRAMS = 100
 LEAN = 5.0
-TAG = re.compile(r"<!--.*?-->|<(/?)([a-zA-Z]\w*)[^<>]*>", re.S)
+TAG = re.compile(r"<!--.*?-->|<(/?)([a-zA-Z]\w*+)[^<>]*+>", re.S)
+UNCOMMENTED_TAG = re.compile(r"<(/?)([a-zA-Z]\w*+)[^<>]*+>")
 HIDDEN = {"script", "style", "nav", "footer", "aside", "template"}
 
 
 def visible_text(html: str) -> str:
     """The text outside tags, comments, code and navigation."""
     parts, at, hidden = [], 0, None
-    for tag in TAG.finditer(html):
+    # Beyond the last end of a comment, looking for one from every start would take quadratic time.
+    commented = html.rfind("-->") + 3 if "-->" in html else 0
+    for tag in chain(TAG.finditer(html, 0, commented), UNCOMMENTED_TAG.finditer(html, commented)):
         if hidden is None:
             parts.append(html[at : tag.start()])
         name = (tag[2] or "").lower()

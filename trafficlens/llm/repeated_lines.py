@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from trafficlens.llm.common import WORD, read_table, stored
+from trafficlens.llm.common import WORD, numbered, read_table, stored
 
 PASSAGE_WORDS = 50
 # One word in so many is an anchor.
@@ -58,13 +58,8 @@ def _stretches(words, min_words: int) -> F.Column:
     return _with(places, lambda at: F.flatten(F.zip_with(F.concat(F.array(F.lit(-1)), at), F.concat(at, beyond), between)))
 
 
-def repeated_runs(df: DataFrame, key: str = "doc_id", text: str = "text", min_words: int = PASSAGE_WORDS) -> DataFrame:
-    """``key``, ``start`` and ``end`` (words from 0, the end not included) of what repeats ``min_words`` or more earlier words.
-
-    Earlier means a smaller key, or a smaller place in the same text. Runs neither overlap nor touch.
-    Rows need distinct keys; null texts and keys have no runs here.
-    """
-    texts = df.select(F.col(key).alias("key"), F.col(text).alias("text")).where("key IS NOT NULL")
+def _runs(texts: DataFrame, min_words: int) -> DataFrame:
+    """The runs in ``text`` by ``key``, which is a different one in each row and says which text is earlier."""
     long = texts.where(F.length("text") >= 2 * min_words - 1)
     stretches = stored(long.select("key", F.inline(_with(_words("text"), lambda w: F.when(F.size(w) >= min_words, _stretches(w, min_words))))), "stretches")
     shared = stretches.groupBy("mark").count().where("count > 1")
@@ -92,7 +87,23 @@ def repeated_runs(df: DataFrame, key: str = "doc_id", text: str = "text", min_wo
     reached = F.max("high").over(in_text.rowsBetween(Window.unboundedPreceding, -1)) + min_words
     runs = found.withColumn("new", F.coalesce(F.col("low") > reached, F.lit(True)).cast("int")).withColumn("run", F.sum("new").over(in_text.rowsBetween(Window.unboundedPreceding, 0)))
     runs = runs.groupBy("key", "run").agg(F.min("low").alias("start"), (F.max("high") + min_words).alias("end"))
-    return runs.select(F.col("key").alias(key), "start", "end")
+    return runs.select("key", "start", "end")
+
+
+def _numbered_runs(df: DataFrame, key: str, text: str, min_words: int) -> tuple[DataFrame, DataFrame]:
+    """The rows as ``key``, ``text`` and ``row``, and the runs with the ``key`` and ``row`` of theirs."""
+    rows, _ = numbered(df.select(F.col(key).alias("key"), F.col(text).alias("text")))
+    runs = _runs(rows.select(F.struct("key", "row").alias("key"), "text"), min_words)
+    return rows, runs.select("key.key", "key.row", "start", "end")
+
+
+def repeated_runs(df: DataFrame, key: str = "doc_id", text: str = "text", min_words: int = PASSAGE_WORDS) -> DataFrame:
+    """``key``, ``start`` and ``end`` (words from 0, the end not included) of what repeats ``min_words`` or more earlier words.
+
+    Earlier means a smaller key, null being the smallest, or a smaller place in the same text; of rows
+    that share a key, one counts as earlier. A text's runs neither overlap nor touch. Null texts have none.
+    """
+    return _numbered_runs(df, key, text, min_words)[1].select(F.col("key").alias(key), "start", "end")
 
 
 def _without(text, runs) -> F.Column:
@@ -115,16 +126,19 @@ def _without(text, runs) -> F.Column:
 
 
 def without_repeats(df: DataFrame, key: str = "doc_id", text: str = "text", min_words: int = PASSAGE_WORDS) -> DataFrame:
-    """``key``, the text without its repeated runs, and ``removed_lines``, how many lines went whole."""
-    runs = repeated_runs(df, key, text, min_words).groupBy(key).agg(F.array_sort(F.collect_list(F.struct("start", "end"))).alias("runs"))
-    texts = df.select(key, F.col(text).alias("text")).join(runs, key, "left")
+    """``key``, the text without its repeated runs, and ``removed_lines``, how many lines went whole.
+
+    Every row of ``df`` gives one, also where several share a key or have none; null texts stay null.
+    """
+    rows, runs = _numbered_runs(df, key, text, min_words)
+    texts = rows.join(runs.groupBy("row").agg(F.array_sort(F.collect_list(F.struct("start", "end"))).alias("runs")), "row", "left")
     kept = F.when(F.col("runs").isNull(), F.col("text")).otherwise(_without(F.col("text"), F.col("runs")))
 
     def lines(column):
         return F.regexp_count(column, F.lit(rf"[^{BLANKS}][^\n]*"))
 
     removed = F.when(F.col("runs").isNull(), 0).otherwise(lines(F.col("text")) - lines(F.col("kept")))
-    return texts.withColumn("kept", kept).select(key, F.col("kept").alias(text), removed.alias("removed_lines"))
+    return texts.withColumn("kept", kept).select(F.col("key").alias(key), F.col("kept").alias(text), removed.alias("removed_lines"))
 
 
 def deduplicated_documents(spark: SparkSession, root: str) -> DataFrame:
