@@ -34,3 +34,9 @@ def test_stored_records(spark, tmp_path):
     write("c.log.gz", GOOD[2:] + BAD[:1])
     more = stored()
     assert [len(rows) for rows in more] == [4, len(BAD) + 1] and set(records) < set(more[0])
+
+
+def test_lines_are_split_once(spark):
+    lines = spark.createDataFrame([("a.log", 1, "2 - eni-1 - - - - - - - 5 - - OK", None)], "file_key string, line_no int, line string, landed_at timestamp")
+    plan = flow_logs.typed_records(lines).where("valid")._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("split(") == 1

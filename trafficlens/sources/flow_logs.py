@@ -56,6 +56,11 @@ def split_fields(line: Column) -> Column:
     return F.split(F.trim(F.regexp_replace(line, r"\s+", " ")), " ")
 
 
+def whole_number(text: Column) -> Column:
+    """The text as BIGINT when it is digits with an optional minus and fits, else null."""
+    return F.when(text.rlike("^-?[0-9]+$"), text.try_cast("bigint"))
+
+
 # The eleventh white-space separated field when it is an integer of at most 18 digits.
 START_FIELD = r"^\s*(?:\S+\s+){%d}(-?[0-9]{1,18})(?:\s|$)" % START_INDEX
 
@@ -68,13 +73,17 @@ def typed_records(lines: DataFrame) -> DataFrame:
     ``line``, the fields with ``start_time`` and ``end_time`` for the seconds, and ``day``, the UTC day of the start.
     """
     data = lines.where(F.col("line_no") >= 1).select("file_key", "line_no", "line")
-    data = data.join(nodata_files(lines), "file_key", "left_anti").withColumn("f", split_fields(F.col("line")))
+    # Exploded, the fields are read once per line, however often a filter on ``valid`` names them.
+    read = F.transform(F.array(split_fields(F.col("line"))), lambda f: F.struct(f.alias("f"), F.transform(f, whole_number).alias("numbers")))
+    data = data.join(nodata_files(lines), "file_key", "left_anti").select("*", F.inline_outer(read))
     typed, sound = {}, F.size("f") == len(FIELDS)
     for i, name in enumerate(FIELDS):
         text = F.get("f", i)
         value = F.when(text != "-", text)
         if name in INT_FIELDS | LONG_FIELDS:
-            value = F.when(value.rlike("^-?[0-9]+$"), value.try_cast("int" if name in INT_FIELDS else "bigint"))
+            value = F.get("numbers", i)
+            if name in INT_FIELDS:
+                value = value.try_cast("int")
             if name in TIME_FIELDS:
                 value = F.when(value.between(0, TIMESTAMP_SECONDS[1]), F.timestamp_seconds(value))
             sound &= value.isNotNull() if name == "start" else (text == "-") | value.isNotNull()
