@@ -35,3 +35,10 @@ def test_odd_rows(spark):
     found = neighbours.nearest(df.union(df).coalesce(1), df.where("vec_id % 50 = 0")).collect()
     assert {(r.query_id, r.rank, r.vec_id) for r in found} == expected(rows, [0, 50, 100, 150])
     assert len(found) == 16 and neighbours.nearest(df.limit(0), df).count() == 0 == neighbours.nearest(df, df.limit(0)).count()
+
+
+def test_queries_are_not_broadcast(spark):
+    df = spark.createDataFrame([(i, [1.0, float(i)]) for i in range(4)], "vec_id long, embedding array<double>")
+    found = neighbours.nearest(df, df.where("vec_id < 2"), 1)
+    assert found.count() == 2
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()

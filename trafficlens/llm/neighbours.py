@@ -132,7 +132,8 @@ def nearest(df: DataFrame, queries: DataFrame, k: int = 5, key: str = "vec_id",
                 arrays = search_block(np.frombuffer(ids, np.int64), np.frombuffer(vectors).reshape(-1, size), np.frombuffer(query_ids, np.int64), np.frombuffer(asked).reshape(-1, size), k)
                 yield pa.RecordBatch.from_arrays(list(map(pa.array, arrays)), ["query_id", "vec_id", "score"])
 
-    met = blocks.join(asked, ["size", "lot"]).select("size", "ids", "vectors", "query_ids", "queries")
+    # Every lot holds all queries, so a broadcast would bring many times their size through the driver.
+    met = blocks.join(asked.hint("merge"), ["size", "lot"]).select("size", "ids", "vectors", "query_ids", "queries")
     found = met.mapInArrow(search, "query_id long, vec_id long, score double").distinct()
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
