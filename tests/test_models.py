@@ -172,3 +172,19 @@ def test_levelwise_forest_builds_valid_trees():
         assert np.all(left_hi <= tree.cut[inner]) and np.all(right_lo > tree.cut[inner])
         assert np.allclose(tree.lo[~inner], tree.hi[~inner])
     assert trees[-1].size == 1 and trees[-1].mass[0] == 5
+
+
+def test_quantiles_do_not_depend_on_series_rolled_out_together(spark):
+    past = [("a", i, 50.0 + i % 5) for i in range(40)] + [("b", i, 9.0 + i % 3) for i in range(25)]
+    at = F.timestamp_seconds(F.col("i") * 300).alias("ts")
+    df = spark.createDataFrame(past, "service string, i long, value double").select("service", at, "value")
+    ahead = spark.createDataFrame([("a", i) for i in range(40, 60)] + [("b", i) for i in range(25, 37)], "service string, i long")
+    ahead = ahead.select("service", at, F.lit(0).alias("is_holiday"), F.lit(1).alias("is_weekend"))
+    names = [f"lag_{lag}" for lag in forecast.DEFAULT_LAGS] + ["is_holiday", "is_weekend"]
+    coef = spark.createDataFrame([(names, [0.5, 0.3, 0.1, 0.1, 0.0, 0.05], 0.02)], "features array<string>, coefficients array<double>, intercept double")
+    stats = spark.createDataFrame([("a", 50.0, 0.1), ("b", 9.0, 0.2)], "service string, scale double, sigma double")
+    both = forecast.forecast_quantiles(df, ahead, coef, stats, keys=["service"]).coalesce(1)
+    assert both._jdf.queryExecution().optimizedPlan().toString().count("FlatMapGroupsInPandas") == 0
+    alone = [forecast.forecast_quantiles(df.where(F.col("service") == s), ahead, coef, stats, keys=["service"]) for s in "ab"]
+    assert sorted(both.collect()) == sorted(alone[0].collect() + alone[1].collect())
+    assert both.count() == 3 * (20 + 12)
