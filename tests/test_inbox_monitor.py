@@ -37,3 +37,12 @@ def test_raw_files_as_landed_lines(spark, scratch):
 def test_stationarity_without_enough_values():
     assert forecast.adf_statistic(range(12)) is None
     assert forecast.adf_statistic([3.0] * 200) is None
+
+
+def test_small_series_take_one_copy_of_their_forest(spark, scratch):
+    series_file(scratch, "inbox/a/2019/01/01/data-1.csv", "", 100)
+    lines = ib.read_inbox_files(spark, scratch)
+    scored = inbox.score_files(lines, inbox.train_source_forests(lines, trees=10, sample_size=32))
+    plan = scored._jdf.queryExecution().analyzed().toString()
+    assert "greatest(1, cast(ceil" in plan.lower() or "greatest(cast(1 as bigint), ceil" in plan.lower()
+    assert [r.value for r in scored.collect()] == [900.0]

@@ -50,8 +50,9 @@ def train_source_forests(lines: DataFrame, trees: int = 100, sample_size: int =
 def score_files(lines: DataFrame, forests: DataFrame, k: float = 3.0) -> DataFrame:
     """Scored points of the series files in ``lines`` with per-file cutoff, flag and latest report."""
     rows = series_points(lines)
+    # Each bucket gets a copy of its series' forest, which is larger than a day's files: one will do until a series is large.
     scored = forest.score_cut_forest(rows.select(*SERIES, "file_key", "line_no", "ts", "value", "id", "features"),
-                                     forests, "features", "id", keys=SERIES)
+                                     forests, "features", "id", keys=SERIES, buckets=1)
     cut = detect.sigma_cutoffs(scored, ["file_key"], "score", k, 0)
     flagged = scored.join(cut, "file_key").withColumn("is_anomaly", F.col("score") > F.col("cutoff"))
     latest_w = Window.partitionBy("file_key").orderBy(F.col("ts").desc(), F.col("score").desc(), F.col("line_no"))
