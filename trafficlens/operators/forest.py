@@ -126,15 +126,16 @@ def build_forest(samples: Sequence[np.ndarray], rng: np.random.Generator) -> lis
     Each level handles every open node of every tree with a few array operations:
     the open nodes' points sit in contiguous segments of one index array, bounding
     boxes come from ``reduceat``, the cut dimension is drawn with probability
-    proportional to its range and the cut uniformly within it, and one stable sort
-    splits every segment into its two children. The trees follow the same
+    proportional to its range and the cut uniformly within it, and every segment is
+    parted in place into its two children. The trees follow the same
     construction as :func:`build_tree`.
     """
     sizes = np.asarray([len(s) for s in samples], dtype=np.int64)
     if len(sizes) == 0 or sizes.min() == 0:
         raise ValueError("every tree needs at least one point")
-    pts = np.vstack([np.asarray(s, dtype=np.float64) for s in samples])
-    n, d = pts.shape
+    # One row per dimension: numpy is several times faster along long rows than across short ones.
+    pts = np.ascontiguousarray(np.vstack([np.asarray(s, dtype=np.float64) for s in samples]).T)
+    d, n = pts.shape
     cap = 2 * n
     n_dim = np.full(cap, -1, dtype=np.int64)
     n_cut = np.zeros(cap)
@@ -151,22 +152,22 @@ def build_forest(samples: Sequence[np.ndarray], rng: np.random.Generator) -> lis
     seg_node = np.arange(len(samples), dtype=np.int64)
     while len(seg_node):
         starts = np.concatenate([[0], np.cumsum(mass)[:-1]])
-        block = pts[live]
-        lo = np.minimum.reduceat(block, starts, axis=0)
-        hi = np.maximum.reduceat(block, starts, axis=0)
-        n_mass[seg_node], n_lo[seg_node], n_hi[seg_node] = mass, lo, hi
+        block = pts.take(live, axis=1)
+        lo = np.minimum.reduceat(block, starts, axis=1)
+        hi = np.maximum.reduceat(block, starts, axis=1)
+        n_mass[seg_node], n_lo[seg_node], n_hi[seg_node] = mass, lo.T, hi.T
         span = hi - lo
-        total = span.sum(axis=1)
+        total = span.sum(axis=0)
         split = (mass > 1) & (total > 0)
         idx = np.nonzero(split)[0]
         k = len(idx)
         if k == 0:
             break
-        cum = np.cumsum(span[idx], axis=1)
+        cum = np.cumsum(span[:, idx], axis=0)
         draw = (1.0 - rng.random(k)) * total[idx]
-        dim = np.minimum((cum < draw[:, None]).sum(axis=1), d - 1)
+        dim = np.minimum((cum < draw).sum(axis=0), d - 1)
         # Below the upper bound even between neighbouring floats, so that no side is empty.
-        cut = np.minimum(lo[idx, dim] + rng.random(k) * span[idx, dim], np.nextafter(hi[idx, dim], lo[idx, dim]))
+        cut = np.minimum(lo[dim, idx] + rng.random(k) * span[dim, idx], np.nextafter(hi[dim, idx], lo[dim, idx]))
         parents = seg_node[idx]
         left_ids = used + 2 * np.arange(k)
         n_dim[parents], n_cut[parents] = dim, cut
@@ -174,17 +175,19 @@ def build_forest(samples: Sequence[np.ndarray], rng: np.random.Generator) -> lis
         n_tree[left_ids] = n_tree[parents]
         n_tree[left_ids + 1] = n_tree[parents]
         used += 2 * k
-        # Keep the points of splitting segments and order each segment left side first.
-        rank = np.full(len(seg_node), -1)
-        rank[idx] = np.arange(k)
-        seg_of = np.repeat(np.arange(len(seg_node)), mass)
-        keep = split[seg_of]
-        kept = live[keep]
-        r = rank[seg_of[keep]]
-        side = pts[kept, dim[r]] > cut[r]
-        live = kept[np.lexsort((side, r))]
+        # Keep the points of splitting segments and move each segment's left side to its front.
+        kept = live[np.repeat(split, mass)]
+        mass = mass[idx]
+        r = np.repeat(np.arange(k), mass)
+        side = pts.ravel().take(dim[r] * n + kept) > cut[r]
         n_r = np.bincount(r[side], minlength=k)
-        mass = np.column_stack([mass[idx] - n_r, n_r]).ravel()
+        rights = np.cumsum(side) - side
+        before = np.cumsum(n_r) - n_r
+        to_left = np.arange(len(kept)) - rights + before[r]
+        to_right = (np.cumsum(mass) - n_r - before)[r] + rights
+        live = np.empty_like(kept)
+        live[np.where(side, to_right, to_left)] = kept
+        mass = np.column_stack([mass - n_r, n_r]).ravel()
         seg_node = np.column_stack([left_ids, left_ids + 1]).ravel()
     trees = []
     order = np.argsort(n_tree[:used], kind="stable")
@@ -210,51 +213,52 @@ def score_tree(tree: Tree, x: np.ndarray, attribution: bool = False, start: np.n
     The walk is level by level over the rows still inside the tree, kept in
     compact working arrays; a row's results are written out when it reaches a leaf.
     """
-    x = np.asarray(x, dtype=np.float64)
-    n, d = x.shape
+    # Boxes, points and contributions have one row per dimension, along which numpy is fast.
+    xa = np.ascontiguousarray(np.asarray(x, dtype=np.float64).T)
+    d, n = xa.shape
+    boxes_lo, boxes_hi = np.ascontiguousarray(tree.lo.T), np.ascontiguousarray(tree.hi.T)
     score_out = np.zeros(n)
-    high_out = np.zeros((n, d)) if attribution else None
-    low_out = np.zeros((n, d)) if attribution else None
+    high_out = np.zeros((d, n)) if attribution else None
+    low_out = np.zeros((d, n)) if attribution else None
     # Working state of the active rows: row id, node, reach probability, score so far,
     # largest sibling/own mass ratio of the ancestors and the sibling where it peaks.
     row = np.arange(n)
     node = np.zeros(n, dtype=np.int64) if start is None else np.asarray(start, dtype=np.int64).copy()
-    xa = x
     reach = np.ones(n)
     score = np.zeros(n)
     disp = np.zeros(n)
     best_sib = np.full(n, -1, dtype=np.int64)
     sib_mass = np.zeros(n)
     sib = np.zeros(n, dtype=np.int64)
-    high = np.zeros((n, d)) if attribution else None
-    low = np.zeros((n, d)) if attribution else None
+    high = np.zeros((d, n)) if attribution else None
+    low = np.zeros((d, n)) if attribution else None
     depth = 0
     while len(row):
-        lo, hi = tree.lo[node], tree.hi[node]
-        mass = tree.mass[node]
+        lo, hi = boxes_lo.take(node, axis=1), boxes_hi.take(node, axis=1)
+        mass = tree.mass.take(node)
         if depth > 0:
             term = sib_mass / (mass + 1.0)
-            better = term > disp
-            disp = np.where(better, term, disp)
-            best_sib = np.where(better, sib, best_sib)
+            if attribution:
+                np.copyto(best_sib, sib, where=term > disp)
+            np.maximum(disp, term, out=disp)
         new_lo = np.minimum(lo, xa)
         new_hi = np.maximum(hi, xa)
-        ext_low = lo - new_lo
-        ext_high = new_hi - hi
-        full = (new_hi - new_lo).sum(axis=1)
-        grow = ext_low.sum(axis=1) + ext_high.sum(axis=1)
-        with np.errstate(invalid="ignore", divide="ignore"):
-            p_sep = np.where(full > 0, grow / full, 0.0)
-        codisp = np.maximum(mass, disp)
-        gain = reach * p_sep * codisp
+        ext_low = np.subtract(lo, new_lo, out=lo)
+        ext_high = np.subtract(new_hi, hi, out=hi)
+        full = np.subtract(new_hi, new_lo, out=new_hi).sum(axis=0)
+        grow = ext_low.sum(axis=0) + ext_high.sum(axis=0)
+        p_sep = np.divide(grow, full, out=np.zeros(len(row)), where=full > 0)
+        gain = reach * p_sep * np.maximum(mass, disp)
         score += gain
         if attribution:
-            with np.errstate(invalid="ignore", divide="ignore"):
-                share = np.where(grow[:, None] > 0, 1.0 / grow[:, None], 0.0)
-            high += gain[:, None] * ext_high * share
-            low += gain[:, None] * ext_low * share
+            share = np.divide(1.0, grow, out=np.zeros(len(row)), where=grow > 0)
+            for total, ext in ((high, ext_high), (low, ext_low)):
+                ext *= gain
+                ext *= share
+                total += ext
         reach *= 1.0 - p_sep
-        is_leaf = tree.dim[node] < 0
+        dim = tree.dim.take(node)
+        is_leaf = dim < 0
         # At a leaf the point either was separated above (p_sep = 1 for a distinct
         # point) or equals the leaf's point and joins it: displacement of the path.
         if is_leaf.any():
@@ -265,31 +269,31 @@ def score_tree(tree: Tree, x: np.ndarray, attribution: bool = False, start: np.n
                 # Credit the path displacement to the sides on which the point lies
                 # outside the sibling box where that displacement peaks.
                 sb = np.maximum(best_sib[f], 0)
-                xl = xa[f]
-                above = np.maximum(xl - tree.hi[sb], 0.0)
-                below = np.maximum(tree.lo[sb] - xl, 0.0)
-                dist = above.sum(axis=1) + below.sum(axis=1)
+                xl = xa.take(f, axis=1)
+                above = np.maximum(xl - boxes_hi.take(sb, axis=1), 0.0)
+                below = np.maximum(boxes_lo.take(sb, axis=1) - xl, 0.0)
+                dist = above.sum(axis=0) + below.sum(axis=0)
                 has = (dist > 0) & (best_sib[f] >= 0)
                 with np.errstate(invalid="ignore", divide="ignore"):
-                    w_hi = np.where(has[:, None], above / dist[:, None], 1.0 / d)
-                    w_lo = np.where(has[:, None], below / dist[:, None], 0.0)
-                high_out[row[f]] = high[f] + part[:, None] * w_hi
-                low_out[row[f]] = low[f] + part[:, None] * w_lo
-            keep = ~is_leaf
-            row, node, xa, reach, score, disp, best_sib = (row[keep], node[keep], xa[keep], reach[keep],
-                                                           score[keep], disp[keep], best_sib[keep])
+                    w_hi = np.where(has, above / dist, 1.0 / d)
+                    w_lo = np.where(has, below / dist, 0.0)
+                high_out[:, row[f]] = high.take(f, axis=1) + part * w_hi
+                low_out[:, row[f]] = low.take(f, axis=1) + part * w_lo
+            keep = np.nonzero(~is_leaf)[0]
+            row, node, dim, reach, score, disp, best_sib = (
+                a.take(keep) for a in (row, node, dim, reach, score, disp, best_sib))
+            xa = xa.take(keep, axis=1)
             if attribution:
-                high, low = high[keep], low[keep]
+                high, low = high.take(keep, axis=1), low.take(keep, axis=1)
         if len(row):
-            go_left = xa[np.arange(len(row)), tree.dim[node]] <= tree.cut[node]
-            left, right = tree.left[node], tree.right[node]
-            child = np.where(go_left, left, right)
+            go_left = xa.ravel().take(dim * len(row) + np.arange(len(row))) <= tree.cut.take(node)
+            left, right = tree.left.take(node), tree.right.take(node)
             sib = np.where(go_left, right, left)
-            sib_mass = tree.mass[sib]
-            node = child
+            sib_mass = tree.mass.take(sib)
+            node = np.where(go_left, left, right)
         depth += 1
     if attribution:
-        return score_out, high_out, low_out
+        return score_out, high_out.T, low_out.T
     return score_out
 
 
@@ -304,7 +308,7 @@ def stack_trees(trees: Sequence[Tree]) -> tuple[Tree, np.ndarray]:
 
     stacked = Tree(np.concatenate([t.dim for t in trees]), np.concatenate([t.cut for t in trees]),
                    children("left"), children("right"), np.concatenate([t.mass for t in trees]),
-                   np.vstack([t.lo for t in trees]), np.vstack([t.hi for t in trees]))
+                   np.asfortranarray(np.vstack([t.lo for t in trees])), np.asfortranarray(np.vstack([t.hi for t in trees])))
     return stacked, roots
 
 
