@@ -34,6 +34,20 @@ def test_forest_scores_from_the_third_record_and_never_twice():
     assert state.process(late) == []
 
 
+def test_records_offered_together_fill_the_reservoirs_like_single_ones():
+    points = np.random.default_rng(2).random((100, len(FEATURES)))
+    together, single = (SourceForest("a", 10, 16, len(FEATURES), 50.0, 16, 0) for _ in range(2))
+    for i in range(0, 100, 40):
+        together.offer(points[i : i + 40])
+    for point in points:
+        single.offer(point[None])
+    assert together.counter == single.counter == 100
+    for tree in range(10):
+        kept = [sorted(zip(f.keys[tree], map(tuple, f.points[tree]))) for f in (together, single)]
+        assert kept[0] == kept[1] and len(set(kept[0])) == 16
+        assert {point for _, point in kept[0]} <= set(map(tuple, points))
+
+
 def test_forest_of_neighbouring_floats():
     points = np.array([[0.1], [np.nextafter(0.1, 1)]])
     for seed in range(50):

@@ -110,64 +110,59 @@ class SourceForest:
         self.snapshot_at = self.counter
         self._forest = None
 
+    def next_due(self) -> int:
+        """The record count of the next rebuild: 2, 4, 8, ... at first, then every multiple of ``refresh``."""
+        n = self.counter
+        return (n // self.refresh + 1) * self.refresh if n >= self.refresh else min(max(2, 1 << n.bit_length()), self.refresh)
+
     def due(self) -> bool:
-        """Whether to rebuild: after 2, 4, 8, ... records at first, then every ``refresh`` records."""
+        """Whether the forest is to be rebuilt before the next record."""
         n = self.counter
         return n % self.refresh == 0 if n >= self.refresh else n >= 2 and n & (n - 1) == 0
 
     def offer(self, x: np.ndarray) -> None:
-        rng = np.random.default_rng([self.seed, self.key_seed, self.counter, 7])
-        u = rng.random(self.trees)
-        log_key = np.log(np.maximum(u, 1e-300)) * np.exp(-self.counter / self.time_decay)
-        slot = np.argmin(self.keys, axis=1)
-        current = self.keys[np.arange(self.trees), slot]
-        take = log_key > current
-        rows = np.nonzero(take)[0]
-        self.keys[rows, slot[rows]] = log_key[rows]
-        self.points[rows, slot[rows]] = x
+        """Offer the next records to every reservoir, which keeps those with the largest keys."""
+        counts = range(self.counter, self.counter + len(x))
+        u = np.array([np.random.default_rng([self.seed, self.key_seed, n, 7]).random(self.trees) for n in counts])
+        log_keys = np.log(np.maximum(u, 1e-300)) * np.exp(-np.array(counts) / self.time_decay)[:, None]
+        keys = np.hstack([self.keys, log_keys.T])
+        best = np.argpartition(keys, len(x), axis=1)[:, len(x):]
+        tree, new = np.nonzero(best >= self.sample_size)
+        points = np.take_along_axis(self.points, np.minimum(best, self.sample_size - 1)[:, :, None], axis=1)
+        points[tree, new] = x[best[tree, new] - self.sample_size]
+        self.keys, self.points = np.take_along_axis(keys, best, axis=1), points
+        self.counter += len(x)
 
     def process(self, batch: pd.DataFrame) -> list[dict]:
         """Score and absorb a batch. Records between two refresh points share one forest,
-        so they are scored together in one vectorised pass; the reservoir offers stay in
-        record order."""
+        so they are scored, and then offered to the reservoirs, together."""
         out: list[dict] = []
-        pending: list[tuple] = []
         batch = batch.sort_values(["arrival_at", "record_id"])
-        seen = set(self.seen.tolist())
-
-        def flush():
-            if not pending:
-                return
-            x = np.array([p[1] for p in pending])
+        batch = batch[~(batch["dateminute"].duplicated() | batch["dateminute"].isin(self.seen))]
+        # One number per minute of the source's life: about 4 MB a year before compression.
+        self.seen = np.union1d(self.seen, batch["dateminute"].to_numpy(np.int64))
+        points = batch[list(FEATURES)].to_numpy(np.float64)
+        done = 0
+        while done < len(batch):
+            if self.due():
+                self.take_snapshot()
+            x = points[done : done + self.next_due() - self.counter]
             forest = self.forest()
+            scores, explanations = [None] * len(x), [[] for _ in x]
             if forest:
-                s, hi, lo = score_forest(forest, x, attribution=True)
-            else:
-                s, hi, lo = None, None, None
-            for i, (row, _, seq) in enumerate(pending):
-                expl = [{"feature": n, "contribution": float(hi[i, j] + lo[i, j]),
-                         "direction": "HIGH" if hi[i, j] >= lo[i, j] else "LOW"}
-                        for j, n in enumerate(FEATURE_NAMES)] if forest else []
-                out.append({"dateminute": int(row.dateminute), "seq": seq, "record_id": row.record_id,
+                score, high, low = score_forest(forest, x, attribution=True)
+                scores = score.tolist()
+                explanations = [
+                    [{"feature": name, "contribution": value, "direction": "HIGH" if up else "LOW"}
+                     for name, value, up in zip(FEATURE_NAMES, *parts)]
+                    for parts in zip((high + low).tolist(), (high >= low).tolist())]
+            rows = batch.iloc[done : done + len(x)]
+            for i, row in enumerate(rows.itertuples(index=False)):
+                out.append({"dateminute": int(row.dateminute), "seq": self.counter + i + 1, "record_id": row.record_id,
                             "arrival_at": row.arrival_at, "number_of_requests": int(row.number_of_requests),
-                            "weekday_id": int(row.weekday_id), "score": float(s[i]) if forest else None, "explanation": expl})
-            pending.clear()
-
-        for row in batch.itertuples(index=False):
-            dm = int(row.dateminute)
-            if dm in seen:
-                continue
-            seen.add(dm)
-            if self.due():
-                flush()
-                self.take_snapshot()
-            x = np.array([float(getattr(row, f)) for f in FEATURES])
-            pending.append((row, x, self.counter + 1))
+                            "weekday_id": int(row.weekday_id), "score": scores[i], "explanation": explanations[i]})
             self.offer(x)
-            self.counter += 1
-        flush()
-        # One number per minute of the source's life: about 4 MB a year before compression.
-        self.seen = np.array(sorted(seen), dtype=np.int64)
+            done += len(x)
         return out
 
 
