@@ -1,3 +1,4 @@
+import os
 import random
 
 from trafficlens.llm import repeated_lines
@@ -73,3 +74,12 @@ def test_rows_that_share_a_key_or_have_none(spark):
     rows = [(1, "a " + passage), (1, "b " + passage), (1, "c"), (None, "d " + passage), (None, None), (2, passage + " e")]
     found = repeated_lines.without_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert sorted((r.doc_id or 0, r.text or "") for r in found) == [(0, ""), (0, "d " + passage), (1, "a "), (1, "b "), (1, "c"), (2, "e")]
+
+
+def test_stretches_do_not_stay_on_disk(spark):
+    root = spark.conf.get("spark.checkpoint.dir")
+    before = set(os.listdir(root))
+    df = spark.createDataFrame([(i, " ".join(f"p{j}" for j in range(60))) for i in range(3)], "doc_id long, text string")
+    assert repeated_lines.repeated_runs(df).count() == 2
+    made = set(os.listdir(root)) - before
+    assert any(name.startswith("met-") for name in made) and not any(name.startswith("stretches-") for name in made)

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from trafficlens.llm.common import WORD, numbered, read_table, stored
+from trafficlens.llm.common import WORD, numbered, read_table, stored, stored_for_now
 
 PASSAGE_WORDS = 50
 # One word in so many is an anchor.
@@ -61,9 +61,10 @@ def _stretches(words, min_words: int) -> F.Column:
 def _runs(texts: DataFrame, min_words: int) -> DataFrame:
     """The runs in ``text`` by ``key``, which is a different one in each row and says which text is earlier."""
     long = texts.where(F.length("text") >= 2 * min_words - 1)
-    stretches = stored(long.select("key", F.inline(_with(_words("text"), lambda w: F.when(F.size(w) >= min_words, _stretches(w, min_words))))), "stretches")
-    shared = stretches.groupBy("mark").count().where("count > 1")
-    met = stored(stretches.join(shared, "mark", "left_semi"), "met")
+    stretches = long.select("key", F.inline(_with(_words("text"), lambda w: F.when(F.size(w) >= min_words, _stretches(w, min_words)))))
+    with stored_for_now(stretches, "stretches") as stretches:
+        shared = stretches.groupBy("mark").count().where("count > 1")
+        met = stored(stretches.join(shared, "mark", "left_semi"), "met")
 
     place = F.struct("key", "low", "high")
     contents = stored(met.groupBy("mark", "content").agg(F.min(place).alias("first"), F.count("*").alias("times")), "contents")
