@@ -83,3 +83,13 @@ def test_stretches_do_not_stay_on_disk(spark):
     assert repeated_lines.repeated_runs(df).count() == 2
     made = set(os.listdir(root)) - before
     assert any(name.startswith("met-") for name in made) and not any(name.startswith("stretches-") for name in made)
+
+
+def test_windows_do_not_stay_on_disk(spark):
+    root = spark.conf.get("spark.checkpoint.dir")
+    before = set(os.listdir(root))
+    texts = [" ".join("x" if j == 10 * i else f"p{j}" for j in range(120)) for i in range(3)]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert found(df, 50) == expected(list(enumerate(texts)), 50) != set()
+    made = set(os.listdir(root)) - before
+    assert any(name.startswith("later-") for name in made) and not any(name.startswith("windows-") for name in made)

@@ -19,12 +19,27 @@ PASSAGE_WORDS = 50
 # One word in so many is an anchor.
 RARE = 12
 BLANKS = r"\x20\x09-\x0D"
+# Letters that stand for a word when texts are compared.
+CODE = 16
+# Tables of hashes are compared in so many turns, which divides the data shuffled at once.
+TURNS = 4
 # A word with the blanks before it and those after it in its line, or the blanks that end a text.
 PIECE = rf"[{BLANKS}]*[^{BLANKS}]+[\x20\x09\x0B-\x0D]*|[{BLANKS}]+"
 
 
-def _words(text) -> F.Column:
-    return F.regexp_extract_all(text, F.lit(WORD), F.lit(0))
+def _hashes(text) -> F.Column:
+    """A hash of each word of a text, without its sign."""
+    return F.transform(F.regexp_extract_all(text, F.lit(WORD), F.lit(0)), lambda w: F.xxhash64(w).bitwiseOR(F.lit(-(2**63))))
+
+
+def _codes(hashes) -> F.Column:
+    """The hashes in a row, ``CODE`` letters each: any part is found by its place and hashed in one go."""
+    return F.array_join(F.transform(hashes, lambda h: F.hex(h)), "").cast("binary")
+
+
+def _part(codes, start, words) -> F.Column:
+    """A hash of so many ``words`` from ``start`` on."""
+    return F.xxhash64(F.substring(codes, start * CODE + 1, words * CODE))
 
 
 def _with(value, body) -> F.Column:
@@ -32,39 +47,51 @@ def _with(value, body) -> F.Column:
     return F.flatten(F.transform(F.array(value), body))
 
 
-def _stretches(words, min_words: int) -> F.Column:
+def _stretches(hashes, min_words: int) -> F.Column:
     """The stretches of a text: the first and last of their windows, and hashes of the anchor's words and of all."""
     reach = max(1, min_words * 5 // 6)  # an anchor is one of so many words at the start of a window
-    last = F.size(words) - min_words
+    last = F.size(hashes) - min_words
+
+    def stretches(codes, at):
+        def stretch(anchor, low, high):
+            return F.struct(
+                _part(codes, anchor, F.lit(min_words - reach + 1)).alias("mark"),
+                _part(codes, low, high - low + min_words).alias("content"),
+                low.alias("low"),
+                high.alias("high"),
+            )
+
+        def between(before, anchor):
+            """Windows that begin after one rare word and up to the next."""
+            low, high = F.greatest(before + 1, anchor - reach + 1), F.least(anchor, last)
+            near = F.when(low <= high, F.array(stretch(anchor, low, high)))
+            end = F.least(anchor - reach, last)
+            far = F.when(before < end, F.transform(F.sequence(before + 1, end), lambda i: stretch(i + reach - 1, i, i)))
+            return F.coalesce(F.flatten(F.array(near, far)), near, far, F.array())
 
-    def stretch(anchor, low, high):
-        return F.struct(
-            F.xxhash64(F.slice(words, anchor + 1, min_words - reach + 1)).alias("mark"),
-            F.xxhash64(F.slice(words, low + 1, high - low + min_words)).alias("content"),
-            low.alias("low"),
-            high.alias("high"),
-        )
+        return F.flatten(F.zip_with(F.concat(F.array(F.lit(-1)), at), F.concat(at, beyond), between))
 
-    def between(before, anchor):
-        """Windows that begin after one rare word and up to the next."""
-        low, high = F.greatest(before + 1, anchor - reach + 1), F.least(anchor, last)
-        near = F.when(low <= high, F.array(stretch(anchor, low, high)))
-        end = F.least(anchor - reach, last)
-        far = F.when(before < end, F.transform(F.sequence(before + 1, end), lambda i: stretch(i + reach - 1, i, i)))
-        return F.concat(F.coalesce(near, F.array()), F.coalesce(far, F.array()))
+    places = F.filter(F.transform(hashes, lambda h, i: F.when(F.pmod(h, F.lit(RARE)) == 0, i)), lambda i: i.isNotNull())
+    beyond = F.array(F.size(hashes) + reach)
+    return _with(_codes(hashes), lambda codes: _with(places, lambda at: stretches(codes, at)))
 
-    places = F.filter(F.transform(words, lambda w, i: F.when(F.pmod(F.xxhash64(w), F.lit(RARE)) == 0, i)), lambda i: i.isNotNull())
-    beyond = F.array(F.size(words) + reach)
-    return _with(places, lambda at: F.flatten(F.zip_with(F.concat(F.array(F.lit(-1)), at), F.concat(at, beyond), between)))
+
+def _turns(df: DataFrame, column: str) -> list[DataFrame]:
+    """The rows in ``TURNS`` parts; those with the same hash in ``column`` share one."""
+    return [df.where(F.pmod(column, F.lit(TURNS)) == turn) for turn in range(TURNS)]
 
 
 def _runs(texts: DataFrame, min_words: int) -> DataFrame:
     """The runs in ``text`` by ``key``, which is a different one in each row and says which text is earlier."""
     long = texts.where(F.length("text") >= 2 * min_words - 1)
-    stretches = long.select("key", F.inline(_with(_words("text"), lambda w: F.when(F.size(w) >= min_words, _stretches(w, min_words)))))
+    stretches = long.select("key", F.inline(_with(_hashes("text"), lambda h: F.when(F.size(h) >= min_words, _stretches(h, min_words)))))
     with stored_for_now(stretches, "stretches") as stretches:
-        shared = stretches.groupBy("mark").count().where("count > 1")
-        met = stored(stretches.join(shared, "mark", "left_semi"), "met")
+
+        def shared(part):
+            return part.join(part.groupBy("mark").count().where("count > 1"), "mark", "left_semi")
+
+        first, *more = map(shared, _turns(stretches, "mark"))
+        met = stored(first, "met", *more)
 
     place = F.struct("key", "low", "high")
     contents = stored(met.groupBy("mark", "content").agg(F.min(place).alias("first"), F.count("*").alias("times")), "contents")
@@ -74,21 +101,27 @@ def _runs(texts: DataFrame, min_words: int) -> DataFrame:
     several = contents.groupBy("mark").count().where("count > 1")
     parts = contents.join(several, "mark", "left_semi").select("first.*").groupBy("key").agg(F.collect_list(F.struct("low", "high")).alias("parts"))
 
-    def windows(words):
+    def windows(codes):
         each = F.flatten(F.transform("parts", lambda p: F.sequence(p["low"], p["high"])))
-        return F.transform(each, lambda i: F.struct(F.xxhash64(F.slice(words, i + 1, min_words)).alias("content"), i.alias("low")))
+        return F.transform(each, lambda i: F.struct(_part(codes, i, F.lit(min_words)).alias("content"), i.alias("low")))
+
+    single = long.join(parts, "key").select("key", F.inline(_with(_codes(_hashes("text")), windows)))
+    with stored_for_now(single, "windows") as single:
+
+        def again(part):
+            place = F.struct("key", "low")
+            first = part.groupBy("content").agg(F.min(place).alias("first"), F.count("*").alias("times")).where("times > 1")
+            return part.join(first, "content").where(place > F.col("first")).select("key", "low", F.col("low").alias("high"))
 
-    single = stored(long.join(parts, "key").select("key", F.inline(_with(_words("text"), windows))), "windows")
-    place = F.struct("key", "low")
-    first = single.groupBy("content").agg(F.min(place).alias("first"), F.count("*").alias("times")).where("times > 1")
-    later = single.join(first, "content").where(place > F.col("first"))
+        first, *more = map(again, _turns(single, "content"))
+        later = stored(first, "later", *more)
 
-    found = whole.select("key", "low", "high").union(later.select("key", "low", F.col("low").alias("high")))
+    found = whole.select("key", "low", "high").union(later)
     in_text = Window.partitionBy("key").orderBy("low", "high")
     reached = F.max("high").over(in_text.rowsBetween(Window.unboundedPreceding, -1)) + min_words
     runs = found.withColumn("new", F.coalesce(F.col("low") > reached, F.lit(True)).cast("int")).withColumn("run", F.sum("new").over(in_text.rowsBetween(Window.unboundedPreceding, 0)))
     runs = runs.groupBy("key", "run").agg(F.min("low").alias("start"), (F.max("high") + min_words).alias("end"))
-    return runs.select("key", "start", "end")
+    return stored(runs.select("key", "start", "end"), "runs")
 
 
 def _numbered_runs(df: DataFrame, key: str, text: str, min_words: int) -> tuple[DataFrame, DataFrame]:
