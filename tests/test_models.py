@@ -188,3 +188,13 @@ def test_quantiles_do_not_depend_on_series_rolled_out_together(spark):
     alone = [forecast.forecast_quantiles(df.where(F.col("service") == s), ahead, coef, stats, keys=["service"]) for s in "ab"]
     assert sorted(both.collect()) == sorted(alone[0].collect() + alone[1].collect())
     assert both.count() == 3 * (20 + 12)
+
+
+def test_stacked_trees_score_as_single_ones():
+    rng = np.random.default_rng(4)
+    samples = [rng.integers(0, 20, (n, 3)).astype(float) for n in (1, 2, 40, 64)]
+    x = rng.integers(-5, 25, (30, 3)).astype(float)
+    stacked, _ = forest.build_stacked(samples, np.random.default_rng(0))
+    found = forest.score_stacked(stacked, np.arange(len(samples)), x, attribution=True)
+    single = forest.score_forest(forest.build_forest(samples, np.random.default_rng(0)), x, attribution=True)
+    assert all(np.array_equal(a, b) for a, b in zip(found, single))

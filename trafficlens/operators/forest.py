@@ -120,9 +120,11 @@ def build_tree(points: np.ndarray, rng: np.random.Generator) -> Tree:
     return Tree(dim, cut, left, right, mass, np.vstack(lo), np.vstack(hi))
 
 
-def build_forest(samples: Sequence[np.ndarray], rng: np.random.Generator) -> list[Tree]:
+def build_stacked(samples: Sequence[np.ndarray], rng: np.random.Generator) -> tuple[Tree, np.ndarray]:
     """Build one random cut tree per sample, all trees at once, level by level.
 
+    Returns them as one set of node arrays, with the tree of each node; the first nodes are the roots.
+
     Each level handles every open node of every tree with a few array operations:
     the open nodes' points sit in contiguous segments of one index array, bounding
     boxes come from ``reduceat``, the cut dimension is drawn with probability
@@ -142,8 +144,8 @@ def build_forest(samples: Sequence[np.ndarray], rng: np.random.Generator) -> lis
     n_left = np.full(cap, -1, dtype=np.int64)
     n_right = np.full(cap, -1, dtype=np.int64)
     n_mass = np.zeros(cap)
-    n_lo = np.zeros((cap, d))
-    n_hi = np.zeros((cap, d))
+    n_lo = np.zeros((d, cap))
+    n_hi = np.zeros((d, cap))
     n_tree = np.zeros(cap, dtype=np.int64)
     n_tree[: len(samples)] = np.arange(len(samples))
     used = len(samples)
@@ -155,7 +157,7 @@ def build_forest(samples: Sequence[np.ndarray], rng: np.random.Generator) -> lis
         block = pts.take(live, axis=1)
         lo = np.minimum.reduceat(block, starts, axis=1)
         hi = np.maximum.reduceat(block, starts, axis=1)
-        n_mass[seg_node], n_lo[seg_node], n_hi[seg_node] = mass, lo.T, hi.T
+        n_mass[seg_node], n_lo[:, seg_node], n_hi[:, seg_node] = mass, lo, hi
         span = hi - lo
         total = span.sum(axis=0)
         split = (mass > 1) & (total > 0)
@@ -178,27 +180,30 @@ def build_forest(samples: Sequence[np.ndarray], rng: np.random.Generator) -> lis
         # Keep the points of splitting segments and move each segment's left side to its front.
         kept = live[np.repeat(split, mass)]
         mass = mass[idx]
-        r = np.repeat(np.arange(k), mass)
-        side = pts.ravel().take(dim[r] * n + kept) > cut[r]
-        n_r = np.bincount(r[side], minlength=k)
-        rights = np.cumsum(side) - side
-        before = np.cumsum(n_r) - n_r
-        to_left = np.arange(len(kept)) - rights + before[r]
-        to_right = (np.cumsum(mass) - n_r - before)[r] + rights
-        live = np.empty_like(kept)
-        live[np.where(side, to_right, to_left)] = kept
+        side = pts.ravel().take(np.repeat(dim * n, mass) + kept) > np.repeat(cut, mass)
+        n_r = np.add.reduceat(side, np.cumsum(mass) - mass, dtype=np.int64)
         mass = np.column_stack([mass - n_r, n_r]).ravel()
+        to_right = np.repeat(np.tile([False, True], k), mass)
+        live = np.empty_like(kept)
+        live[to_right] = kept[side]
+        live[~to_right] = kept[~side]
         seg_node = np.column_stack([left_ids, left_ids + 1]).ravel()
+    return Tree(n_dim[:used], n_cut[:used], n_left[:used], n_right[:used], n_mass[:used], n_lo[:, :used].T, n_hi[:, :used].T), n_tree[:used]
+
+
+def build_forest(samples: Sequence[np.ndarray], rng: np.random.Generator) -> list[Tree]:
+    """Build one random cut tree per sample, as :func:`build_stacked` does, each with arrays of its own."""
+    stacked, n_tree = build_stacked(samples, rng)
     trees = []
-    order = np.argsort(n_tree[:used], kind="stable")
-    bounds = np.searchsorted(n_tree[:used][order], np.arange(len(samples) + 1))
-    local = np.empty(used, dtype=np.int64)
+    order = np.argsort(n_tree, kind="stable")
+    bounds = np.searchsorted(n_tree[order], np.arange(len(samples) + 1))
+    local = np.empty(len(n_tree), dtype=np.int64)
     for t in range(len(samples)):
         nodes = order[bounds[t]:bounds[t + 1]]
         local[nodes] = np.arange(len(nodes))
-        lt, rt = n_left[nodes], n_right[nodes]
-        trees.append(Tree(n_dim[nodes], n_cut[nodes], np.where(lt >= 0, local[np.maximum(lt, 0)], -1),
-                          np.where(rt >= 0, local[np.maximum(rt, 0)], -1), n_mass[nodes], n_lo[nodes], n_hi[nodes]))
+        lt, rt = stacked.left[nodes], stacked.right[nodes]
+        trees.append(Tree(stacked.dim[nodes], stacked.cut[nodes], np.where(lt >= 0, local[np.maximum(lt, 0)], -1),
+                          np.where(rt >= 0, local[np.maximum(rt, 0)], -1), stacked.mass[nodes], stacked.lo[nodes], stacked.hi[nodes]))
     return trees
 
 
@@ -317,20 +322,25 @@ PAIRS_PER_PASS = 1 << 20
 
 
 def score_forest(trees: Sequence[Tree], x: np.ndarray, attribution: bool = False):
-    """Average of the per-tree scores (and attributions) over the forest.
+    """Average of the per-tree scores (and attributions) over the forest."""
+    stacked, roots = stack_trees(trees) if trees else (None, np.zeros(0, dtype=np.int64))
+    return score_stacked(stacked, roots, x, attribution)
+
+
+def score_stacked(stacked: Tree | None, roots: np.ndarray, x: np.ndarray, attribution: bool = False):
+    """As :func:`score_forest`, for trees that share one set of node arrays.
 
-    Every tree is walked in the same level-by-level pass: the trees are stacked and
-    each (tree, point) pair starts at its tree's root. Per-tree results are added
-    tree by tree, as a loop over the trees would.
+    Every tree is walked in the same level-by-level pass: each (tree, point) pair
+    starts at its tree's root. Per-tree results are added tree by tree, as a loop
+    over the trees would.
     """
     x = np.asarray(x, dtype=np.float64)
     n = len(x)
     total = np.zeros(n)
     high = np.zeros_like(x)
     low = np.zeros_like(x)
-    k = len(trees)
+    k = len(roots)
     if k and n:
-        stacked, roots = stack_trees(trees)
         step = max(1, PAIRS_PER_PASS // k)
         for a in range(0, n, step):
             xs = x[a:a + step]

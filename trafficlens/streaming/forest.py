@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupStateTimeout
 
-from trafficlens.operators.forest import build_forest, score_forest
+from trafficlens.operators.forest import build_stacked, score_stacked
 from trafficlens.sources import records as rc
 from trafficlens.sources.tables import INGEST_RECORDS
 from trafficlens.streaming.common import default_checkpoint, drop_stream, read_batches, run_available, write_batch
@@ -101,7 +101,7 @@ class SourceForest:
             samples = [self.snapshot[t][np.isfinite(self.snapshot_keys[t])] for t in range(self.trees)]
             samples = [smp for smp in samples if len(smp)]
             rng = np.random.default_rng([self.seed, self.key_seed, self.snapshot_at])
-            self._forest = build_forest(samples, rng) if samples else None
+            self._forest = (build_stacked(samples, rng)[0], np.arange(len(samples))) if samples else None
         return self._forest
 
     def take_snapshot(self) -> None:
@@ -150,7 +150,7 @@ class SourceForest:
             forest = self.forest()
             scores, explanations = [None] * len(x), [[] for _ in x]
             if forest:
-                score, high, low = score_forest(forest, x, attribution=True)
+                score, high, low = score_stacked(*forest, x, attribution=True)
                 scores = score.tolist()
                 explanations = [
                     [{"feature": name, "contribution": value, "direction": "HIGH" if up else "LOW"}
